@@ -93,7 +93,12 @@ def cell_counts(persons: DataFrame) -> DataFrame:
 def cell_features(persons: DataFrame) -> DataFrame:
     """Every panel column for every (statefip, year) cell, before the panel's
     row filter.  Per-feature tables are row filters of this one."""
-    counts = cell_counts(persons)
+    return features_from_counts(cell_counts(persons))
+
+
+def features_from_counts(counts: DataFrame) -> DataFrame:
+    """Panel columns from per-cell counts and strict means (as produced by
+    ``cell_counts``), lags computed in one window per state."""
     shares = counts.select(
         UNIT,
         TIME,
@@ -141,8 +146,13 @@ def cell_features(persons: DataFrame) -> DataFrame:
 
 def state_year_panel(persons: DataFrame) -> DataFrame:
     """The 25-column panel: one row per cell with at least one insured row."""
+    return panel_from_counts(cell_counts(persons))
+
+
+def panel_from_counts(counts: DataFrame) -> DataFrame:
+    """The panel's rows and columns from per-cell counts and strict means."""
     return (
-        cell_features(persons)
+        features_from_counts(counts)
         .where(F.col("pct_covered_any").isNotNull())
         .select(*PANEL_COLUMNS)
     )

@@ -8,10 +8,22 @@ before returning a summary.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from panelcraft.plans import coverage, models, panel, states
-from panelcraft.sources.tables import read_persons, read_state_codes
+from panelcraft.operators.panel_checks import describe_panel, profile_columns
+from panelcraft.plans import coverage, jobs, models, panel, quality, states
+from panelcraft.sources import extract
+from panelcraft.sources.store import dataset_folder
+from panelcraft.sources.tables import (
+    read_code_labels,
+    read_persons,
+    read_releases,
+    read_state_codes,
+    table_path,
+)
+from panelcraft.streaming import ingest as stream_ingest
 
 
 def _cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -196,6 +208,15 @@ def state_year_panel_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return panel.state_year_panel(read_persons(spark, data_dir))
 
 
+def panel_index_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return describe_panel(state_year_panel_view(spark, data_dir), panel.UNIT, panel.TIME)
+
+
+def panel_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    columns = [c for c in panel.PANEL_COLUMNS if c not in (panel.UNIT, panel.TIME)]
+    return profile_columns(state_year_panel_view(spark, data_dir), columns)
+
+
 # ------------------------------------------------------------------ models
 
 
@@ -243,3 +264,120 @@ def fit_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fe_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.model_residuals(_panel_for_models(spark, data_dir))
+
+
+# ----------------------------------------------------------------- quality
+
+
+def distinct_person_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.distinct_person_rows(read_persons(spark, data_dir))
+
+
+def correction_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.correction_audit(read_persons(spark, data_dir))
+
+
+def late_row_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.late_row_summary(
+        read_persons(spark, data_dir), read_releases(spark, data_dir)
+    )
+
+
+def release_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.release_reconciliation(
+        read_persons(spark, data_dir), read_releases(spark, data_dir)
+    )
+
+
+def source_file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.source_file_manifest(read_persons(spark, data_dir))
+
+
+def code_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.code_frequencies(
+        read_persons(spark, data_dir), read_code_labels(spark, data_dir)
+    )
+
+
+def current_state_year_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.current_state_year_panel(read_persons(spark, data_dir))
+
+
+# -------------------------------------------------------- stored results
+
+
+def current_person_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert every delivered row into the stored current-record table."""
+    path = os.path.join(dataset_folder(spark, data_dir), "current_person_records")
+    return jobs.upsert_current_records(spark, read_persons(spark, data_dir), path)
+
+
+def state_year_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the panel and replace the stored panel with it."""
+    return jobs.store_state_year_panel(
+        spark, read_persons(spark, data_dir), dataset_folder(spark, data_dir)
+    )
+
+
+def coverage_figures_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.coverage_figures_job(
+        spark, read_persons(spark, data_dir), dataset_folder(spark, data_dir)
+    )
+
+
+def regression_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.regression_table_job(
+        spark, read_persons(spark, data_dir), dataset_folder(spark, data_dir)
+    )
+
+
+def state_change_maps_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.state_change_maps_job(
+        spark,
+        read_persons(spark, data_dir),
+        read_state_codes(spark, data_dir),
+        dataset_folder(spark, data_dir),
+    )
+
+
+def panel_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh the stored panel with the main releases, then with the
+    corrections, as they are delivered."""
+    persons = read_persons(spark, data_dir)
+    releases = read_releases(spark, data_dir)
+    folder = dataset_folder(spark, data_dir)
+    result = None
+    for kind_is_main in (True, False):
+        chosen = releases.where((releases["kind"] == "main") == kind_is_main)
+        delivery = persons.join(chosen.select("release_id"), "release_id", "left_semi")
+        result = jobs.refresh_panel(spark, delivery, folder)
+    orphans = persons.join(releases.select("release_id"), "release_id", "left_anti")
+    return jobs.refresh_panel(spark, orphans, folder) if result is None else _with_orphans(
+        spark, orphans, folder, result
+    )
+
+
+def _with_orphans(spark: SparkSession, orphans: DataFrame, folder: str, result: DataFrame):
+    # Rows whose release is not in the release table are still delivered rows.
+    if orphans.limit(1).count() == 0:
+        return result
+    return jobs.refresh_panel(spark, orphans, folder)
+
+
+def ingest_person_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    extract_rows = spark.read.parquet(table_path(data_dir, "persons"))
+    return extract.ingest_person_extract(
+        spark, extract_rows, os.path.join(dataset_folder(spark, data_dir), "ingest")
+    )
+
+
+def person_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stream_ingest.person_ingest_stream(
+        spark, table_path(data_dir, "persons"), dataset_folder(spark, data_dir)
+    )
+
+
+def coverage_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stream_ingest.coverage_counts_stream(
+        spark, table_path(data_dir, "persons"), dataset_folder(spark, data_dir)
+    )

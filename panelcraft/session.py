@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import os
+import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every session of the library wants: adaptive execution re-plans
 # joins and shuffle sizes at runtime and splits skewed join partitions;
@@ -48,17 +49,24 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
     Reads ``SparkContext.getCheckpointDir()`` first (set by
     ``spark.checkpoint.dir`` or ``setCheckpointDir``), then the session
-    setting.  Raises when neither is set: jobs must not fall back to a
-    machine-local folder.
+    setting, and makes it the context's checkpoint folder.  When neither is
+    set, a session running in local mode (one machine, so a local folder is
+    shared by all its tasks) gets a new temporary folder; any other session
+    raises, since a machine-local folder would not survive a lost executor.
     """
-    found = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    found = sc.getCheckpointDir()
+    if found:
+        return found
+    found = spark.conf.get("spark.checkpoint.dir", None)
     if not found:
-        found = spark.conf.get("spark.checkpoint.dir", None)
-    if not found:
-        raise RuntimeError(
-            "no shared checkpoint folder: set spark.checkpoint.dir for the session"
-        )
-    return found
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "no shared checkpoint folder: set spark.checkpoint.dir for the session"
+            )
+        found = tempfile.mkdtemp(prefix="panelcraft-checkpoints-")
+    sc.setCheckpointDir(found)
+    return sc.getCheckpointDir() or found
 
 
 def output_dir(spark: SparkSession) -> str:
@@ -71,3 +79,13 @@ def output_dir(spark: SparkSession) -> str:
     if chosen:
         return chosen
     return os.path.join(checkpoint_dir(spark), "panelcraft-tables")
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and continue from there.
+
+    Later stages read the checkpoint instead of recomputing ``df`` from its
+    sources, and a lost executor only costs re-reading checkpoint files.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
