@@ -46,10 +46,15 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> N
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a table folder exists at ``path``.
+
+    Tables written with dynamic partition overwrite carry no ``_SUCCESS``
+    marker at their root, so the folder itself is checked.
+    """
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")))
+    return bool(fs.exists(hadoop_path))
 
 
 def read_stored(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
