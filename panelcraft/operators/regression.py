@@ -10,17 +10,17 @@ Two-way fixed effects (Frisch-Waugh-Lovell, exact for unbalanced panels):
 2. give one indicator column to each level of the smaller dimension
    ("dummied"), and absorb the larger one ("absorbed") by taking deviations
    from its group means;
-3. the cross-product matrix of the deviations is
-   ``G_ab = sum over groups g of (P_ab,g - S_a,g * S_b,g / n_g)`` with
-   per-group sums ``S`` and sums of products ``P``.  Both levels are plain
-   aggregates, so a group holding a large share of rows is combined map-side
-   instead of landing whole in one task;
+3. one aggregate per absorbed group (count, means, which dummied levels it
+   has) is joined back to the rows, and one aggregate per dummied level sums
+   the deviations and their products.  Both are plain aggregates, combined
+   map-side, so a group holding a large share of rows never lands whole in
+   one task, and the driver receives one row per dummied level;
 4. on the driver, partial the indicators out of ``G`` (pseudo-inverse, so a
    disconnected panel is handled through the rank), then solve for the
    slopes on a unit-diagonal scaling.
 
-Columns are centred on their global means before products are summed, which
-leaves every deviation unchanged and keeps the sums well conditioned.
+Products are taken of deviations from group means, never of raw values, so
+the sums stay well conditioned.
 """
 
 from __future__ import annotations
@@ -47,6 +47,9 @@ MAX_DUMMY_LEVELS = 4000
 # A regressor whose variation left after the effects and earlier regressors
 # is below this fraction of its own variation is treated as collinear.
 COLLINEAR_TOLERANCE = 1e-9
+# Largest number of absorbed groups whose per-group means are broadcast to
+# the rows; larger group tables are joined with a shuffle.
+BROADCAST_GROUP_ROWS = 1_000_000
 
 
 # ---------------------------------------------------------------- trends
@@ -292,7 +295,9 @@ def fixed_effects(
     )
 
     keyed = sample.groupBy(unit, time).agg(
-        F.count(F.lit(1)).alias("__c"), *[F.sum(c).alias(c) for c in cols]
+        F.count(F.lit(1)).alias("__c"),
+        *[F.sum(c).alias(c) for c in cols],
+        *[F.sum(F.col(c) * F.col(c)).alias(f"__sq_{c}") for c in cols],
     )
     head = keyed.agg(
         F.sum("__c").alias("n"),
@@ -300,6 +305,7 @@ def fixed_effects(
         F.count_distinct(unit).alias("n_units"),
         F.count_distinct(time).alias("n_periods"),
         *[F.sum(c).alias(c) for c in cols],
+        *[F.sum(f"__sq_{c}").alias(f"__sq_{c}") for c in cols],
     ).first()
     n = int(head["n"] or 0)
     if n == 0:
@@ -307,7 +313,9 @@ def fixed_effects(
     if head["max_c"] > 1:
         raise ValueError(f"repeated ({unit}, {time}) key in the regression sample")
     n_units, n_periods = int(head["n_units"]), int(head["n_periods"])
-    centre = {c: head[c] / n for c in cols}
+    # Total variation of each column around its mean: the yardstick for
+    # deciding that a regressor has no variation left (collinearity).
+    raw = np.array([max(head[f"__sq_{c}"] - head[c] ** 2 / n, 0.0) for c in cols])
 
     if n_periods <= n_units:
         absorbed, dummied, n_dummies, n_absorbed = unit, time, n_periods, n_units
@@ -320,58 +328,52 @@ def fixed_effects(
     levels = [
         r[0] for r in sample.select(dummied).distinct().orderBy(dummied).collect()
     ]
-
-    z = [F.col(c) - F.lit(centre[c]) for c in cols]
-    is_level = [F.col(dummied) == F.lit(v) for v in levels]
     L, m = len(levels), len(cols)
 
-    # Per absorbed group: count, sums of indicators and centred columns,
-    # sums of indicator-by-column and column-by-column products.
-    per_group = [F.count(F.lit(1)).cast("double").alias("__n")]
-    per_group += [F.count_if(is_level[i]).cast("double").alias(f"__sd{i}") for i in range(L)]
-    per_group += [F.sum(z[a]).alias(f"__sz{a}") for a in range(m)]
-    per_group += [
-        F.coalesce(F.sum(F.when(is_level[i], z[a])), F.lit(0.0)).alias(f"__pd{i}_{a}")
-        for i in range(L)
-        for a in range(m)
+    # Keys are unique, so a group has at most one row per dummied level and
+    # the indicator blocks of the cross-product matrix reduce to sums over
+    # the rows of each level:
+    #   G_DD[l, j] = (rows at l) [l == j] - sum over rows at l of has_j / n_g
+    #   G_Dz[l, a] = sum over rows at l of (z_a - group mean of z_a)
+    #   G_zz[a, b] = sum over rows of the product of the group deviations
+    # with has_j = 1 when the row's absorbed group has a row at level j.
+    q = [f"`{c}`" for c in cols]
+    group_stats = [F.count(F.lit(1)).cast("double").alias("__n")]
+    group_stats += [F.avg(c).alias(f"__m{a}") for a, c in enumerate(cols)]
+    group_stats += [
+        F.max((F.col(dummied) == F.lit(v)).cast("double")).alias(f"__h{i}")
+        for i, v in enumerate(levels)
     ]
-    per_group += [
-        F.sum(z[a] * z[b]).alias(f"__pz{a}_{b}") for a in range(m) for b in range(a, m)
+    groups = sample.groupBy(absorbed).agg(*group_stats)
+    if n_absorbed <= BROADCAST_GROUP_ROWS:
+        groups = F.broadcast(groups)
+    rows = sample.join(groups, absorbed, "inner")
+    by_level = [F.expr("count(1)").alias("__c")]
+    by_level += [F.expr(f"sum({q[a]} - __m{a})").alias(f"dz{a}") for a in range(m)]
+    by_level += [F.expr(f"sum(__h{j} / __n)").alias(f"w{j}") for j in range(L)]
+    by_level += [
+        F.expr(f"sum(({q[a]} - __m{a}) * ({q[b]} - __m{b}))").alias(f"zz{a}_{b}")
+        for a in range(m)
+        for b in range(a, m)
     ]
-    groups = sample.groupBy(absorbed).agg(*per_group)
-
-    nn = F.col("__n")
-    sd = [F.col(f"__sd{i}") for i in range(L)]
-    sz = [F.col(f"__sz{a}") for a in range(m)]
-    total = []
-    for i in range(L):
-        for j in range(i, L):
-            diag = sd[i] if i == j else F.lit(0.0)
-            total.append(F.sum(diag - sd[i] * sd[j] / nn).alias(f"dd{i}_{j}"))
-    for i in range(L):
-        for a in range(m):
-            total.append(
-                F.sum(F.col(f"__pd{i}_{a}") - sd[i] * sz[a] / nn).alias(f"dz{i}_{a}")
-            )
-    for a in range(m):
-        for b in range(a, m):
-            total.append(
-                F.sum(F.col(f"__pz{a}_{b}") - sz[a] * sz[b] / nn).alias(f"zz{a}_{b}")
-            )
-    for a in range(m):
-        total.append(F.sum(F.col(f"__pz{a}_{a}")).alias(f"raw{a}"))
-    g = groups.agg(*total).first()
+    per_level = {r[dummied]: r for r in rows.groupBy(dummied).agg(*by_level).collect()}
 
     dd = np.zeros((L, L))
-    for i in range(L):
-        for j in range(i, L):
-            dd[i, j] = dd[j, i] = g[f"dd{i}_{j}"]
-    dz = np.array([[g[f"dz{i}_{a}"] for a in range(m)] for i in range(L)]).reshape(L, m)
+    dz = np.zeros((L, m))
     zz = np.zeros((m, m))
+    for i, v in enumerate(levels):
+        r = per_level[v]
+        dd[i, i] += r["__c"]
+        for j in range(L):
+            dd[i, j] -= r[f"w{j}"]
+        for a in range(m):
+            dz[i, a] = r[f"dz{a}"]
+            for b in range(a, m):
+                zz[a, b] += r[f"zz{a}_{b}"]
+    dd = (dd + dd.T) / 2.0
     for a in range(m):
-        for b in range(a, m):
-            zz[a, b] = zz[b, a] = g[f"zz{a}_{b}"]
-    raw = np.array([g[f"raw{a}"] for a in range(m)])
+        for b in range(a):
+            zz[a, b] = zz[b, a]
 
     if L:
         eig = np.linalg.eigvalsh(dd)
