@@ -72,8 +72,10 @@ def version_changes(
     names = sorted(compared)
     fields = list(order) + [c for c in names if c not in order]
     packed = F.struct(*[F.col(c) for c in fields])
+    # A record's versions are few, so their set is combined map-side and the
+    # whole reduction needs one exchange (a distinct count would add one).
     agg = df.groupBy(key).agg(
-        F.count_distinct(version).alias("versions"),
+        F.size(F.collect_set(version)).cast("long").alias("versions"),
         F.min(time).alias(f"first_{time}"),
         F.max(time).alias(f"last_{time}"),
         F.min(packed).alias("__first"),

@@ -8,6 +8,8 @@ no NULL in that model's variables.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,10 +78,14 @@ def fit_model(panel: DataFrame, name: str) -> FixedEffectsFit:
 def fit_all(panel: DataFrame) -> dict[str, FixedEffectsFit]:
     """Fit the six models, keyed by their table labels '(1)' .. '(6)'.
 
-    The panel is read once per model; persist or store it first when it is
-    expensive to recompute.
+    The fits are independent, so their Spark jobs are submitted from
+    parallel threads and run side by side.  The panel is read once per
+    model; persist or store it first when it is expensive to recompute.
     """
-    return {MODEL_LABELS[name]: fit_model(panel, name) for name in MODEL_SPECS}
+    names = list(MODEL_SPECS)
+    with ThreadPoolExecutor(max_workers=len(names)) as pool:
+        fits = list(pool.map(lambda name: fit_model(panel, name), names))
+    return {MODEL_LABELS[name]: fit for name, fit in zip(names, fits)}
 
 
 def model_coefficients(spark: SparkSession, panel: DataFrame, name: str) -> DataFrame:

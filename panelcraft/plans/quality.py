@@ -97,21 +97,31 @@ def release_reconciliation(persons: DataFrame, releases: DataFrame) -> DataFrame
     loaded = pairs.groupBy("release_id").agg(
         F.sum("c").alias("loaded_rows"), F.count(F.lit(1)).alias("distinct_rows")
     )
-    rel = releases.select("release_id", "year", "kind", "declared_rows")
-    matched = rel.join(loaded, "release_id", "left").select(
-        "release_id",
+    rel = releases.select(
+        "release_id", "year", "kind", "declared_rows", F.lit(True).alias("__known")
+    )
+    # One full outer join of the per-release counts with the releases, then
+    # one aggregate: each known release is its own group and all orphan
+    # releases fall into a single group, so persons is read once.
+    joined = rel.join(loaded, "release_id", "full_outer")
+    known = F.col("__known").isNotNull()
+    rows = joined.groupBy(
+        F.when(known, F.col("release_id")).alias("release_id"),
         "year",
         "kind",
         "declared_rows",
-        F.coalesce("loaded_rows", F.lit(0).cast("long")).alias("loaded_rows"),
-        F.coalesce("distinct_rows", F.lit(0).cast("long")).alias("distinct_rows"),
+        known.alias("known"),
+    ).agg(
+        F.coalesce(F.sum("loaded_rows"), F.lit(0)).cast("long").alias("loaded_rows"),
+        F.coalesce(F.sum("distinct_rows"), F.lit(0)).cast("long").alias("distinct_rows"),
     )
     status = (
-        F.when(F.col("declared_rows").isNull(), F.lit("undeclared"))
+        F.when(~F.col("known"), F.lit("orphan"))
+        .when(F.col("declared_rows").isNull(), F.lit("undeclared"))
         .when(F.col("declared_rows") == F.col("loaded_rows"), F.lit("ok"))
         .otherwise(F.lit("mismatch"))
     )
-    known = matched.select(
+    return rows.select(
         "release_id",
         "year",
         "kind",
@@ -121,35 +131,16 @@ def release_reconciliation(persons: DataFrame, releases: DataFrame) -> DataFrame
         (F.col("loaded_rows") - F.col("distinct_rows")).alias("repeated_rows"),
         status.alias("status"),
     )
-    orphans = (
-        loaded.join(rel.select("release_id"), "release_id", "left_anti")
-        .agg(
-            F.sum("loaded_rows").alias("loaded_rows"),
-            F.sum("distinct_rows").alias("distinct_rows"),
-        )
-        .where(F.col("loaded_rows").isNotNull())
-        .select(
-            F.lit(None).cast("long").alias("release_id"),
-            F.lit(None).cast("int").alias("year"),
-            F.lit(None).cast("string").alias("kind"),
-            F.lit(None).cast("long").alias("declared_rows"),
-            F.col("loaded_rows").cast("long").alias("loaded_rows"),
-            F.col("distinct_rows").cast("long").alias("distinct_rows"),
-            (F.col("loaded_rows") - F.col("distinct_rows")).cast("long").alias(
-                "repeated_rows"
-            ),
-            F.lit("orphan").alias("status"),
-        )
-    )
-    return known.unionByName(orphans)
 
 
 def source_file_manifest(persons: DataFrame) -> DataFrame:
     """Per delivered file: rows, distinct records, repeated rows, year range
     and load-time range."""
+    # The releases of one record in one file are few: their set combines
+    # map-side, so this level needs a single exchange.
     per_record = persons.groupBy("source_file", "rec_id").agg(
         F.count(F.lit(1)).alias("c"),
-        F.count_distinct("release_id").alias("v"),
+        F.size(F.collect_set("release_id")).cast("long").alias("v"),
         F.min("year").alias("min_year"),
         F.max("year").alias("max_year"),
         F.min("loaded_at").alias("first_loaded_at"),
