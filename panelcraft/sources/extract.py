@@ -2,9 +2,10 @@
 
 Rows are checked in a fixed order and each failing row is set aside in a
 quarantine table together with the name of the first check it failed; no
-value is trimmed, recoded or deduplicated.  The person table is written
-partitioned by survey year, and a rerun replaces both tables whole, so a
-rerun after a stop leaves every row stored exactly once.
+value is trimmed, recoded or deduplicated.  Valid and quarantined rows are
+written by one job into one table partitioned by validity and survey year,
+and a rerun replaces it whole, so a rerun after a stop leaves every row
+stored exactly once.
 """
 
 from __future__ import annotations
@@ -13,9 +14,9 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from panelcraft.session import cut_lineage
-from panelcraft.sources.store import read_stored, write_table
+from panelcraft.sources.store import read_stored, table_exists, write_table
 from panelcraft.sources.tables import PERSON_COLUMNS, PERSONS_SCHEMA, conform
 
 FIRST_YEAR = 2008
@@ -73,25 +74,31 @@ def validate(extract: DataFrame) -> DataFrame:
 def ingest_person_extract(
     spark: SparkSession, extract: DataFrame, folder: str
 ) -> DataFrame:
-    """Store valid rows in ``<folder>/persons`` partitioned by year and the
-    rest in ``<folder>/persons_quarantine``; return the stored valid rows.
+    """Validate the extract and store it in one pass; return the valid rows.
 
-    The validated rows are checkpointed once, so the two writes do not
-    read the extract twice.
+    Rows go to one table under ``<folder>/extract`` partitioned by
+    ``(valid, year)``: ``valid=true`` is the person table, partitioned by
+    year, and ``valid=false`` the quarantine with its ``failed_check``.  One
+    write job reads the extract once; a rerun replaces the table whole.
     """
-    checked = cut_lineage(validate(extract))
-    persons_path = os.path.join(folder, "persons")
-    write_table(
-        checked.where(F.col("failed_check").isNull()).drop("failed_check"),
-        persons_path,
-        partition_by=["year"],
-    )
-    write_table(
-        checked.where(F.col("failed_check").isNotNull()),
-        os.path.join(folder, "persons_quarantine"),
-    )
-    return read_stored(spark, persons_path, PERSON_COLUMNS)
+    checked = validate(extract).withColumn("valid", F.col("failed_check").isNull())
+    write_table(checked, os.path.join(folder, "extract"), partition_by=["valid", "year"])
+    return read_persons_table(spark, folder)
+
+
+def read_persons_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The valid person rows stored by ``ingest_person_extract``."""
+    return read_stored(spark, os.path.join(folder, "extract", "valid=true"), PERSON_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    return read_stored(spark, os.path.join(folder, "persons_quarantine"))
+    """The rows set aside by ``ingest_person_extract``, with the failed check;
+    empty when every row passed."""
+    path = os.path.join(folder, "extract", "valid=false")
+    columns = PERSON_COLUMNS + ["failed_check"]
+    if not table_exists(spark, path):
+        schema = T.StructType(
+            PERSONS_SCHEMA.fields + [T.StructField("failed_check", T.StringType())]
+        )
+        return spark.createDataFrame([], schema)
+    return read_stored(spark, path, columns)
