@@ -41,6 +41,15 @@ FIGURE_LABELS = {"3": "No coverage", "2": "With coverage"}
 # Status names of the coverage-change table.
 STATUS_NAMES = {"3": "no insurance", "2": "with insurance"}
 
+# Age bands of the coverage-by-age-band table: (label, lowest age, highest
+# age), both ends included; None means open-ended.
+AGE_BANDS = [
+    ("0-18", 0, 18),
+    ("19-25", 19, 25),
+    ("26-64", 26, 64),
+    ("65+", 65, None),
+]
+
 # Coded person columns the codebook describes.
 CODED_COLUMNS = ["sex", "marst", "race", "educ", "hcovany", "hinscaid", "hinscare"]
 

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelcraft.functions import classify, indicator, ratio, recode
+from panelcraft.functions import classify, indicator, label_codes, ratio, recode
 from panelcraft.functions.shares import weighted_count_mean
 from panelcraft.operators.series import group_lag, percent_change
 from panelcraft.plans import codes
@@ -92,13 +92,7 @@ def coverage_counts(cells: DataFrame) -> DataFrame:
 def coverage_counts_labeled(cells: DataFrame) -> DataFrame:
     """``coverage_counts`` with the figure's display label of each status."""
     counts = coverage_counts(cells)
-    label = F.when(
-        F.col("hcovany") == codes.FIGURE_UNINSURED,
-        F.lit(codes.FIGURE_LABELS[codes.FIGURE_UNINSURED]),
-    ).when(
-        F.col("hcovany") == codes.FIGURE_INSURED,
-        F.lit(codes.FIGURE_LABELS[codes.FIGURE_INSURED]),
-    )
+    label = label_codes(F.col("hcovany"), codes.FIGURE_LABELS)
     return counts.select("year", "hcovany", label.alias("coverage_label"), "n")
 
 
@@ -106,13 +100,7 @@ def coverage_change(cells: DataFrame) -> DataFrame:
     """Yearly insured / uninsured counts, their share of the year, and the
     change of both from the status's previous year present."""
     counts = coverage_counts(cells)
-    status = F.when(
-        F.col("hcovany") == codes.FIGURE_UNINSURED,
-        F.lit(codes.STATUS_NAMES[codes.FIGURE_UNINSURED]),
-    ).when(
-        F.col("hcovany") == codes.FIGURE_INSURED,
-        F.lit(codes.STATUS_NAMES[codes.FIGURE_INSURED]),
-    )
+    status = label_codes(F.col("hcovany"), codes.STATUS_NAMES)
     year_total = F.sum("n").over(Window.partitionBy("year"))
     base = counts.select(
         "year", status.alias("hcovany"), "n", year_total.alias("total_n")

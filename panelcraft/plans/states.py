@@ -7,7 +7,7 @@ cell, whatever the number of persons.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelcraft.functions import ratio
@@ -138,3 +138,56 @@ def labelled_state_map(map_values: DataFrame, state_codes: DataFrame) -> DataFra
     return joined.select(
         "fips", "state_abbr", "state_name", "pct_start", "pct_end", "pct_diff"
     )
+
+
+def weighted_coverage_by_state_year(persons: DataFrame) -> DataFrame:
+    """Person-weighted percent insured per (statefip, year).
+
+    Rows without a weight are left out of both sums; ``n_weighted`` counts
+    the rows used.  Beside it, the unweighted percent over the same rows
+    shows how much the sample design moves the estimate.
+    """
+    weighted = F.col("perwt").isNotNull()
+    ins = F.col("hcovany") == codes.INSURED
+    agg = persons.where(weighted).groupBy("statefip", "year").agg(
+        F.count(F.lit(1)).alias("n_weighted"),
+        F.sum("perwt").alias("weight_total"),
+        F.sum(F.when(ins, F.col("perwt")).otherwise(F.lit(0.0))).alias("weight_insured"),
+        F.count_if(ins).alias("n_insured"),
+    )
+    return agg.select(
+        "statefip",
+        "year",
+        "n_weighted",
+        (ratio(F.col("weight_insured"), F.col("weight_total")) * 100.0).alias(
+            "pct_insured_weighted"
+        ),
+        (ratio(F.col("n_insured"), F.col("n_weighted")) * 100.0).alias("pct_insured"),
+    )
+
+
+def age_band() -> Column:
+    """Age band label from ``codes.AGE_BANDS``; NULL for a NULL age."""
+    age = F.col("age")
+    result = F.lit(None).cast("string")
+    for label, low, high in reversed(codes.AGE_BANDS):
+        test = age >= low if high is None else age.between(low, high)
+        result = F.when(test, F.lit(label)).otherwise(result)
+    return F.when(age.isNotNull(), result)
+
+
+def coverage_by_state_age_band(persons: DataFrame) -> DataFrame:
+    """Percent insured per (statefip, year, age band), every person row
+    counted; NULL coverage rows count in ``n`` only."""
+    ins = F.col("hcovany") == codes.INSURED
+    agg = persons.groupBy("statefip", "year", age_band().alias("age_band")).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(ins).alias("n_insured")
+    )
+    return agg.select(
+        "statefip",
+        "year",
+        "age_band",
+        "n",
+        "n_insured",
+        (ratio(F.col("n_insured"), F.col("n")) * 100.0).alias("pct_insured"),
+    )

@@ -60,7 +60,30 @@ SELECT m.fips, s.state_abbr, regexp_replace(s.state_name, '^\\s+|\\s+$', '', 'g'
 FROM ({STATE_MAP_VALUES}) m LEFT JOIN state_codes s ON m.fips = s.statefip
 """
 
+WEIGHTED_COVERAGE_BY_STATE_YEAR = """
+SELECT statefip, year, count(*) AS n_weighted,
+       sum(CASE WHEN hcovany = 2 THEN perwt ELSE 0 END) / sum(perwt) * 100 AS pct_insured_weighted,
+       CAST(count(*) FILTER (WHERE hcovany = 2) AS DOUBLE) / count(*) * 100 AS pct_insured
+FROM persons WHERE perwt IS NOT NULL
+GROUP BY statefip, year
+"""
+
+COVERAGE_BY_STATE_AGE_BAND = """
+SELECT statefip, year,
+       CASE WHEN age IS NULL THEN NULL
+            WHEN age BETWEEN 0 AND 18 THEN '0-18'
+            WHEN age BETWEEN 19 AND 25 THEN '19-25'
+            WHEN age BETWEEN 26 AND 64 THEN '26-64'
+            WHEN age >= 65 THEN '65+' END AS age_band,
+       count(*) AS n, count(*) FILTER (WHERE hcovany = 2) AS n_insured,
+       CAST(count(*) FILTER (WHERE hcovany = 2) AS DOUBLE) / count(*) * 100 AS pct_insured
+FROM persons
+GROUP BY ALL
+"""
+
 STATES_SQL = {
+    "weighted_coverage_by_state_year": WEIGHTED_COVERAGE_BY_STATE_YEAR,
+    "coverage_by_state_age_band": COVERAGE_BY_STATE_AGE_BAND,
     "state_year_coverage_counts": STATE_YEAR_COVERAGE_COUNTS,
     "state_coverage_change": STATE_COVERAGE_CHANGE,
     "state_map_values": STATE_MAP_VALUES,

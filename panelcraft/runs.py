@@ -144,6 +144,14 @@ def unknown_state_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def weighted_coverage_by_state_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return states.weighted_coverage_by_state_year(read_persons(spark, data_dir))
+
+
+def coverage_by_state_age_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    return states.coverage_by_state_age_band(read_persons(spark, data_dir))
+
+
 # ------------------------------------------------------------------- panel
 
 
