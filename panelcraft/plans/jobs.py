@@ -205,9 +205,11 @@ def refresh_panel(spark: SparkSession, delivery: DataFrame, folder: str) -> Data
        nothing, and deliveries may come in any order or grouping).
     2. Only states the delivery touches are recomputed, from the statistics
        of all their releases; their lags need every year of the state.
-    3. The stored panel, partitioned by state, has exactly those state
-       partitions replaced, which also removes cells that stopped
-       qualifying.  Every other stored row stays as it was.
+    3. The stored table, partitioned by state, keeps every cell of a state
+       (those without an insured row too), so each touched state has rows
+       and its partition is always replaced: cells that stopped qualifying
+       disappear from the panel.  Every other stored row stays as it was.
+       The panel is the stored cells that have an insured row.
     """
     contrib_path = os.path.join(folder, "panel_contributions")
     panel_path = os.path.join(folder, "state_year_panel_incremental")
@@ -219,9 +221,10 @@ def refresh_panel(spark: SparkSession, delivery: DataFrame, folder: str) -> Data
         touched, all_contrib["statefip"].eqNullSafe(touched["statefip"]), "left_semi"
     )
     cells = _cells_from_contributions(affected)
-    rebuilt = cut_lineage(panel.panel_from_counts(cells))
+    rebuilt = cut_lineage(panel.features_from_counts(cells).select(*panel.PANEL_COLUMNS))
     if table_exists(spark, panel_path):
         overwrite_partitions(rebuilt, panel_path, ["statefip"])
     else:
         write_table(rebuilt, panel_path, ["statefip"])
-    return read_stored(spark, panel_path, panel.PANEL_COLUMNS)
+    stored = read_stored(spark, panel_path, panel.PANEL_COLUMNS)
+    return stored.where(F.col("pct_covered_any").isNotNull())
