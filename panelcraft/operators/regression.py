@@ -165,6 +165,8 @@ class FixedEffectsFit:
     absorbed: str = ""
     dummied: str = ""
     level_effects: dict = field(default_factory=dict, repr=False)
+    column_effects: dict = field(default_factory=dict, repr=False)
+    xx_inverse: object = field(default=None, repr=False)
 
     @property
     def stars(self) -> list[str]:
@@ -243,6 +245,78 @@ class FixedEffectsFit:
         )
 
 
+    def clustered_errors(self, cluster: str | None = None) -> dict:
+        """Cluster-robust standard errors (clusters: ``cluster``, default the
+        unit), with the usual small-sample factor
+        ``G / (G - 1) * (n - 1) / (n - k)`` and t tests on ``G - 1`` degrees
+        of freedom.
+
+        On Spark, each regressor is freed of both effects row by row (its
+        dummied-level effects, then its absorbed-group mean), scores
+        ``x * residual`` are summed per cluster, and one aggregate sums their
+        outer products; the driver receives a k-by-k matrix.
+        """
+        cluster = cluster or self.unit
+        chosen = [j for j, b in enumerate(self.estimate) if b is not None]
+        out = {
+            "std_error": [None] * len(self.xs),
+            "t_value": [None] * len(self.xs),
+            "p_value": [None] * len(self.xs),
+            "n_clusters": 0,
+        }
+        if not chosen:
+            return out
+        names = [self.xs[j] for j in chosen]
+        raw_e = F.col(self.y)
+        for name, beta in zip(self.xs, self.estimate):
+            if beta is not None:
+                raw_e = raw_e - F.lit(beta) * F.col(name)
+        raw_e = raw_e - _lookup(F.col(self.dummied), self.level_effects)
+        adjusted = {"__e": raw_e}
+        for i, name in enumerate(names):
+            effects = self.column_effects.get(name, {})
+            adjusted[f"__a{i}"] = F.col(name) - _lookup(F.col(self.dummied), effects)
+        rows = self.sample.select(
+            F.col(self.absorbed).alias("__g"),
+            F.col(cluster).alias("__cl"),
+            *[v.alias(k) for k, v in adjusted.items()],
+        )
+        means = rows.groupBy("__g").agg(*[F.avg(k).alias(f"{k}_m") for k in adjusted])
+        joined = rows.join(means, "__g", "inner")
+        score = [
+            F.sum((F.col(f"__a{i}") - F.col(f"__a{i}_m")) * (F.col("__e") - F.col("__e_m")))
+            .alias(f"s{i}")
+            for i in range(len(names))
+        ]
+        per_cluster = joined.groupBy("__cl").agg(*score)
+        k = len(names)
+        meat_terms = [
+            F.sum(F.col(f"s{a}") * F.col(f"s{b}")).alias(f"m{a}_{b}")
+            for a in range(k)
+            for b in range(a, k)
+        ]
+        row = per_cluster.agg(F.count(F.lit(1)).alias("G"), *meat_terms).first()
+        g = int(row["G"])
+        meat = np.zeros((k, k))
+        for a in range(k):
+            for b in range(a, k):
+                meat[a, b] = meat[b, a] = row[f"m{a}_{b}"]
+        inv = np.asarray(self.xx_inverse)
+        out["n_clusters"] = g
+        if g < 2 or self.n_obs <= k:
+            return out
+        factor = g / (g - 1) * (self.n_obs - 1) / (self.n_obs - k)
+        cov = factor * inv @ meat @ inv
+        for pos, j in enumerate(chosen):
+            se = math.sqrt(max(cov[pos, pos], 0.0))
+            out["std_error"][j] = se
+            if se > 0:
+                t = self.estimate[j] / se
+                out["t_value"][j] = t
+                out["p_value"][j] = _finite(t_two_sided_p(t, g - 1))
+        return out
+
+
 COEFFICIENT_SCHEMA = T.StructType(
     [
         T.StructField("term", T.StringType()),
@@ -431,6 +505,11 @@ def fixed_effects(
             t_value[j] = None
             p_value[j] = None
 
+    column_effects: dict = {}
+    if L:
+        for a, name in enumerate(cols):
+            g_col = dd_pinv @ dz[:, a]
+            column_effects[name] = {levels[i]: float(g_col[i]) for i in range(L)}
     level_effects: dict = {}
     if L:
         full_beta = np.zeros(k_all)
@@ -460,6 +539,8 @@ def fixed_effects(
         absorbed=absorbed,
         dummied=dummied,
         level_effects=level_effects,
+        column_effects=column_effects,
+        xx_inverse=inv if k else None,
     )
 
 

@@ -12,7 +12,9 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from panelcraft.operators.distributions import significance_stars
 from panelcraft.operators.regression import (
     FixedEffectsFit,
     compare_models,
@@ -124,3 +126,41 @@ def regression_table(spark: SparkSession, panel: DataFrame) -> DataFrame:
     fits = fit_all(panel)
     columns = [f"model_{i}" for i in range(1, len(fits) + 1)]
     return compare_models(spark, fits, MODEL_SPECS["fe_full"], columns)
+
+
+CLUSTERED_SCHEMA = T.StructType(
+    [
+        T.StructField("model", T.StringType()),
+        T.StructField("term", T.StringType()),
+        T.StructField("estimate", T.DoubleType()),
+        T.StructField("std_error", T.DoubleType()),
+        T.StructField("t_value", T.DoubleType()),
+        T.StructField("p_value", T.DoubleType()),
+        T.StructField("stars", T.StringType()),
+        T.StructField("n_clusters", T.LongType()),
+    ]
+)
+
+
+def model_clustered_errors(spark: SparkSession, panel: DataFrame) -> DataFrame:
+    """The six models with standard errors clustered by state: one row per
+    model and regressor."""
+    fits = fit_all(panel)
+    with ThreadPoolExecutor(max_workers=len(fits)) as pool:
+        robust = list(pool.map(lambda fit: fit.clustered_errors(UNIT), fits.values()))
+    rows = []
+    for (label, fit), r in zip(fits.items(), robust):
+        for j, term in enumerate(fit.xs):
+            rows.append(
+                (
+                    label,
+                    term,
+                    fit.estimate[j],
+                    r["std_error"][j],
+                    r["t_value"][j],
+                    r["p_value"][j],
+                    significance_stars(r["p_value"][j]),
+                    r["n_clusters"],
+                )
+            )
+    return spark.createDataFrame(rows, CLUSTERED_SCHEMA)

@@ -190,3 +190,41 @@ def test_distribution_tables():
     # Published upper 5% points of F.
     for d1, d2, f in [(1, 10, 4.964603), (3, 20, 3.098391), (5, 30, 2.533555)]:
         assert f_upper_tail(f, d1, d2) == pytest.approx(0.05, abs=1e-6)
+
+
+def test_clustered_errors_match_numpy(spark):
+    rng = np.random.default_rng(5)
+    rows = []
+    for u in range(12):
+        shock = rng.normal()
+        for t in range(6):
+            if rng.random() < 0.15:
+                continue
+            x1, x2 = rng.normal() + shock, rng.normal()
+            y = 0.8 * x1 - 0.3 * x2 + u + 0.2 * t + shock * rng.normal()
+            rows.append((u, t, x1, x2, y))
+    df = spark.createDataFrame(rows, "u int, t int, x1 double, x2 double, y double")
+    fit = fixed_effects(df, "y", ["x1", "x2"], "u", "t")
+    robust = fit.clustered_errors("u")
+    units = np.array([r[0] for r in rows])
+    times = np.array([r[1] for r in rows])
+    X = np.array([[r[2], r[3]] for r in rows])
+    y = np.array([r[4] for r in rows])
+    D = np.column_stack(
+        [(units == lv).astype(float) for lv in sorted(set(units))]
+        + [(times == lv).astype(float) for lv in sorted(set(times))[1:]]
+    )
+    Xt = X - D @ np.linalg.lstsq(D, X, rcond=None)[0]
+    yt = y - D @ np.linalg.lstsq(D, y, rcond=None)[0]
+    beta = np.linalg.solve(Xt.T @ Xt, Xt.T @ yt)
+    e = yt - Xt @ beta
+    bread = np.linalg.inv(Xt.T @ Xt)
+    meat = np.zeros((2, 2))
+    groups = sorted(set(units))
+    for g in groups:
+        s_g = Xt[units == g].T @ e[units == g]
+        meat += np.outer(s_g, s_g)
+    n, k, G = len(y), 2, len(groups)
+    cov = G / (G - 1) * (n - 1) / (n - k) * bread @ meat @ bread
+    assert robust["n_clusters"] == G
+    np.testing.assert_allclose(robust["std_error"], np.sqrt(np.diag(cov)), rtol=1e-7)
