@@ -6,7 +6,9 @@ the *smaller* panel dimension, independent of the number of rows or units.
 
 Two-way fixed effects (Frisch-Waugh-Lovell, exact for unbalanced panels):
 
-1. keep rows with no NULL in the keys, the response or the regressors;
+1. keep rows with no NULL in the keys, the response or the regressors; when
+   several models are fitted together, a row is repeated once per model
+   whose sample holds it and every aggregate is also keyed by the model;
 2. give one indicator column to each level of the smaller dimension
    ("dummied"), and absorb the larger one ("absorbed") by taking deviations
    from its group means;
@@ -26,7 +28,7 @@ the sums stay well conditioned.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -47,9 +49,10 @@ MAX_DUMMY_LEVELS = 4000
 # A regressor whose variation left after the effects and earlier regressors
 # is below this fraction of its own variation is treated as collinear.
 COLLINEAR_TOLERANCE = 1e-9
-# Largest number of absorbed groups whose per-group means are broadcast to
-# the rows; larger group tables are joined with a shuffle.
-BROADCAST_GROUP_ROWS = 1_000_000
+# Largest estimated size in bytes of the per-group table (means and level
+# indicators of every absorbed group of every model) that is broadcast to the
+# rows; a larger table is joined with a shuffle.
+BROADCAST_GROUP_BYTES = 64 << 20
 
 
 # ---------------------------------------------------------------- trends
@@ -167,6 +170,9 @@ class FixedEffectsFit:
     level_effects: dict = field(default_factory=dict, repr=False)
     column_effects: dict = field(default_factory=dict, repr=False)
     xx_inverse: object = field(default=None, repr=False)
+    stacked: DataFrame | None = field(default=None, repr=False)
+    model_index: int = 0
+    columns: list[str] = field(default_factory=list, repr=False)
 
     @property
     def stars(self) -> list[str]:
@@ -227,23 +233,7 @@ class FixedEffectsFit:
         effects, in deviations from the absorbed group's mean; it is unique
         even when individual effects are not.
         """
-        raw = F.col(self.y)
-        for name, beta in zip(self.xs, self.estimate):
-            if beta is not None:
-                raw = raw - F.lit(beta) * F.col(name)
-        effect = _lookup(F.col(self.dummied), self.level_effects)
-        with_raw = self.sample.withColumn("__e", raw - effect)
-        means = with_raw.groupBy(self.absorbed).agg(F.avg("__e").alias("__m"))
-        joined = with_raw.join(means, self.absorbed, "inner")
-        residual = F.col("__e") - F.col("__m")
-        return joined.select(
-            F.col(self.unit),
-            F.col(self.time),
-            F.col(self.y).alias("y"),
-            (F.col(self.y) - residual).alias("fitted"),
-            residual.alias("residual"),
-        )
-
+        return residuals_many({"": self}).drop("model")
 
     def clustered_errors(self, cluster: str | None = None) -> dict:
         """Cluster-robust standard errors (clusters: ``cluster``, default the
@@ -256,65 +246,184 @@ class FixedEffectsFit:
         ``x * residual`` are summed per cluster, and one aggregate sums their
         outer products; the driver receives a k-by-k matrix.
         """
-        cluster = cluster or self.unit
-        chosen = [j for j, b in enumerate(self.estimate) if b is not None]
-        out = {
-            "std_error": [None] * len(self.xs),
-            "t_value": [None] * len(self.xs),
-            "p_value": [None] * len(self.xs),
+        return clustered_errors_many({"": self}, cluster)[""]
+
+
+def _by_stack(fits: Mapping[str, FixedEffectsFit]) -> list[list[str]]:
+    """Names of the fits grouped by the stacked rows they were fitted on."""
+    groups: dict[int, list[str]] = {}
+    for name, fit in fits.items():
+        groups.setdefault(id(fit.stacked), []).append(name)
+    return list(groups.values())
+
+
+def _adjusted_rows(fits: Mapping[str, FixedEffectsFit], names: list[str]) -> DataFrame:
+    """The stacked rows of the named fits (which share them), with
+    ``__e`` = response minus fitted slopes and level effects, and ``__a{c}`` =
+    each regressor minus its level effects, before the absorbed-group means
+    are taken out.
+
+    The coefficients travel as a small table, one row per model and dummied
+    level, joined to the rows by broadcast; its size is bounded by the number
+    of models times the level limit, not by the data.
+    """
+    first = fits[names[0]]
+    stacked, cols, dummied = first.stacked, first.columns, first.dummied
+    regressors = cols[:-1]
+    levels = sorted({v for name in names for v in fits[name].level_effects}, key=_sort_key)
+    if not levels:
+        levels = [r[0] for r in stacked.select(dummied).distinct().collect()]
+    table = []
+    for pos, name in enumerate(names):
+        fit = fits[name]
+        beta = {x: b for x, b in zip(fit.xs, fit.estimate) if b is not None}
+        for v in levels:
+            row = [fit.model_index, v, pos, fit.level_effects.get(v, 0.0)]
+            row += [float(beta.get(c, 0.0)) for c in regressors]
+            row += [fit.column_effects.get(c, {}).get(v, 0.0) for c in regressors]
+            table.append(row)
+    schema = T.StructType(
+        [
+            T.StructField("__model", T.IntegerType()),
+            T.StructField(dummied, stacked.schema[dummied].dataType),
+            T.StructField("__fit", T.IntegerType()),
+            T.StructField("__gy", T.DoubleType()),
+        ]
+        + [T.StructField(f"__b{a}", T.DoubleType()) for a in range(len(regressors))]
+        + [T.StructField(f"__c{a}", T.DoubleType()) for a in range(len(regressors))]
+    )
+    coefs = stacked.sparkSession.createDataFrame(table, schema)
+    wanted = [fits[name].model_index for name in names]
+    rows = stacked.where(F.col("__model").isin(wanted)).join(
+        F.broadcast(coefs), ["__model", dummied], "inner"
+    )
+    e = F.col(cols[-1]) - F.col("__gy")
+    for a, c in enumerate(regressors):
+        e = e - F.col(f"__b{a}") * F.col(c)
+    return rows.select(
+        "__fit",
+        F.col(first.unit),
+        F.col(first.time),
+        F.col(first.absorbed).alias("__g"),
+        F.col(cols[-1]).alias("__y"),
+        e.alias("__e"),
+        *[(F.col(c) - F.col(f"__c{a}")).alias(f"__a{a}") for a, c in enumerate(regressors)],
+    )
+
+
+def _sort_key(v):
+    return (v is None, v)
+
+
+def _group_means(rows: DataFrame, fits, names, value_cols: list[str]) -> DataFrame:
+    """Per (fit, absorbed group): the means of ``value_cols``, broadcast when
+    the exact number of groups over all fits is small."""
+    means = rows.groupBy("__fit", "__g").agg(*[F.avg(c).alias(f"{c}_m") for c in value_cols])
+    n_groups = sum(
+        fits[n].n_units if fits[n].absorbed == fits[n].unit else fits[n].n_periods
+        for n in names
+    )
+    if n_groups * (len(value_cols) + 2) * 8 <= BROADCAST_GROUP_BYTES:
+        means = F.broadcast(means)
+    return means
+
+
+def residuals_many(fits: Mapping[str, FixedEffectsFit]) -> DataFrame:
+    """``model, unit, time, y, fitted, residual`` for every row of every
+    fit's sample: one Spark job whatever the number of fits."""
+    parts = []
+    for names in _by_stack(fits):
+        rows = _adjusted_rows(fits, names)
+        means = _group_means(rows, fits, names, ["__e"])
+        joined = rows.join(means, ["__fit", "__g"], "inner")
+        residual = F.col("__e") - F.col("__e_m")
+        label = F.create_map(*[x for pos, n in enumerate(names) for x in (F.lit(pos), F.lit(n))])
+        first = fits[names[0]]
+        parts.append(
+            joined.select(
+                label[F.col("__fit")].alias("model"),
+                F.col(first.unit),
+                F.col(first.time),
+                F.col("__y").alias("y"),
+                (F.col("__y") - residual).alias("fitted"),
+                residual.alias("residual"),
+            )
+        )
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def clustered_errors_many(
+    fits: Mapping[str, FixedEffectsFit], cluster: str | None = None
+) -> dict[str, dict]:
+    """``clustered_errors`` of several fits, with one Spark job for all
+    fits that share stacked rows.
+
+    ``cluster`` is the unit (default) or the period column.  Per fit and
+    cluster the scores of every regressor are summed, and one aggregate keyed
+    by the fit sums their outer products; the driver slices each fit's
+    identified regressors out of that small matrix.
+    """
+    out = {
+        name: {
+            "std_error": [None] * len(fit.xs),
+            "t_value": [None] * len(fit.xs),
+            "p_value": [None] * len(fit.xs),
             "n_clusters": 0,
         }
-        if not chosen:
-            return out
-        names = [self.xs[j] for j in chosen]
-        raw_e = F.col(self.y)
-        for name, beta in zip(self.xs, self.estimate):
-            if beta is not None:
-                raw_e = raw_e - F.lit(beta) * F.col(name)
-        raw_e = raw_e - _lookup(F.col(self.dummied), self.level_effects)
-        adjusted = {"__e": raw_e}
-        for i, name in enumerate(names):
-            effects = self.column_effects.get(name, {})
-            adjusted[f"__a{i}"] = F.col(name) - _lookup(F.col(self.dummied), effects)
-        rows = self.sample.select(
-            F.col(self.absorbed).alias("__g"),
-            F.col(cluster).alias("__cl"),
-            *[v.alias(k) for k, v in adjusted.items()],
+        for name, fit in fits.items()
+    }
+    for names in _by_stack(fits):
+        first = fits[names[0]]
+        by = cluster or first.unit
+        if by not in (first.unit, first.time):
+            raise ValueError("clusters must be the unit or the period column")
+        regressors = first.columns[:-1]
+        width = len(regressors)
+        rows = _adjusted_rows(fits, names)
+        values = ["__e"] + [f"__a{a}" for a in range(width)]
+        means = _group_means(rows, fits, names, values)
+        joined = rows.join(means, ["__fit", "__g"], "inner")
+        dev_e = F.col("__e") - F.col("__e_m")
+        per_cluster = joined.groupBy("__fit", F.col(by).alias("__cl")).agg(
+            *[
+                F.sum((F.col(f"__a{a}") - F.col(f"__a{a}_m")) * dev_e).alias(f"s{a}")
+                for a in range(width)
+            ]
         )
-        means = rows.groupBy("__g").agg(*[F.avg(k).alias(f"{k}_m") for k in adjusted])
-        joined = rows.join(means, "__g", "inner")
-        score = [
-            F.sum((F.col(f"__a{i}") - F.col(f"__a{i}_m")) * (F.col("__e") - F.col("__e_m")))
-            .alias(f"s{i}")
-            for i in range(len(names))
-        ]
-        per_cluster = joined.groupBy("__cl").agg(*score)
-        k = len(names)
         meat_terms = [
             F.sum(F.col(f"s{a}") * F.col(f"s{b}")).alias(f"m{a}_{b}")
-            for a in range(k)
-            for b in range(a, k)
+            for a in range(width)
+            for b in range(a, width)
         ]
-        row = per_cluster.agg(F.count(F.lit(1)).alias("G"), *meat_terms).first()
-        g = int(row["G"])
-        meat = np.zeros((k, k))
-        for a in range(k):
-            for b in range(a, k):
-                meat[a, b] = meat[b, a] = row[f"m{a}_{b}"]
-        inv = np.asarray(self.xx_inverse)
-        out["n_clusters"] = g
-        if g < 2 or self.n_obs <= k:
-            return out
-        factor = g / (g - 1) * (self.n_obs - 1) / (self.n_obs - k)
-        cov = factor * inv @ meat @ inv
-        for pos, j in enumerate(chosen):
-            se = math.sqrt(max(cov[pos, pos], 0.0))
-            out["std_error"][j] = se
-            if se > 0:
-                t = self.estimate[j] / se
-                out["t_value"][j] = t
-                out["p_value"][j] = _finite(t_two_sided_p(t, g - 1))
-        return out
+        totals = per_cluster.groupBy("__fit").agg(F.count(F.lit(1)).alias("G"), *meat_terms)
+        for row in totals.collect():
+            name = names[row["__fit"]]
+            fit, res = fits[name], out[name]
+            picked = [j for j, b in enumerate(fit.estimate) if b is not None]
+            where = [regressors.index(fit.xs[j]) for j in picked]
+            k = len(picked)
+            meat = np.zeros((k, k))
+            for i, a in enumerate(where):
+                for j, b in enumerate(where):
+                    meat[i, j] = row[f"m{min(a, b)}_{max(a, b)}"]
+            g = int(row["G"])
+            res["n_clusters"] = g
+            if not k or g < 2 or fit.n_obs <= k:
+                continue
+            inv = np.asarray(fit.xx_inverse)
+            factor = g / (g - 1) * (fit.n_obs - 1) / (fit.n_obs - k)
+            cov = factor * inv @ meat @ inv
+            for pos, j in enumerate(picked):
+                se = math.sqrt(max(cov[pos, pos], 0.0))
+                res["std_error"][j] = se
+                if se > 0:
+                    t = fit.estimate[j] / se
+                    res["t_value"][j] = t
+                    res["p_value"][j] = _finite(t_two_sided_p(t, g - 1))
+    return out
 
 
 COEFFICIENT_SCHEMA = T.StructType(
@@ -336,15 +445,6 @@ def _finite(v):
     return v if math.isfinite(v) else None
 
 
-def _lookup(key, mapping: dict):
-    if not mapping:
-        return F.lit(0.0)
-    pairs = []
-    for k, v in mapping.items():
-        pairs.extend([F.lit(k), F.lit(float(v))])
-    return F.coalesce(F.create_map(*pairs)[key], F.lit(0.0))
-
-
 def fixed_effects(
     df: DataFrame,
     y: str,
@@ -359,50 +459,101 @@ def fixed_effects(
     ``df_resid <= 0``.  A regressor collinear with the effects or with
     earlier regressors gets NULL statistics and is not counted in ``k``.
     """
-    xs = list(xs)
-    cols = xs + [y]
-    complete = F.col(unit).isNotNull() & F.col(time).isNotNull()
-    for c in cols:
-        complete = complete & F.col(c).isNotNull()
-    sample = df.where(complete).select(
-        F.col(unit), F.col(time), *[F.col(c).cast("double").alias(c) for c in cols]
-    )
+    return fixed_effects_many(df, y, {"": xs}, unit, time, max_dummy_levels)[""]
 
-    keyed = sample.groupBy(unit, time).agg(
-        F.count(F.lit(1)).alias("__c"),
-        *[F.sum(c).alias(c) for c in cols],
-        *[F.sum(F.col(c) * F.col(c)).alias(f"__sq_{c}") for c in cols],
+
+def fixed_effects_many(
+    df: DataFrame,
+    y: str,
+    specs: Mapping[str, Sequence[str]],
+    unit: str,
+    time: str,
+    max_dummy_levels: int = MAX_DUMMY_LEVELS,
+) -> dict[str, FixedEffectsFit]:
+    """Fit several two-way fixed-effects models of ``y`` in one pass.
+
+    ``specs`` maps a model name to its regressors.  Each model has its own
+    sample (the rows with no NULL in the keys, ``y`` or its regressors), so a
+    row is repeated once per model whose sample holds it, tagged with the
+    model, and every aggregate is keyed by the model as well.  Whatever the
+    number of models, the work is two Spark jobs: the distinct levels of both
+    keys (each capped just above the level limit), then the two aggregates
+    that produce each model's cross-product blocks.
+
+    Raises ``ValueError`` as ``fixed_effects`` does, for the first model
+    that fails.
+    """
+    names = list(specs)
+    cols: list[str] = []
+    for name in names:
+        for c in specs[name]:
+            if c not in cols and c != y:
+                cols.append(c)
+    cols.append(y)
+    m = len(cols)
+    uses = {c: [i for i, name in enumerate(names) if c == y or c in specs[name]] for c in cols}
+
+    keys_ok = F.col(unit).isNotNull() & F.col(time).isNotNull()
+    tags = []
+    for i, name in enumerate(names):
+        ok = keys_ok
+        for c in [*specs[name], y]:
+            ok = ok & F.col(c).isNotNull()
+        tags.append(F.when(ok, F.lit(i)))
+    tagged = df.select(
+        F.col(unit),
+        F.col(time),
+        *[F.col(c).cast("double").alias(c) for c in cols],
+        F.filter(F.array(*tags), lambda v: v.isNotNull()).alias("__models"),
+    ).where(F.size("__models") > 0)
+    exploded = tagged.select(
+        F.col(unit), F.col(time), *cols, F.explode("__models").alias("__model")
+    )
+    # A column outside a model's specification is zero in that model's rows,
+    # so it adds nothing to that model's sums.
+    stacked = exploded.select(
+        F.col("__model"),
+        F.col(unit),
+        F.col(time),
+        *[
+            (
+                F.col(c)
+                if len(uses[c]) == len(names)
+                else F.when(F.col("__model").isin(uses[c]), F.col(c)).otherwise(F.lit(0.0))
+            ).alias(c)
+            for c in cols
+        ],
     )
-    head = keyed.agg(
-        F.sum("__c").alias("n"),
-        F.max("__c").alias("max_c"),
-        F.count_distinct(unit).alias("n_units"),
-        F.count_distinct(time).alias("n_periods"),
-        *[F.sum(c).alias(c) for c in cols],
-        *[F.sum(f"__sq_{c}").alias(f"__sq_{c}") for c in cols],
-    ).first()
-    n = int(head["n"] or 0)
-    if n == 0:
-        raise ValueError("empty sample: every row has a NULL key, response or regressor")
-    if head["max_c"] > 1:
-        raise ValueError(f"repeated ({unit}, {time}) key in the regression sample")
-    n_units, n_periods = int(head["n_units"]), int(head["n_periods"])
-    # Total variation of each column around its mean: the yardstick for
-    # deciding that a regressor has no variation left (collinearity).
-    raw = np.array([max(head[f"__sq_{c}"] - head[c] ** 2 / n, 0.0) for c in cols])
 
-    if n_periods <= n_units:
-        absorbed, dummied, n_dummies, n_absorbed = unit, time, n_periods, n_units
-    else:
-        absorbed, dummied, n_dummies, n_absorbed = time, unit, n_units, n_periods
-    if n_dummies > max_dummy_levels:
-        raise ValueError(
-            f"both panel dimensions have more than {max_dummy_levels} levels"
+    # One job gives the distinct values of both keys, each capped just above
+    # the level limit: the smaller key's levels exactly, and whether the
+    # other key exceeds the limit.
+    cap = max_dummy_levels + 1
+    key_types = {c: tagged.schema[c].dataType for c in (unit, time)}
+
+    def capped(side, key, other):
+        return (
+            tagged.select(
+                F.lit(side).alias("__side"),
+                F.col(key).alias("__u" if key == unit else "__t"),
+                F.lit(None).cast(key_types[other]).alias("__t" if key == unit else "__u"),
+            )
+            .distinct()
+            .limit(cap)
         )
-    levels = [
-        r[0] for r in sample.select(dummied).distinct().orderBy(dummied).collect()
-    ]
-    L, m = len(levels), len(cols)
+
+    seen = capped(0, unit, time).unionByName(capped(1, time, unit)).collect()
+    unit_levels = sorted((r["__u"] for r in seen if r["__side"] == 0), key=_sort_key)
+    time_levels = sorted((r["__t"] for r in seen if r["__side"] == 1), key=_sort_key)
+    if not unit_levels:
+        raise ValueError("empty sample: every row has a NULL key, response or regressor")
+    if min(len(unit_levels), len(time_levels)) > max_dummy_levels:
+        raise ValueError(f"both panel dimensions have more than {max_dummy_levels} levels")
+    if len(time_levels) <= len(unit_levels):
+        absorbed, dummied, levels, absorbed_seen = unit, time, time_levels, len(unit_levels)
+    else:
+        absorbed, dummied, levels, absorbed_seen = time, unit, unit_levels, len(time_levels)
+    L = len(levels)
 
     # Keys are unique, so a group has at most one row per dummied level and
     # the indicator blocks of the cross-product matrix reduce to sums over
@@ -410,7 +561,8 @@ def fixed_effects(
     #   G_DD[l, j] = (rows at l) [l == j] - sum over rows at l of has_j / n_g
     #   G_Dz[l, a] = sum over rows at l of (z_a - group mean of z_a)
     #   G_zz[a, b] = sum over rows of the product of the group deviations
-    # with has_j = 1 when the row's absorbed group has a row at level j.
+    # with has_j = 1 when the row's absorbed group has a row at level j.  A
+    # group with more rows than levels present holds a repeated key.
     q = [f"`{c}`" for c in cols]
     group_stats = [F.count(F.lit(1)).cast("double").alias("__n")]
     group_stats += [F.avg(c).alias(f"__m{a}") for a, c in enumerate(cols)]
@@ -418,11 +570,22 @@ def fixed_effects(
         F.max((F.col(dummied) == F.lit(v)).cast("double")).alias(f"__h{i}")
         for i, v in enumerate(levels)
     ]
-    groups = sample.groupBy(absorbed).agg(*group_stats)
-    if n_absorbed <= BROADCAST_GROUP_ROWS:
+    groups = stacked.groupBy("__model", absorbed).agg(*group_stats)
+    present = F.expr(" + ".join(f"__h{j}" for j in range(L))) if L else F.lit(0.0)
+    groups = groups.withColumn("__k", present)
+    # The group table is broadcast only when the absorbed key is known to be
+    # small; otherwise adaptive execution picks the join from its real size.
+    group_bytes = absorbed_seen * len(names) * (m + L + 4) * 8
+    if absorbed_seen <= max_dummy_levels and group_bytes <= BROADCAST_GROUP_BYTES:
         groups = F.broadcast(groups)
-    rows = sample.join(groups, absorbed, "inner")
-    by_level = [F.expr("count(1)").alias("__c")]
+    rows = stacked.join(groups, ["__model", absorbed], "inner")
+    by_level = [
+        F.expr("count(1)").alias("__c"),
+        F.expr("sum(1.0 / __n)").alias("__g"),
+        F.expr("max(__n - __k)").alias("__rep"),
+    ]
+    by_level += [F.expr(f"sum({q[a]})").alias(f"s{a}") for a in range(m)]
+    by_level += [F.expr(f"sum({q[a]} * {q[a]})").alias(f"sq{a}") for a in range(m)]
     by_level += [F.expr(f"sum({q[a]} - __m{a})").alias(f"dz{a}") for a in range(m)]
     by_level += [F.expr(f"sum(__h{j} / __n)").alias(f"w{j}") for j in range(L)]
     by_level += [
@@ -430,24 +593,71 @@ def fixed_effects(
         for a in range(m)
         for b in range(a, m)
     ]
-    per_level = {r[dummied]: r for r in rows.groupBy(dummied).agg(*by_level).collect()}
+    per_model: dict[int, dict] = {i: {} for i in range(len(names))}
+    for r in rows.groupBy("__model", dummied).agg(*by_level).collect():
+        per_model[r["__model"]][r[dummied]] = r
+
+    fits = {}
+    for i, name in enumerate(names):
+        own = [cols.index(c) for c in specs[name]] + [m - 1]
+        fits[name] = _solve(
+            per_model[i],
+            levels,
+            own,
+            m,
+            y=y,
+            xs=list(specs[name]),
+            unit=unit,
+            time=time,
+            absorbed=absorbed,
+            dummied=dummied,
+            sample=stacked.where(F.col("__model") == i).select(
+                F.col(unit), F.col(time), *[F.col(cols[a]) for a in own]
+            ),
+        )
+        fits[name].stacked = stacked
+        fits[name].model_index = i
+        fits[name].columns = cols
+    return fits
+
+
+def _solve(per_level, levels, own, m, *, y, xs, unit, time, absorbed, dummied, sample):
+    """Solve one model from its per-level sums (driver side, small)."""
+    n = int(sum(r["__c"] for r in per_level.values()))
+    if n == 0:
+        raise ValueError("empty sample: every row has a NULL key, response or regressor")
+    if max(r["__rep"] for r in per_level.values()) > 0:
+        raise ValueError(f"repeated ({unit}, {time}) key in the regression sample")
+    n_absorbed = int(round(sum(r["__g"] for r in per_level.values())))
+    n_dummied = len(per_level)
+    if absorbed == unit:
+        n_units, n_periods = n_absorbed, n_dummied
+    else:
+        n_units, n_periods = n_dummied, n_absorbed
+    cols = [y if pos == len(own) - 1 else xs[pos] for pos in range(len(own))]
+    mo, L = len(own), len(levels)
+    # Total variation of each column around its mean: the yardstick for
+    # deciding that a regressor has no variation left (collinearity).
+    sums = np.array([sum(r[f"s{a}"] for r in per_level.values()) for a in own])
+    squares = np.array([sum(r[f"sq{a}"] for r in per_level.values()) for a in own])
+    raw = np.maximum(squares - sums**2 / n, 0.0)
 
     dd = np.zeros((L, L))
-    dz = np.zeros((L, m))
-    zz = np.zeros((m, m))
+    dz = np.zeros((L, mo))
+    zz = np.zeros((mo, mo))
     for i, v in enumerate(levels):
-        r = per_level[v]
+        r = per_level.get(v)
+        if r is None:
+            continue
         dd[i, i] += r["__c"]
         for j in range(L):
             dd[i, j] -= r[f"w{j}"]
-        for a in range(m):
-            dz[i, a] = r[f"dz{a}"]
-            for b in range(a, m):
-                zz[a, b] += r[f"zz{a}_{b}"]
+        for pa, a in enumerate(own):
+            dz[i, pa] = r[f"dz{a}"]
+            for pb, b in enumerate(own):
+                lo, hi = min(a, b), max(a, b)
+                zz[pa, pb] += r[f"zz{lo}_{hi}"]
     dd = (dd + dd.T) / 2.0
-    for a in range(m):
-        for b in range(a):
-            zz[a, b] = zz[b, a]
 
     if L:
         eig = np.linalg.eigvalsh(dd)
@@ -463,13 +673,13 @@ def fixed_effects(
     sxx, sxy, syy = s[:k_all, :k_all], s[:k_all, k_all], float(s[k_all, k_all])
     chosen: list[int] = []
     for j in range(k_all):
-        own = sxx[j, j]
+        left = sxx[j, j]
         if chosen:
             sub = sxx[np.ix_(chosen, chosen)]
             cross = sxx[chosen, j]
-            own = own - cross @ np.linalg.solve(sub, cross)
+            left = left - cross @ np.linalg.solve(sub, cross)
         scale = max(raw[j], 0.0)
-        if own > COLLINEAR_TOLERANCE * scale and own > 0:
+        if left > COLLINEAR_TOLERANCE * scale and left > 0:
             chosen.append(j)
 
     k = len(chosen)
@@ -501,17 +711,13 @@ def fixed_effects(
             t = est / se
             t_value[j] = t
             p_value[j] = _finite(t_two_sided_p(t, df_resid))
-        else:
-            t_value[j] = None
-            p_value[j] = None
 
     column_effects: dict = {}
-    if L:
-        for a, name in enumerate(cols):
-            g_col = dd_pinv @ dz[:, a]
-            column_effects[name] = {levels[i]: float(g_col[i]) for i in range(L)}
     level_effects: dict = {}
     if L:
+        for pa, name in enumerate(cols):
+            g_col = dd_pinv @ dz[:, pa]
+            column_effects[name] = {levels[i]: float(g_col[i]) for i in range(L)}
         full_beta = np.zeros(k_all)
         for pos, j in enumerate(chosen):
             full_beta[j] = beta[pos]

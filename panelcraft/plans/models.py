@@ -8,8 +8,6 @@ no NULL in that model's variables.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,6 +18,9 @@ from panelcraft.operators.regression import (
     compare_models,
     fit_statistics,
     fixed_effects,
+    clustered_errors_many,
+    fixed_effects_many,
+    residuals_many,
 )
 from panelcraft.plans.panel import TIME, UNIT
 
@@ -80,14 +81,12 @@ def fit_model(panel: DataFrame, name: str) -> FixedEffectsFit:
 def fit_all(panel: DataFrame) -> dict[str, FixedEffectsFit]:
     """Fit the six models, keyed by their table labels '(1)' .. '(6)'.
 
-    The fits are independent, so their Spark jobs are submitted from
-    parallel threads and run side by side.  The panel is read once per
-    model; persist or store it first when it is expensive to recompute.
+    All six are fitted in one pass over the panel: each row is tagged with
+    the models whose sample holds it and every aggregate is keyed by the
+    model, so the six fits cost the Spark jobs of one.
     """
-    names = list(MODEL_SPECS)
-    with ThreadPoolExecutor(max_workers=len(names)) as pool:
-        fits = list(pool.map(lambda name: fit_model(panel, name), names))
-    return {MODEL_LABELS[name]: fit for name, fit in zip(names, fits)}
+    fits = fixed_effects_many(panel, RESPONSE, MODEL_SPECS, UNIT, TIME)
+    return {MODEL_LABELS[name]: fits[name] for name in MODEL_SPECS}
 
 
 def model_coefficients(spark: SparkSession, panel: DataFrame, name: str) -> DataFrame:
@@ -101,22 +100,14 @@ def model_fit_statistics(spark: SparkSession, panel: DataFrame) -> DataFrame:
 
 def model_residuals(panel: DataFrame) -> DataFrame:
     """Fitted values and residuals of every model on its own sample."""
-    parts = []
-    for name, fit in fit_all(panel).items():
-        parts.append(
-            fit.residuals().select(
-                F.lit(name).alias("model"),
-                F.col(UNIT).cast("int").alias(UNIT),
-                F.col(TIME).cast("int").alias(TIME),
-                "y",
-                "fitted",
-                "residual",
-            )
-        )
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    return residuals_many(fit_all(panel)).select(
+        "model",
+        F.col(UNIT).cast("int").alias(UNIT),
+        F.col(TIME).cast("int").alias(TIME),
+        "y",
+        "fitted",
+        "residual",
+    )
 
 
 def regression_table(spark: SparkSession, panel: DataFrame) -> DataFrame:
@@ -146,10 +137,10 @@ def model_clustered_errors(spark: SparkSession, panel: DataFrame) -> DataFrame:
     """The six models with standard errors clustered by state: one row per
     model and regressor."""
     fits = fit_all(panel)
-    with ThreadPoolExecutor(max_workers=len(fits)) as pool:
-        robust = list(pool.map(lambda fit: fit.clustered_errors(UNIT), fits.values()))
+    robust = clustered_errors_many(fits, UNIT)
     rows = []
-    for (label, fit), r in zip(fits.items(), robust):
+    for label, fit in fits.items():
+        r = robust[label]
         for j, term in enumerate(fit.xs):
             rows.append(
                 (
