@@ -271,8 +271,6 @@ def _adjusted_rows(fits: Mapping[str, FixedEffectsFit], names: list[str]) -> Dat
     stacked, cols, dummied = first.stacked, first.columns, first.dummied
     regressors = cols[:-1]
     levels = sorted({v for name in names for v in fits[name].level_effects}, key=_sort_key)
-    if not levels:
-        levels = [r[0] for r in stacked.select(dummied).distinct().collect()]
     table = []
     for pos, name in enumerate(names):
         fit = fits[name]

@@ -14,8 +14,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcraft.operators.versions import latest_by_key, merge_latest
 from panelcraft.plans import coverage, models, panel, states
+from panelcraft.operators.joins import sized_join
 from panelcraft.plans.quality import VERSION_ORDER
 from panelcraft.session import cut_lineage
 from panelcraft.sources.store import (
@@ -91,39 +91,106 @@ def state_change_maps_job(
 
 # ------------------------------------------------------ current records
 
-# Number of hash buckets of the stored current-record table.  An upsert
-# rewrites only the buckets its delivery touches.
-CURRENT_BUCKETS = 64
+# Number of hash buckets of rec_id within each home year of the stored
+# current-record table.  An upsert rewrites only the (home year, bucket)
+# partitions that hold the records it delivers.
+CURRENT_BUCKETS = 16
 
 
 def _bucket(column: str, buckets: int):
     return F.pmod(F.xxhash64(F.col(column)), F.lit(buckets)).cast("int")
 
 
+def _partition_filter(pairs: list[tuple]) -> F.Column | None:
+    """A filter on the partition columns that keeps the listed
+    (home_year, bucket) partitions; Spark prunes the others at planning."""
+    by_year: dict = {}
+    for year, bucket in pairs:
+        by_year.setdefault(year, []).append(bucket)
+    cond = None
+    for year, buckets in by_year.items():
+        term = (F.col("home_year") == F.lit(year)) & F.col("bucket").isin(sorted(buckets))
+        cond = term if cond is None else cond | term
+    return cond
+
+
 def upsert_current_records(
     spark: SparkSession, delivery: DataFrame, path: str, buckets: int = CURRENT_BUCKETS
 ) -> DataFrame:
     """Merge a delivery into the stored current-record table at ``path``.
 
-    The table is partitioned by a hash bucket of ``rec_id``.  Only the buckets
-    the delivery touches are read, merged (latest ``loaded_at`` wins, ties to
-    the larger ``release_id``) and rewritten; the merge is idempotent and
-    independent of delivery order.  The merged rows are checkpointed before
-    the write, so the rewrite never reads the files it replaces.
+    The table is partitioned by ``home_year`` (the survey year of a record's
+    version when it was first stored) and a hash bucket of ``rec_id``.  A
+    record never leaves its home partition, so each record is stored once,
+    and a delivery rewrites only the partitions holding its records: a
+    correction release for one survey year touches only that year's buckets,
+    however many records it corrects.
+
+    1. One scan of the stored ``rec_id`` column (the partition columns come
+       from the folder names) finds the home partitions of re-delivered
+       records; new records go to the partition of their earliest delivered
+       year.  The list of partitions is at most years times buckets long.
+    2. Those partitions are read whole, merged with the delivery (latest
+       ``loaded_at`` wins, ties to the larger ``release_id``; a record keeps
+       its stored home) and checkpointed, so the rewrite never reads the
+       files it replaces.
+    3. Only those partitions are overwritten.
+
+    The merge is idempotent and independent of delivery order or grouping.
     """
     incoming = delivery.select(*PERSON_COLUMNS).withColumn("bucket", _bucket("rec_id", buckets))
+    home_first = F.struct(F.lit(1).alias("stored_first"), F.col("year").alias("home"))
+    candidates = incoming.withColumn("__home", home_first)
     if table_exists(spark, path):
-        touched = incoming.select("bucket").distinct()
-        existing = read_stored(spark, path).join(
-            F.broadcast(touched), "bucket", "left_semi"
+        stored = read_stored(spark, path)
+        # Stored records the delivery re-delivers, found by a semi-join that
+        # broadcasts the delivered keys when they are few (a map-only scan
+        # of one column) and shuffles otherwise.
+        holding = sized_join(
+            stored.select("rec_id", "bucket", "home_year"),
+            incoming.select("rec_id", "bucket").distinct(),
+            ["rec_id", "bucket"],
+            "left_semi",
         )
-        merged = merge_latest(
-            existing.select(*incoming.columns), incoming, "rec_id", VERSION_ORDER
+        # Each delivered record's partition: its stored home, or for a new
+        # record the partition of its earliest delivered year.
+        homes = (
+            holding.select("rec_id", "bucket", F.struct(F.lit(0).alias("s"), "home_year").alias("h"))
+            .unionByName(
+                incoming.select(
+                    "rec_id",
+                    "bucket",
+                    F.struct(F.lit(1).alias("s"), F.col("year").alias("home_year")).alias("h"),
+                )
+            )
+            .groupBy("rec_id", "bucket")
+            .agg(F.min("h").alias("h"))
         )
-    else:
-        merged = latest_by_key(incoming, "rec_id", VERSION_ORDER)
+        touched = homes.select(F.col("h.home_year").alias("home_year"), "bucket").distinct().collect()
+        existing = stored.where(_partition_filter([(r[0], r[1]) for r in touched]))
+        kept = existing.select(
+            *PERSON_COLUMNS,
+            "bucket",
+            F.struct(F.lit(0).alias("stored_first"), F.col("home_year").alias("home")).alias(
+                "__home"
+            ),
+        )
+        candidates = kept.unionByName(candidates.select(*kept.columns))
+    rest = [c for c in PERSON_COLUMNS if c not in VERSION_ORDER and c != "rec_id"]
+    packed = F.struct(*[F.col(c) for c in VERSION_ORDER + rest])
+    # One reduction per rec_id, combined map-side: the winning version, and
+    # the stored home if the record has one (stored_first = 0 sorts first).
+    winners = candidates.groupBy("rec_id", "bucket").agg(
+        F.max(packed).alias("__v"), F.min("__home").alias("__home")
+    )
+    merged = winners.select(
+        "rec_id",
+        "__v.*",
+        F.col("__home.home").alias("home_year"),
+        "bucket",
+    ).select(*PERSON_COLUMNS, "home_year", "bucket")
     merged = cut_lineage(merged)
-    overwrite_partitions(merged, path, ["bucket"])
+    overwrite_partitions(merged, path, ["home_year", "bucket"])
     return read_stored(spark, path, PERSON_COLUMNS)
 
 

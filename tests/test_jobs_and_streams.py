@@ -4,6 +4,7 @@ job changes nothing, and a restarted stream neither loses nor repeats rows."""
 
 from __future__ import annotations
 
+import datetime
 import os
 
 import pytest
@@ -46,6 +47,45 @@ def test_current_records_upsert_laws(spark, persons, deliveries, tmp_path):
         assert_same_rows(rows_of(table, PERSON_COLUMNS), expected, PERSON_COLUMNS)
 
 
+def _person(rec_id, release_id, year, age, loaded_day):
+    # Made-up person rows for the test; only the key and version columns matter.
+    return (
+        rec_id, release_id, year, rec_id, 1, 6, 1.0, 1, age, 1, 1, 6, 1000, 2, 1, 1,
+        f"file_{release_id}.csv", datetime.datetime(2020, 1, loaded_day),
+    )
+
+
+def _files_under(folder):
+    found = {}
+    for root, _, names in os.walk(folder):
+        for name in names:
+            if name.endswith(".parquet"):
+                path = os.path.join(root, name)
+                found[path] = os.stat(path).st_mtime_ns
+    return found
+
+
+def test_correction_rewrites_only_its_year(spark, tmp_path):
+    from panelcraft.sources.tables import PERSONS_SCHEMA
+
+    main = [_person(i, 1 if i <= 40 else 2, 2008 if i <= 40 else 2009, 30, 1) for i in range(1, 81)]
+    path = str(tmp_path / "current")
+    jobs.upsert_current_records(spark, spark.createDataFrame(main, PERSONS_SCHEMA), path)
+    year_2008 = {p: t for p, t in _files_under(path).items() if "home_year=2008" in p}
+    assert year_2008
+    # A correction of three 2009 records; one of them also moves to 2008.
+    fixes = [_person(41, 3, 2009, 31, 2), _person(55, 3, 2009, 32, 2), _person(60, 3, 2008, 33, 2)]
+    table = jobs.upsert_current_records(spark, spark.createDataFrame(fixes, PERSONS_SCHEMA), path)
+    after = _files_under(path)
+    for p, t in year_2008.items():
+        assert after.get(p) == t, "a 2008 partition was rewritten"
+    rows = {r["rec_id"]: r for r in table.collect()}
+    assert len(rows) == 80 and table.count() == 80
+    assert (rows[41]["age"], rows[55]["age"], rows[60]["age"]) == (31, 32, 33)
+    assert rows[60]["year"] == 2008 and rows[60]["release_id"] == 3
+    assert rows[1]["age"] == 30 and rows[1]["release_id"] == 1
+
+
 def test_incremental_panel_matches_full_build(spark, persons, deliveries, tmp_path):
     expected = rows_of(panel.state_year_panel(persons), panel.PANEL_COLUMNS)
     first = str(tmp_path / "a")
