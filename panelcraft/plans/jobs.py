@@ -10,6 +10,7 @@ not from the person extract.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,6 +41,23 @@ def _stored_counts(spark: SparkSession, folder: str, names: list[str]) -> DataFr
     return out
 
 
+# Largest number of stored tables written at the same time by one job.
+PARALLEL_WRITES = 8
+
+
+def _write_all(tables: dict[str, DataFrame], folder: str) -> None:
+    """Write independent tables under ``folder``, submitting their Spark jobs
+    from a few threads so that small writes share the cluster instead of
+    queueing one after another."""
+    with ThreadPoolExecutor(max_workers=min(PARALLEL_WRITES, len(tables))) as pool:
+        done = [
+            pool.submit(write_table, df, os.path.join(folder, name))
+            for name, df in tables.items()
+        ]
+        for future in done:
+            future.result()
+
+
 def coverage_figures_job(spark: SparkSession, persons: DataFrame, folder: str) -> DataFrame:
     """Store the fourteen national figure results from one pass over persons.
 
@@ -49,8 +67,9 @@ def coverage_figures_job(spark: SparkSession, persons: DataFrame, folder: str) -
     """
     cells = cut_lineage(coverage.coverage_cells(persons))
     names = list(coverage.FIGURE_RESULTS)
-    for name in names:
-        write_table(coverage.FIGURE_RESULTS[name](cells), os.path.join(folder, name))
+    _write_all(
+        {name: coverage.FIGURE_RESULTS[name](cells) for name in names}, folder
+    )
     return _stored_counts(spark, folder, names)
 
 
@@ -80,13 +99,15 @@ def state_change_maps_job(
     convergence band points; return the labelled map table."""
     change = cut_lineage(states.state_coverage_change(persons))
     labelled = states.labelled_state_map(states.state_map_values(change), state_codes)
-    map_path = os.path.join(folder, "state_change_map")
-    write_table(labelled, map_path)
-    write_table(states.state_convergence(change), os.path.join(folder, "state_convergence"))
-    write_table(
-        states.convergence_band(spark, change), os.path.join(folder, "convergence_band")
+    _write_all(
+        {
+            "state_change_map": labelled,
+            "state_convergence": states.state_convergence(change),
+            "convergence_band": states.convergence_band(spark, change),
+        },
+        folder,
     )
-    return read_stored(spark, map_path, labelled.columns)
+    return read_stored(spark, os.path.join(folder, "state_change_map"), labelled.columns)
 
 
 # ------------------------------------------------------ current records
@@ -133,7 +154,8 @@ def upsert_current_records(
     2. Those partitions are read whole, merged with the delivery (latest
        ``loaded_at`` wins, ties to the larger ``release_id``; a record keeps
        its stored home) and checkpointed, so the rewrite never reads the
-       files it replaces.
+       files it replaces.  A first load reads no stored files and is written
+       directly.
     3. Only those partitions are overwritten.
 
     The merge is idempotent and independent of delivery order or grouping.
@@ -141,7 +163,8 @@ def upsert_current_records(
     incoming = delivery.select(*PERSON_COLUMNS).withColumn("bucket", _bucket("rec_id", buckets))
     home_first = F.struct(F.lit(1).alias("stored_first"), F.col("year").alias("home"))
     candidates = incoming.withColumn("__home", home_first)
-    if table_exists(spark, path):
+    exists = table_exists(spark, path)
+    if exists:
         stored = read_stored(spark, path)
         # Stored records the delivery re-delivers, found by a semi-join that
         # broadcasts the delivered keys when they are few (a map-only scan
@@ -189,7 +212,9 @@ def upsert_current_records(
         F.col("__home.home").alias("home_year"),
         "bucket",
     ).select(*PERSON_COLUMNS, "home_year", "bucket")
-    merged = cut_lineage(merged)
+    if exists:
+        # The rewrite replaces partitions it reads from: cut the lineage first.
+        merged = cut_lineage(merged)
     overwrite_partitions(merged, path, ["home_year", "bucket"])
     return read_stored(spark, path, PERSON_COLUMNS)
 
