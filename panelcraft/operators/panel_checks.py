@@ -7,6 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Largest number of distinct periods ``missing_periods`` accepts; the period
+# list is built once on the driver and attached to every unit's row.
+MAX_PERIODS = 4000
+
 
 def describe_panel(df: DataFrame, unit: str, time: str) -> DataFrame:
     """One row describing the panel key.
@@ -69,3 +73,52 @@ def profile_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         for i, c in enumerate(columns)
     ]
     return row.select(F.explode(F.array(*entries)).alias("p")).select("p.*")
+
+
+def missing_periods(
+    cells: DataFrame,
+    unit: str,
+    time: str,
+    kept=None,
+    max_periods: int = MAX_PERIODS,
+) -> DataFrame:
+    """``unit, time, reason``: for every unit, each period of the whole table
+    that the unit lacks (``reason`` = ``absent``), and each period it has
+    where ``kept`` is false or NULL on all its rows (``dropped``).
+
+    The distinct periods (a short list, checked against ``max_periods``:
+    more raises rather than truncating) are fetched once; per unit one
+    aggregate gathers the periods it has and keeps, at most one entry per
+    period, and array differences give the gaps.  No unit is paired with
+    every period by a join.
+    """
+    periods = [
+        r[0]
+        for r in cells.where(F.col(time).isNotNull())
+        .select(time)
+        .distinct()
+        .limit(max_periods + 1)
+        .collect()
+    ]
+    if len(periods) > max_periods:
+        raise ValueError(f"more than {max_periods} distinct periods")
+    dtype = cells.schema[time].dataType
+    every = F.array(*[F.lit(p).cast(dtype) for p in sorted(periods)]) if periods else F.array().cast(f"array<{dtype.simpleString()}>")
+    keep = F.lit(True) if kept is None else F.coalesce(kept, F.lit(False))
+    per_unit = cells.where(F.col(time).isNotNull()).groupBy(unit).agg(
+        F.collect_set(time).alias("__seen"),
+        F.collect_set(F.when(keep, F.col(time))).alias("__kept"),
+    )
+    gaps = F.concat(
+        F.transform(
+            F.array_except(every, F.col("__seen")),
+            lambda t: F.struct(t.alias("t"), F.lit("absent").alias("r")),
+        ),
+        F.transform(
+            F.array_except(F.col("__seen"), F.col("__kept")),
+            lambda t: F.struct(t.alias("t"), F.lit("dropped").alias("r")),
+        ),
+    )
+    return per_unit.select(F.col(unit), F.explode(gaps).alias("__g")).select(
+        F.col(unit), F.col("__g.t").alias(time), F.col("__g.r").alias("reason")
+    )

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcraft.functions import indicator, ratio, strict_mean
+from panelcraft.operators.panel_checks import missing_periods
 from panelcraft.operators.series import group_lag, lag_observed
 from panelcraft.plans import codes
 
@@ -246,3 +247,21 @@ def panel_interactions(persons: DataFrame) -> DataFrame:
         "pct_covered_any",
         ["interaction_educ_22_26", "interaction_lag_low_inc_medicaid"],
     )
+
+
+def panel_balance_report(persons: DataFrame) -> DataFrame:
+    """``statefip, year, reason``: the survey years each state lacks in the
+    panel, with ``reason`` ``no rows`` (no person sampled in that state and
+    year) or ``no insured rows`` (persons sampled, none insured, so the cell
+    has no percent insured and leaves the panel).  Years are those of the
+    whole extract.  The fixed-effects models are fitted on an unbalanced
+    panel; this says where and why.
+    """
+    cells = persons.groupBy(UNIT, TIME).agg(
+        F.count_if(F.col("hcovany") == codes.INSURED).alias("n_insured")
+    )
+    gaps = missing_periods(cells, UNIT, TIME, F.col("n_insured") > 0)
+    reason = F.when(F.col("reason") == "absent", F.lit("no rows")).otherwise(
+        F.lit("no insured rows")
+    )
+    return gaps.select(UNIT, TIME, reason.alias("reason"))

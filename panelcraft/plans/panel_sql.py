@@ -196,3 +196,19 @@ PANEL_SQL["panel_column_profile"] = panel_query(
         for c in _PROFILED
     )
 )
+
+# Survey years each state lacks in the panel: every (state, year) of the
+# extract's states and years with no rows, or with rows but none insured.
+PANEL_SQL["panel_balance_report"] = """
+WITH cells AS (
+  SELECT statefip, year, count(*) FILTER (WHERE hcovany = 2) AS n_insured
+  FROM persons GROUP BY statefip, year
+),
+units AS (SELECT DISTINCT statefip FROM cells),
+years AS (SELECT DISTINCT year FROM cells)
+SELECT u.statefip, y.year,
+       CASE WHEN c.year IS NULL THEN 'no rows' ELSE 'no insured rows' END AS reason
+FROM units u CROSS JOIN years y
+LEFT JOIN cells c ON c.statefip IS NOT DISTINCT FROM u.statefip AND c.year = y.year
+WHERE c.year IS NULL OR c.n_insured = 0
+"""

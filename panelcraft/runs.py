@@ -220,6 +220,10 @@ def panel_index_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return describe_panel(state_year_panel_view(spark, data_dir), panel.UNIT, panel.TIME)
 
 
+def panel_balance_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return panel.panel_balance_report(read_persons(spark, data_dir))
+
+
 def panel_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     columns = [c for c in panel.PANEL_COLUMNS if c not in (panel.UNIT, panel.TIME)]
     return profile_columns(state_year_panel_view(spark, data_dir), columns)

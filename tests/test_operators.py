@@ -16,7 +16,7 @@ from panelcraft.functions import (
     strict_mean,
 )
 from panelcraft.operators.joins import attach_period_value, merge, natural_merge, sized_join
-from panelcraft.operators.panel_checks import describe_panel, profile_columns
+from panelcraft.operators.panel_checks import describe_panel, missing_periods, profile_columns
 from panelcraft.operators.series import (
     group_lag,
     lag_observed,
@@ -171,3 +171,25 @@ def test_panel_checks(spark):
     p = {row["column_name"]: row for row in profile_columns(df, ["x"]).collect()}
     assert p["x"]["n_null"] == 1 and p["x"]["n_non_null"] == 4
     assert p["x"]["mean_value"] == pytest.approx(13 / 4)
+
+
+def test_missing_periods(spark):
+    rows = [
+        ("a", 1, True), ("a", 2, True), ("a", 3, True),  # complete
+        ("b", 1, True), ("b", 3, False),  # lacks 2, drops 3
+        ("b", 3, None),  # a second row of the same cell, flag unknown
+        (None, 2, True),  # NULL unit is a unit of its own
+        ("c", 2, None),  # NULL flag counts as not kept
+    ]
+    df = spark.createDataFrame(rows, "u string, t int, ok boolean")
+    got = sorted(
+        (r["u"] or "", r["t"], r["reason"])
+        for r in missing_periods(df, "u", "t", F.col("ok")).collect()
+    )
+    assert got == [
+        ("", 1, "absent"), ("", 3, "absent"),
+        ("b", 2, "absent"), ("b", 3, "dropped"),
+        ("c", 1, "absent"), ("c", 2, "dropped"), ("c", 3, "absent"),
+    ]
+    with pytest.raises(ValueError):
+        missing_periods(df, "u", "t", max_periods=2)
