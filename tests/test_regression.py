@@ -228,3 +228,43 @@ def test_clustered_errors_match_numpy(spark):
     cov = G / (G - 1) * (n - 1) / (n - k) * bread @ meat @ bread
     assert robust["n_clusters"] == G
     np.testing.assert_allclose(robust["std_error"], np.sqrt(np.diag(cov)), rtol=1e-7)
+
+
+def test_models_fitted_together_match_separate_fits(spark):
+    from panelcraft.operators.regression import clustered_errors_many, fixed_effects_many, residuals_many
+
+    rng = np.random.default_rng(11)
+    rows = []
+    for u in range(10):
+        for t in range(7):
+            x1, x2, x3 = rng.normal(), rng.normal(), rng.normal()
+            y = 0.5 * x1 - 1.2 * x2 + 0.3 * x3 + u * 0.4 + t * 0.2 + rng.normal()
+            # NULLs in different regressors give the models different samples;
+            # x3 is missing for every unit in period 6.
+            rows.append((
+                u, t, None if (u + t) % 5 == 0 else x1, None if (u * t) % 7 == 3 else x2,
+                None if t == 6 else x3, y,
+            ))
+    df = spark.createDataFrame(rows, "u int, t int, x1 double, x2 double, x3 double, y double")
+    specs = {"a": ["x1"], "b": ["x1", "x2"], "c": ["x2", "x3"]}
+    together = fixed_effects_many(df, "y", specs, "u", "t")
+    for name, xs in specs.items():
+        alone = fixed_effects(df, "y", xs, "u", "t")
+        both = together[name]
+        assert (both.n_obs, both.df_resid, both.n_units, both.n_periods) == (
+            alone.n_obs, alone.df_resid, alone.n_units, alone.n_periods
+        )
+        np.testing.assert_allclose(both.estimate, alone.estimate, rtol=1e-9)
+        np.testing.assert_allclose(both.std_error, alone.std_error, rtol=1e-9)
+        assert both.rss == pytest.approx(alone.rss, rel=1e-9)
+    robust = clustered_errors_many(together, "u")
+    for name, xs in specs.items():
+        single = fixed_effects(df, "y", xs, "u", "t").clustered_errors("u")
+        np.testing.assert_allclose(robust[name]["std_error"], single["std_error"], rtol=1e-8)
+        assert robust[name]["n_clusters"] == single["n_clusters"]
+    resid = {(r["model"], r["u"], r["t"]): r["residual"] for r in residuals_many(together).collect()}
+    for name, xs in specs.items():
+        single = fixed_effects(df, "y", xs, "u", "t").residuals().collect()
+        assert len(single) == sum(1 for k in resid if k[0] == name)
+        for r in single:
+            assert resid[(name, r["u"], r["t"])] == pytest.approx(r["residual"], abs=1e-9)
