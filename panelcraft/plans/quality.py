@@ -56,9 +56,23 @@ def current_person_records(persons: DataFrame) -> DataFrame:
     return latest_by_key(persons, "rec_id", VERSION_ORDER)
 
 
+# Person columns the state-year panel reads.
+PANEL_INPUT_COLUMNS = [
+    "year", "statefip", "perwt", "sex", "age", "marst", "race", "educ", "inctot",
+    "hcovany", "hinscaid", "hinscare",
+]
+
+
 def current_state_year_panel(persons: DataFrame) -> DataFrame:
-    """The state-year panel over current person records."""
-    return state_year_panel(current_person_records(persons))
+    """The state-year panel over current person records.
+
+    Only the columns the panel reads travel through the latest-version
+    shuffle.  That picks the same version as over whole rows: versions tied
+    on ``(loaded_at, release_id)`` share ``rec_id`` and ``release_id`` and
+    are therefore copies.
+    """
+    needed = ["rec_id", *VERSION_ORDER, *[c for c in PANEL_INPUT_COLUMNS if c not in VERSION_ORDER]]
+    return state_year_panel(latest_by_key(persons.select(*needed), "rec_id", VERSION_ORDER))
 
 
 def correction_audit(persons: DataFrame) -> DataFrame:
