@@ -173,6 +173,7 @@ class FixedEffectsFit:
     stacked: DataFrame | None = field(default=None, repr=False)
     model_index: int = 0
     columns: list[str] = field(default_factory=list, repr=False)
+    weight: str | None = None
 
     @property
     def stars(self) -> list[str]:
@@ -302,6 +303,7 @@ def _adjusted_rows(fits: Mapping[str, FixedEffectsFit], names: list[str]) -> Dat
         "__fit",
         F.col(first.unit),
         F.col(first.time),
+        F.col("__w"),
         F.col(first.absorbed).alias("__g"),
         F.col(cols[-1]).alias("__y"),
         e.alias("__e"),
@@ -314,9 +316,11 @@ def _sort_key(v):
 
 
 def _group_means(rows: DataFrame, fits, names, value_cols: list[str]) -> DataFrame:
-    """Per (fit, absorbed group): the means of ``value_cols``, broadcast when
+    """Per (fit, absorbed group): the (weighted) means of ``value_cols``, broadcast when
     the exact number of groups over all fits is small."""
-    means = rows.groupBy("__fit", "__g").agg(*[F.avg(c).alias(f"{c}_m") for c in value_cols])
+    means = rows.groupBy("__fit", "__g").agg(
+        *[(F.sum(F.col("__w") * F.col(c)) / F.sum("__w")).alias(f"{c}_m") for c in value_cols]
+    )
     n_groups = sum(
         fits[n].n_units if fits[n].absorbed == fits[n].unit else fits[n].n_periods
         for n in names
@@ -387,7 +391,9 @@ def clustered_errors_many(
         dev_e = F.col("__e") - F.col("__e_m")
         per_cluster = joined.groupBy("__fit", F.col(by).alias("__cl")).agg(
             *[
-                F.sum((F.col(f"__a{a}") - F.col(f"__a{a}_m")) * dev_e).alias(f"s{a}")
+                F.sum(F.col("__w") * (F.col(f"__a{a}") - F.col(f"__a{a}_m")) * dev_e).alias(
+                    f"s{a}"
+                )
                 for a in range(width)
             ]
         )
@@ -450,14 +456,19 @@ def fixed_effects(
     unit: str,
     time: str,
     max_dummy_levels: int = MAX_DUMMY_LEVELS,
+    weight: str | None = None,
 ) -> FixedEffectsFit:
     """Two-way fixed-effects least squares of ``y`` on ``xs``.
 
+    With ``weight``, weighted least squares: each row counts with that
+    positive weight (rows with a NULL or non-positive weight are left out),
+    group means are weighted, and standard errors are the classical WLS ones.
+
     Raises ``ValueError`` on a repeated (unit, time) key, an empty sample or
     ``df_resid <= 0``.  A regressor collinear with the effects or with
     earlier regressors gets NULL statistics and is not counted in ``k``.
     """
-    return fixed_effects_many(df, y, {"": xs}, unit, time, max_dummy_levels)[""]
+    return fixed_effects_many(df, y, {"": xs}, unit, time, max_dummy_levels, weight)[""]
 
 
 def fixed_effects_many(
@@ -467,6 +478,7 @@ def fixed_effects_many(
     unit: str,
     time: str,
     max_dummy_levels: int = MAX_DUMMY_LEVELS,
+    weight: str | None = None,
 ) -> dict[str, FixedEffectsFit]:
     """Fit several two-way fixed-effects models of ``y`` in one pass.
 
@@ -478,8 +490,8 @@ def fixed_effects_many(
     keys (each capped just above the level limit), then the two aggregates
     that produce each model's cross-product blocks.
 
-    Raises ``ValueError`` as ``fixed_effects`` does, for the first model
-    that fails.
+    ``weight`` is as in ``fixed_effects``.  Raises ``ValueError`` as
+    ``fixed_effects`` does, for the first model that fails.
     """
     names = list(specs)
     cols: list[str] = []
@@ -492,6 +504,9 @@ def fixed_effects_many(
     uses = {c: [i for i, name in enumerate(names) if c == y or c in specs[name]] for c in cols}
 
     keys_ok = F.col(unit).isNotNull() & F.col(time).isNotNull()
+    w = F.lit(1.0) if weight is None else F.col(weight).cast("double")
+    if weight is not None:
+        keys_ok = keys_ok & w.isNotNull() & (w > 0)
     tags = []
     for i, name in enumerate(names):
         ok = keys_ok
@@ -502,10 +517,11 @@ def fixed_effects_many(
         F.col(unit),
         F.col(time),
         *[F.col(c).cast("double").alias(c) for c in cols],
+        w.alias("__w"),
         F.filter(F.array(*tags), lambda v: v.isNotNull()).alias("__models"),
     ).where(F.size("__models") > 0)
     exploded = tagged.select(
-        F.col(unit), F.col(time), *cols, F.explode("__models").alias("__model")
+        F.col(unit), F.col(time), *cols, "__w", F.explode("__models").alias("__model")
     )
     # A column outside a model's specification is zero in that model's rows,
     # so it adds nothing to that model's sums.
@@ -521,6 +537,7 @@ def fixed_effects_many(
             ).alias(c)
             for c in cols
         ],
+        F.col("__w"),
     )
 
     # One job gives the distinct values of both keys, each capped just above
@@ -560,16 +577,28 @@ def fixed_effects_many(
     #   G_Dz[l, a] = sum over rows at l of (z_a - group mean of z_a)
     #   G_zz[a, b] = sum over rows of the product of the group deviations
     # with has_j = 1 when the row's absorbed group has a row at level j.  A
-    # group with more rows than levels present holds a repeated key.
+    # group with more rows than levels present holds a repeated key.  With
+    # weights every sum is weighted, group means are weighted means, n_g is
+    # the group's total weight W_g and has_j is the weight of its row at j.
     q = [f"`{c}`" for c in cols]
-    group_stats = [F.count(F.lit(1)).cast("double").alias("__n")]
-    group_stats += [F.avg(c).alias(f"__m{a}") for a, c in enumerate(cols)]
+    group_stats = [
+        F.count(F.lit(1)).cast("double").alias("__n"),
+        F.sum("__w").alias("__wsum"),
+    ]
     group_stats += [
-        F.max((F.col(dummied) == F.lit(v)).cast("double")).alias(f"__h{i}")
+        (F.sum(F.col("__w") * F.col(c)) / F.sum("__w")).alias(f"__m{a}")
+        for a, c in enumerate(cols)
+    ]
+    group_stats += [
+        F.max(F.when(F.col(dummied) == F.lit(v), F.col("__w")).otherwise(F.lit(0.0))).alias(
+            f"__h{i}"
+        )
         for i, v in enumerate(levels)
     ]
     groups = stacked.groupBy("__model", absorbed).agg(*group_stats)
-    present = F.expr(" + ".join(f"__h{j}" for j in range(L))) if L else F.lit(0.0)
+    present = (
+        F.expr(" + ".join(f"CAST(__h{j} > 0 AS DOUBLE)" for j in range(L))) if L else F.lit(0.0)
+    )
     groups = groups.withColumn("__k", present)
     # The group table is broadcast only when the absorbed key is known to be
     # small; otherwise adaptive execution picks the join from its real size.
@@ -579,15 +608,16 @@ def fixed_effects_many(
     rows = stacked.join(groups, ["__model", absorbed], "inner")
     by_level = [
         F.expr("count(1)").alias("__c"),
+        F.expr("sum(__w)").alias("__cw"),
         F.expr("sum(1.0 / __n)").alias("__g"),
         F.expr("max(__n - __k)").alias("__rep"),
     ]
-    by_level += [F.expr(f"sum({q[a]})").alias(f"s{a}") for a in range(m)]
-    by_level += [F.expr(f"sum({q[a]} * {q[a]})").alias(f"sq{a}") for a in range(m)]
-    by_level += [F.expr(f"sum({q[a]} - __m{a})").alias(f"dz{a}") for a in range(m)]
-    by_level += [F.expr(f"sum(__h{j} / __n)").alias(f"w{j}") for j in range(L)]
+    by_level += [F.expr(f"sum(__w * {q[a]})").alias(f"s{a}") for a in range(m)]
+    by_level += [F.expr(f"sum(__w * {q[a]} * {q[a]})").alias(f"sq{a}") for a in range(m)]
+    by_level += [F.expr(f"sum(__w * ({q[a]} - __m{a}))").alias(f"dz{a}") for a in range(m)]
+    by_level += [F.expr(f"sum(__w * __h{j} / __wsum)").alias(f"w{j}") for j in range(L)]
     by_level += [
-        F.expr(f"sum(({q[a]} - __m{a}) * ({q[b]} - __m{b}))").alias(f"zz{a}_{b}")
+        F.expr(f"sum(__w * ({q[a]} - __m{a}) * ({q[b]} - __m{b}))").alias(f"zz{a}_{b}")
         for a in range(m)
         for b in range(a, m)
     ]
@@ -616,6 +646,7 @@ def fixed_effects_many(
         fits[name].stacked = stacked
         fits[name].model_index = i
         fits[name].columns = cols
+        fits[name].weight = weight
     return fits
 
 
@@ -636,9 +667,10 @@ def _solve(per_level, levels, own, m, *, y, xs, unit, time, absorbed, dummied, s
     mo, L = len(own), len(levels)
     # Total variation of each column around its mean: the yardstick for
     # deciding that a regressor has no variation left (collinearity).
+    total_weight = sum(r["__cw"] for r in per_level.values())
     sums = np.array([sum(r[f"s{a}"] for r in per_level.values()) for a in own])
     squares = np.array([sum(r[f"sq{a}"] for r in per_level.values()) for a in own])
-    raw = np.maximum(squares - sums**2 / n, 0.0)
+    raw = np.maximum(squares - sums**2 / total_weight, 0.0)
 
     dd = np.zeros((L, L))
     dz = np.zeros((L, mo))
@@ -647,7 +679,7 @@ def _solve(per_level, levels, own, m, *, y, xs, unit, time, absorbed, dummied, s
         r = per_level.get(v)
         if r is None:
             continue
-        dd[i, i] += r["__c"]
+        dd[i, i] += r["__cw"]
         for j in range(L):
             dd[i, j] -= r[f"w{j}"]
         for pa, a in enumerate(own):

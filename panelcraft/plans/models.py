@@ -78,14 +78,15 @@ def fit_model(panel: DataFrame, name: str) -> FixedEffectsFit:
     return fixed_effects(panel, RESPONSE, MODEL_SPECS[name], UNIT, TIME)
 
 
-def fit_all(panel: DataFrame) -> dict[str, FixedEffectsFit]:
+def fit_all(panel: DataFrame, weight: str | None = None) -> dict[str, FixedEffectsFit]:
     """Fit the six models, keyed by their table labels '(1)' .. '(6)'.
 
     All six are fitted in one pass over the panel: each row is tagged with
     the models whose sample holds it and every aggregate is keyed by the
-    model, so the six fits cost the Spark jobs of one.
+    model, so the six fits cost the Spark jobs of one.  ``weight`` names a
+    panel column to weight the state-year cells by.
     """
-    fits = fixed_effects_many(panel, RESPONSE, MODEL_SPECS, UNIT, TIME)
+    fits = fixed_effects_many(panel, RESPONSE, MODEL_SPECS, UNIT, TIME, weight=weight)
     return {MODEL_LABELS[name]: fits[name] for name in MODEL_SPECS}
 
 
@@ -155,3 +156,45 @@ def model_clustered_errors(spark: SparkSession, panel: DataFrame) -> DataFrame:
                 )
             )
     return spark.createDataFrame(rows, CLUSTERED_SCHEMA)
+
+
+# Panel column holding each state-year cell's number of sampled persons.
+CELL_SIZE = "sample_size_n"
+
+WEIGHTED_SCHEMA = T.StructType(
+    [
+        T.StructField("model", T.StringType()),
+        T.StructField("term", T.StringType()),
+        T.StructField("estimate", T.DoubleType()),
+        T.StructField("std_error", T.DoubleType()),
+        T.StructField("t_value", T.DoubleType()),
+        T.StructField("p_value", T.DoubleType()),
+        T.StructField("stars", T.StringType()),
+        T.StructField("n_obs", T.LongType()),
+        T.StructField("r2", T.DoubleType()),
+    ]
+)
+
+
+def model_cell_weighted(spark: SparkSession, panel: DataFrame) -> DataFrame:
+    """The six models fitted by weighted least squares, each state-year cell
+    weighted by its number of sampled persons, so that percentages from
+    small cells count less: one row per model and regressor, with the
+    model's observations and within R-squared."""
+    rows = []
+    for label, fit in fit_all(panel, weight=CELL_SIZE).items():
+        for j, term in enumerate(fit.xs):
+            rows.append(
+                (
+                    label,
+                    term,
+                    fit.estimate[j],
+                    fit.std_error[j],
+                    fit.t_value[j],
+                    fit.p_value[j],
+                    fit.stars[j],
+                    fit.n_obs,
+                    fit.r2,
+                )
+            )
+    return spark.createDataFrame(rows, WEIGHTED_SCHEMA)

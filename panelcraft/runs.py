@@ -274,6 +274,10 @@ def fit_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.model_fit_statistics(spark, _panel_for_models(spark, data_dir))
 
 
+def fe_cell_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.model_cell_weighted(spark, _panel_for_models(spark, data_dir))
+
+
 def fe_clustered_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.model_clustered_errors(spark, _panel_for_models(spark, data_dir))
 

@@ -268,3 +268,59 @@ def test_models_fitted_together_match_separate_fits(spark):
         assert len(single) == sum(1 for k in resid if k[0] == name)
         for r in single:
             assert resid[(name, r["u"], r["t"])] == pytest.approx(r["residual"], abs=1e-9)
+
+
+def test_weighted_fit_matches_scaled_least_squares(spark):
+    rng = np.random.default_rng(23)
+    rows = []
+    for u in range(9):
+        for t in range(6):
+            if rng.random() < 0.15:
+                continue
+            x1, x2 = rng.normal(), rng.normal() + 0.2 * u
+            y = 0.9 * x1 - 0.4 * x2 + u * 0.5 + t * 0.3 + rng.normal()
+            rows.append((u, t, x1, x2, y, float(rng.integers(1, 60))))
+    rows.append((9, 0, 1.0, 1.0, 5.0, 0.0))  # zero weight: left out
+    rows.append((9, 1, 1.0, 1.0, 5.0, None))  # no weight: left out
+    df = spark.createDataFrame(rows, "u int, t int, x1 double, x2 double, y double, w double")
+    fit = fixed_effects(df, "y", ["x1", "x2"], "u", "t", weight="w")
+    kept = rows[:-2]
+    units = np.array([r[0] for r in kept])
+    times = np.array([r[1] for r in kept])
+    X = np.array([[r[2], r[3]] for r in kept])
+    y = np.array([r[4] for r in kept])
+    root = np.sqrt(np.array([r[5] for r in kept]))
+    D = np.column_stack(
+        [(units == lv).astype(float) for lv in sorted(set(units))]
+        + [(times == lv).astype(float) for lv in sorted(set(times))[1:]]
+    )
+    Z = np.column_stack([X, D]) * root[:, None]
+    coef, *_ = np.linalg.lstsq(Z, y * root, rcond=None)
+    resid = y - np.column_stack([X, D]) @ coef
+    dof = len(y) - np.linalg.matrix_rank(Z)
+    sigma2 = np.sum(root**2 * resid**2) / dof
+    cov = sigma2 * np.linalg.inv(Z.T @ Z)
+    eff, *_ = np.linalg.lstsq(D * root[:, None], y * root, rcond=None)
+    tss = np.sum(root**2 * (y - D @ eff) ** 2)
+    assert fit.n_obs == len(kept) and fit.df_resid == dof
+    np.testing.assert_allclose(fit.estimate, coef[:2], rtol=1e-8)
+    np.testing.assert_allclose(fit.std_error, np.sqrt(np.diag(cov)[:2]), rtol=1e-8)
+    assert fit.rss == pytest.approx(float(np.sum(root**2 * resid**2)), rel=1e-8)
+    assert fit.tss == pytest.approx(float(tss), rel=1e-8)
+    got = {(r["u"], r["t"]): r["residual"] for r in fit.residuals().collect()}
+    assert len(got) == len(kept)
+    for r, e in zip(kept, resid):
+        assert got[(r[0], r[1])] == pytest.approx(e, abs=1e-8)
+    # Cluster-robust errors of the weighted fit: scores are w * x~ * e~.
+    W = root**2
+    Xt = X - D @ np.linalg.lstsq(D * root[:, None], X * root[:, None], rcond=None)[0]
+    bread = np.linalg.inv((Xt * W[:, None]).T @ Xt)
+    meat = np.zeros((2, 2))
+    for g in sorted(set(units)):
+        m = units == g
+        s_g = (Xt[m] * W[m, None]).T @ resid[m]
+        meat += np.outer(s_g, s_g)
+    n, k, G = len(y), 2, len(set(units))
+    want = G / (G - 1) * (n - 1) / (n - k) * bread @ meat @ bread
+    robust = fit.clustered_errors("u")
+    np.testing.assert_allclose(robust["std_error"], np.sqrt(np.diag(want)), rtol=1e-7)
