@@ -78,6 +78,38 @@ def linear_trend(df: DataFrame, x: str, y: str) -> DataFrame:
     )
 
 
+def grouped_trend(df: DataFrame, by: Sequence[str], x: str, y: str) -> DataFrame:
+    """Per group of ``by``: ``n`` complete (x, y) pairs, the first and last
+    x, the OLS ``slope`` of y on x and its classical ``slope_std_error``.
+
+    One grouped aggregate of Spark's ``regr_*`` sums; the slope is NULL with
+    fewer than two points or no spread in x, its standard error with fewer
+    than three points.
+    """
+    xs, ys = F.col(x).cast("double"), F.col(y).cast("double")
+    both = xs.isNotNull() & ys.isNotNull()
+    agg = df.groupBy(*by).agg(
+        F.regr_count(ys, xs).alias("n"),
+        F.min(F.when(both, F.col(x))).alias(f"first_{x}"),
+        F.max(F.when(both, F.col(x))).alias(f"last_{x}"),
+        F.regr_slope(ys, xs).alias("slope"),
+        F.regr_sxx(ys, xs).alias("sxx"),
+        F.regr_syy(ys, xs).alias("syy"),
+        F.regr_sxy(ys, xs).alias("sxy"),
+    )
+    spread = (F.col("n") >= 2) & (F.col("sxx") > 0)
+    rss = F.greatest(F.col("syy") - F.col("sxy") * F.col("sxy") / F.col("sxx"), F.lit(0.0))
+    se = F.sqrt(rss / (F.col("n") - 2) / F.col("sxx"))
+    return agg.select(
+        *by,
+        F.col("n").cast("long").alias("n"),
+        f"first_{x}",
+        f"last_{x}",
+        F.when(spread, F.col("slope")).alias("slope"),
+        F.when(spread & (F.col("n") >= 3), se).alias("slope_std_error"),
+    )
+
+
 BAND_SCHEMA = T.StructType(
     [
         T.StructField("point", T.IntegerType()),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from panelcraft.functions import ratio
 from panelcraft.operators.joins import sized_join
-from panelcraft.operators.regression import linear_trend, trend_band
+from panelcraft.operators.regression import grouped_trend, linear_trend, trend_band
 from panelcraft.plans import codes
 
 
@@ -191,3 +191,35 @@ def coverage_by_state_age_band(persons: DataFrame) -> DataFrame:
         "n_insured",
         (ratio(F.col("n_insured"), F.col("n")) * 100.0).alias("pct_insured"),
     )
+
+
+def state_coverage_trend(persons: DataFrame) -> DataFrame:
+    """Per state: the least-squares yearly trend of percent insured over every
+    survey year with an insured person, in percentage points per year, with
+    its standard error, the number of years and the first and last year.
+
+    Where the maps compare two years, the trend uses them all.  The persons
+    are reduced to one row per (state, year) before the per-state fit.
+    """
+    cells = (
+        persons.groupBy("statefip", "year")
+        .agg(
+            F.count(F.lit(1)).alias("tot_n"),
+            F.count_if(F.col("hcovany") == codes.INSURED).alias("sub_n"),
+        )
+        .where(F.col("sub_n") > 0)
+        .select(
+            F.col("statefip").alias("fips"),
+            "year",
+            (ratio(F.col("sub_n"), F.col("tot_n")) * 100.0).alias("pct_tot"),
+        )
+    )
+    trend = grouped_trend(cells, ["fips"], "year", "pct_tot")
+    return trend.select(
+        "fips",
+        F.col("n").alias("n_years"),
+        "first_year",
+        "last_year",
+        F.col("slope").alias("pct_points_per_year"),
+        "slope_std_error",
+    )

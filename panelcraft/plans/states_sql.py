@@ -92,3 +92,24 @@ STATES_SQL = {
     "unknown_state_codes": UNKNOWN_STATE_CODES,
     "state_change_maps_job": STATE_CHANGE_MAPS_JOB,
 }
+
+# Per state: least-squares slope of percent insured on year over the years
+# with an insured person, and its classical standard error.
+STATES_SQL["state_coverage_trend"] = """
+WITH cells AS (
+  SELECT statefip AS fips, year,
+         CAST(count(*) FILTER (WHERE hcovany = 2) AS DOUBLE) / count(*) * 100 AS pct_tot
+  FROM persons GROUP BY statefip, year
+  HAVING count(*) FILTER (WHERE hcovany = 2) > 0
+), fit AS (
+  SELECT fips, regr_count(pct_tot, year) AS n, min(year) AS first_year, max(year) AS last_year,
+         regr_slope(pct_tot, year) AS slope, regr_sxx(pct_tot, year) AS sxx,
+         regr_syy(pct_tot, year) AS syy, regr_sxy(pct_tot, year) AS sxy
+  FROM cells GROUP BY fips
+)
+SELECT fips, n AS n_years, first_year, last_year,
+       CASE WHEN n >= 2 AND sxx > 0 THEN slope END AS pct_points_per_year,
+       CASE WHEN n >= 3 AND sxx > 0
+            THEN sqrt(greatest(syy - sxy * sxy / sxx, 0) / (n - 2) / sxx) END AS slope_std_error
+FROM fit
+"""

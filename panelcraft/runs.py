@@ -124,6 +124,10 @@ def state_map_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return states.state_map_values(state_coverage_change(spark, data_dir))
 
 
+def state_coverage_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return states.state_coverage_trend(read_persons(spark, data_dir))
+
+
 def state_convergence(spark: SparkSession, data_dir: str) -> DataFrame:
     return states.state_convergence(state_coverage_change(spark, data_dir))
 

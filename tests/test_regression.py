@@ -324,3 +324,25 @@ def test_weighted_fit_matches_scaled_least_squares(spark):
     want = G / (G - 1) * (n - 1) / (n - k) * bread @ meat @ bread
     robust = fit.clustered_errors("u")
     np.testing.assert_allclose(robust["std_error"], np.sqrt(np.diag(want)), rtol=1e-7)
+
+
+def test_grouped_trend(spark):
+    from panelcraft.operators.regression import grouped_trend
+
+    rows = [("a", float(x), 1.0 + 0.5 * x + (0.2 if x % 2 else -0.1)) for x in range(6)]
+    rows += [("b", 1.0, 2.0), ("b", 2.0, 3.0)]  # two points: no standard error
+    rows += [("c", 3.0, 1.0), ("c", 3.0, 2.0), ("c", None, 5.0)]  # no spread in x
+    rows += [(None, 1.0, 1.0), (None, 2.0, 3.0), (None, 4.0, 4.0)]  # NULL group is a group
+    df = spark.createDataFrame(rows, "g string, x double, y double")
+    got = {r["g"]: r for r in grouped_trend(df, ["g"], "x", "y").collect()}
+    xa = np.arange(6.0)
+    ya = np.array([r[2] for r in rows[:6]])
+    slope, intercept = np.polyfit(xa, ya, 1)
+    resid = ya - (intercept + slope * xa)
+    se = math.sqrt(resid @ resid / 4 / np.sum((xa - xa.mean()) ** 2))
+    assert got["a"]["n"] == 6 and got["a"]["slope"] == pytest.approx(slope)
+    assert got["a"]["slope_std_error"] == pytest.approx(se)
+    assert (got["a"]["first_x"], got["a"]["last_x"]) == (0.0, 5.0)
+    assert got["b"]["slope"] == pytest.approx(1.0) and got["b"]["slope_std_error"] is None
+    assert got["c"]["n"] == 2 and got["c"]["slope"] is None
+    assert got[None]["n"] == 3 and got[None]["slope"] is not None
