@@ -313,7 +313,9 @@ def refresh_panel(spark: SparkSession, delivery: DataFrame, folder: str) -> Data
         touched, all_contrib["statefip"].eqNullSafe(touched["statefip"]), "left_semi"
     )
     cells = _cells_from_contributions(affected)
-    rebuilt = cut_lineage(panel.features_from_counts(cells).select(*panel.PANEL_COLUMNS))
+    # Built from the stored contributions only, never from the panel table it
+    # replaces, so it is written without a checkpoint in between.
+    rebuilt = panel.features_from_counts(cells).select(*panel.PANEL_COLUMNS)
     if table_exists(spark, panel_path):
         overwrite_partitions(rebuilt, panel_path, ["statefip"])
     else:
