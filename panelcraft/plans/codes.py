@@ -32,6 +32,10 @@ REFORM_AFTER_YEAR = 2010
 LOW_INCOME_BELOW = 20000
 WORKING_AGE_ABOVE = 25
 WORKING_AGE_BELOW = 65
+# Lower edges of the total-income bands after the first (which holds every
+# income below 20000, negatives included), and the bands' labels.
+INCOME_BAND_EDGES = [20000, 50000, 100000]
+INCOME_BAND_LABELS = ["under 20000", "20000 to 49999", "50000 to 99999", "100000 and over"]
 
 # Display codes of the coverage-count figure: uninsured is '3', insured '2'.
 FIGURE_UNINSURED = "3"

@@ -341,3 +341,28 @@ FIGURE_RESULTS = {
     "coverage_white": coverage_white,
     "coverage_nonwhite": coverage_nonwhite,
 }
+
+
+def income_band() -> Column:
+    """Total-income band label; NULL income gives a NULL band."""
+    inc = F.col("inctot")
+    band = F.when(inc < codes.INCOME_BAND_EDGES[0], F.lit(codes.INCOME_BAND_LABELS[0]))
+    for edge, label in zip(codes.INCOME_BAND_EDGES[1:], codes.INCOME_BAND_LABELS[1:-1]):
+        band = band.when(inc < edge, F.lit(label))
+    return band.when(inc.isNotNull(), F.lit(codes.INCOME_BAND_LABELS[-1]))
+
+
+def coverage_by_income_band(persons: DataFrame) -> DataFrame:
+    """Persons, insured persons and percent insured per survey year and
+    total-income band (rows with no income form their own NULL band), to see
+    at which incomes coverage changed.  One aggregate over the person rows."""
+    agg = persons.groupBy("year", income_band().alias("income_band")).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(_ins()).alias("n_insured")
+    )
+    return agg.select(
+        "year",
+        "income_band",
+        "n",
+        "n_insured",
+        (ratio(F.col("n_insured"), F.col("n")) * 100.0).alias("pct_insured"),
+    )

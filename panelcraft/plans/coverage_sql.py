@@ -205,3 +205,19 @@ COVERAGE_SQL = {
     "uninsured_by_age_year": UNINSURED_BY_AGE_YEAR,
     "program_overlap_by_year": PROGRAM_OVERLAP_BY_YEAR,
 }
+
+# Percent insured per survey year and total-income band; NULL income is its
+# own band.
+COVERAGE_SQL["coverage_by_income_band"] = """
+WITH banded AS (
+  SELECT year, hcovany,
+         CASE WHEN inctot < 20000 THEN 'under 20000'
+              WHEN inctot < 50000 THEN '20000 to 49999'
+              WHEN inctot < 100000 THEN '50000 to 99999'
+              WHEN inctot IS NOT NULL THEN '100000 and over' END AS income_band
+  FROM persons
+)
+SELECT year, income_band, count(*) AS n, count(*) FILTER (WHERE hcovany = 2) AS n_insured,
+       CAST(count(*) FILTER (WHERE hcovany = 2) AS DOUBLE) / count(*) * 100 AS pct_insured
+FROM banded GROUP BY year, income_band
+"""
