@@ -350,9 +350,11 @@ def _sort_key(v):
 def _group_means(rows: DataFrame, fits, names, value_cols: list[str]) -> DataFrame:
     """Per (fit, absorbed group): the (weighted) means of ``value_cols``, broadcast when
     the exact number of groups over all fits is small."""
-    means = rows.groupBy("__fit", "__g").agg(
-        *[(F.sum(F.col("__w") * F.col(c)) / F.sum("__w")).alias(f"{c}_m") for c in value_cols]
-    )
+    if any(fits[n].weight for n in names):
+        stats = [(F.sum(F.col("__w") * F.col(c)) / F.sum("__w")).alias(f"{c}_m") for c in value_cols]
+    else:
+        stats = [F.avg(c).alias(f"{c}_m") for c in value_cols]
+    means = rows.groupBy("__fit", "__g").agg(*stats)
     n_groups = sum(
         fits[n].n_units if fits[n].absorbed == fits[n].unit else fits[n].n_periods
         for n in names
@@ -421,11 +423,11 @@ def clustered_errors_many(
         means = _group_means(rows, fits, names, values)
         joined = rows.join(means, ["__fit", "__g"], "inner")
         dev_e = F.col("__e") - F.col("__e_m")
+        if first.weight:
+            dev_e = F.col("__w") * dev_e
         per_cluster = joined.groupBy("__fit", F.col(by).alias("__cl")).agg(
             *[
-                F.sum(F.col("__w") * (F.col(f"__a{a}") - F.col(f"__a{a}_m")) * dev_e).alias(
-                    f"s{a}"
-                )
+                F.sum((F.col(f"__a{a}") - F.col(f"__a{a}_m")) * dev_e).alias(f"s{a}")
                 for a in range(width)
             ]
         )
@@ -613,24 +615,27 @@ def fixed_effects_many(
     # weights every sum is weighted, group means are weighted means, n_g is
     # the group's total weight W_g and has_j is the weight of its row at j.
     q = [f"`{c}`" for c in cols]
+    # Unweighted fits use the plain forms (no multiplications by one), which
+    # keep the generated aggregation code small.
+    weighted = weight is not None
+    wt = "__w * " if weighted else ""
     group_stats = [
         F.count(F.lit(1)).cast("double").alias("__n"),
-        F.sum("__w").alias("__wsum"),
-    ]
-    group_stats += [
-        (F.sum(F.col("__w") * F.col(c)) / F.sum("__w")).alias(f"__m{a}")
-        for a, c in enumerate(cols)
+        (F.sum("__w") if weighted else F.count(F.lit(1)).cast("double")).alias("__wsum"),
     ]
     group_stats += [
-        F.max(F.when(F.col(dummied) == F.lit(v), F.col("__w")).otherwise(F.lit(0.0))).alias(
-            f"__h{i}"
+        (F.sum(F.col("__w") * F.col(c)) / F.sum("__w") if weighted else F.avg(c)).alias(
+            f"__m{a}"
         )
-        for i, v in enumerate(levels)
+        for a, c in enumerate(cols)
     ]
-    groups = stacked.groupBy("__model", absorbed).agg(*group_stats)
-    present = (
-        F.expr(" + ".join(f"CAST(__h{j} > 0 AS DOUBLE)" for j in range(L))) if L else F.lit(0.0)
+    hit = (lambda v: F.when(F.col(dummied) == F.lit(v), F.col("__w")).otherwise(F.lit(0.0))) if weighted else (
+        lambda v: (F.col(dummied) == F.lit(v)).cast("double")
     )
+    group_stats += [F.max(hit(v)).alias(f"__h{i}") for i, v in enumerate(levels)]
+    groups = stacked.groupBy("__model", absorbed).agg(*group_stats)
+    flag = "CAST(__h{} > 0 AS DOUBLE)" if weighted else "__h{}"
+    present = F.expr(" + ".join(flag.format(j) for j in range(L))) if L else F.lit(0.0)
     groups = groups.withColumn("__k", present)
     # The group table is broadcast only when the absorbed key is known to be
     # small; otherwise adaptive execution picks the join from its real size.
@@ -640,16 +645,16 @@ def fixed_effects_many(
     rows = stacked.join(groups, ["__model", absorbed], "inner")
     by_level = [
         F.expr("count(1)").alias("__c"),
-        F.expr("sum(__w)").alias("__cw"),
+        F.expr("sum(__w)" if weighted else "count(1)").alias("__cw"),
         F.expr("sum(1.0 / __n)").alias("__g"),
         F.expr("max(__n - __k)").alias("__rep"),
     ]
-    by_level += [F.expr(f"sum(__w * {q[a]})").alias(f"s{a}") for a in range(m)]
-    by_level += [F.expr(f"sum(__w * {q[a]} * {q[a]})").alias(f"sq{a}") for a in range(m)]
-    by_level += [F.expr(f"sum(__w * ({q[a]} - __m{a}))").alias(f"dz{a}") for a in range(m)]
-    by_level += [F.expr(f"sum(__w * __h{j} / __wsum)").alias(f"w{j}") for j in range(L)]
+    by_level += [F.expr(f"sum({wt}{q[a]})").alias(f"s{a}") for a in range(m)]
+    by_level += [F.expr(f"sum({wt}{q[a]} * {q[a]})").alias(f"sq{a}") for a in range(m)]
+    by_level += [F.expr(f"sum({wt}({q[a]} - __m{a}))").alias(f"dz{a}") for a in range(m)]
+    by_level += [F.expr(f"sum({wt}__h{j} / __wsum)").alias(f"w{j}") for j in range(L)]
     by_level += [
-        F.expr(f"sum(__w * ({q[a]} - __m{a}) * ({q[b]} - __m{b}))").alias(f"zz{a}_{b}")
+        F.expr(f"sum({wt}({q[a]} - __m{a}) * ({q[b]} - __m{b}))").alias(f"zz{a}_{b}")
         for a in range(m)
         for b in range(a, m)
     ]
