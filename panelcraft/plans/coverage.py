@@ -366,3 +366,27 @@ def coverage_by_income_band(persons: DataFrame) -> DataFrame:
         "n_insured",
         (ratio(F.col("n_insured"), F.col("n")) * 100.0).alias("pct_insured"),
     )
+
+
+def coverage_by_program_age_year(cells: DataFrame) -> DataFrame:
+    """Per survey year and single age with insured persons: the insured, and
+    the percent of them reporting Medicaid, Medicare and both, to follow the
+    switch between the programs at 65 year by year.  Program shares here are
+    of the insured only, and an age with insured persons but no program
+    users has 0 percent."""
+    has_medicaid = F.col("hinscaid") == codes.HAS_PROGRAM
+    has_medicare = F.col("hinscare") == codes.HAS_PROGRAM
+    agg = cells.groupBy("year", "age").agg(
+        _rows(_ins()).alias("n_insured"),
+        _rows(_ins() & has_medicaid).alias("n_medicaid"),
+        _rows(_ins() & has_medicare).alias("n_medicare"),
+        _rows(_ins() & has_medicaid & has_medicare).alias("n_both"),
+    )
+    return agg.where(F.col("n_insured") > 0).select(
+        "year",
+        "age",
+        "n_insured",
+        (ratio(F.col("n_medicaid"), F.col("n_insured")) * 100.0).alias("pct_medicaid"),
+        (ratio(F.col("n_medicare"), F.col("n_insured")) * 100.0).alias("pct_medicare"),
+        (ratio(F.col("n_both"), F.col("n_insured")) * 100.0).alias("pct_both"),
+    )

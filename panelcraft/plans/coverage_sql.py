@@ -221,3 +221,14 @@ SELECT year, income_band, count(*) AS n, count(*) FILTER (WHERE hcovany = 2) AS
        CAST(count(*) FILTER (WHERE hcovany = 2) AS DOUBLE) / count(*) * 100 AS pct_insured
 FROM banded GROUP BY year, income_band
 """
+
+# Per year and age with insured persons: percent of the insured reporting
+# Medicaid, Medicare and both.
+COVERAGE_SQL["coverage_by_program_age_year"] = """
+SELECT year, age, count(*) AS n_insured,
+       CAST(count(*) FILTER (WHERE hinscaid = 2) AS DOUBLE) / count(*) * 100 AS pct_medicaid,
+       CAST(count(*) FILTER (WHERE hinscare = 2) AS DOUBLE) / count(*) * 100 AS pct_medicare,
+       CAST(count(*) FILTER (WHERE hinscaid = 2 AND hinscare = 2) AS DOUBLE) / count(*) * 100
+         AS pct_both
+FROM persons WHERE hcovany = 2 GROUP BY year, age
+"""

@@ -105,6 +105,10 @@ def coverage_by_income_band(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.coverage_by_income_band(read_persons(spark, data_dir))
 
 
+def coverage_by_program_age_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return coverage.coverage_by_program_age_year(_cells(spark, data_dir))
+
+
 def uninsured_by_age_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.uninsured_by_age_year(_cells(spark, data_dir))
 
