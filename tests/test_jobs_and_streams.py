@@ -190,3 +190,18 @@ def test_streams_survive_restart(spark, persons, deliveries, tmp_path):
         con.sql(COVERAGE_COUNTS_STREAM).fetchall(),
         ["year", "hcovany", "n"],
     )
+
+
+def test_replayed_stream_batch_repeats_nothing(spark, persons, deliveries, tmp_path):
+    table = str(tmp_path / "replayed")
+    write = streams._append_new_rows(table)
+    first = deliveries[0].unionByName(deliveries[0].limit(5))  # repeats inside a batch
+    write(first, 0)
+    write(first, 0)  # batch 0 replayed after a restart
+    write(deliveries[0].unionByName(deliveries[1]), 1)  # batch 1 re-delivers batch 0's rows
+    stored = streams.read_person_table(spark, table)
+    expected = quality.distinct_person_rows(deliveries[0].unionByName(deliveries[1]))
+    assert_same_rows(
+        rows_of(stored, PERSON_COLUMNS), rows_of(expected, PERSON_COLUMNS), PERSON_COLUMNS
+    )
+    assert stored.schema == expected.select(*PERSON_COLUMNS).schema
