@@ -223,3 +223,25 @@ def state_coverage_trend(persons: DataFrame) -> DataFrame:
         F.col("slope").alias("pct_points_per_year"),
         "slope_std_error",
     )
+
+
+def state_program_overlap(persons: DataFrame) -> DataFrame:
+    """Per state and year with insured persons: the insured, those reporting
+    both Medicaid and Medicare, and their percent of the insured, to see
+    where dual coverage concentrates.  One aggregate over the person rows."""
+    insured = F.col("hcovany") == codes.INSURED
+    both = (
+        insured
+        & (F.col("hinscaid") == codes.HAS_PROGRAM)
+        & (F.col("hinscare") == codes.HAS_PROGRAM)
+    )
+    agg = persons.groupBy("statefip", "year").agg(
+        F.count_if(insured).alias("n_insured"), F.count_if(both).alias("n_both")
+    )
+    return agg.where(F.col("n_insured") > 0).select(
+        F.col("statefip").alias("fips"),
+        "year",
+        "n_insured",
+        "n_both",
+        (ratio(F.col("n_both"), F.col("n_insured")) * 100.0).alias("pct_both"),
+    )

@@ -113,3 +113,13 @@ SELECT fips, n AS n_years, first_year, last_year,
             THEN sqrt(greatest(syy - sxy * sxy / sxx, 0) / (n - 2) / sxx) END AS slope_std_error
 FROM fit
 """
+
+# Per state and year with insured persons: insured persons reporting both
+# programs, and their percent of the insured.
+STATES_SQL["state_program_overlap"] = """
+SELECT statefip AS fips, year, count(*) AS n_insured,
+       count(*) FILTER (WHERE hinscaid = 2 AND hinscare = 2) AS n_both,
+       CAST(count(*) FILTER (WHERE hinscaid = 2 AND hinscare = 2) AS DOUBLE) / count(*) * 100
+         AS pct_both
+FROM persons WHERE hcovany = 2 GROUP BY statefip, year
+"""
