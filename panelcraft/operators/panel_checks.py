@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Largest number of distinct periods ``missing_periods`` accepts; the period
 # list is built once on the driver and attached to every unit's row.
@@ -103,7 +104,7 @@ def missing_periods(
     if len(periods) > max_periods:
         raise ValueError(f"more than {max_periods} distinct periods")
     dtype = cells.schema[time].dataType
-    every = F.array(*[F.lit(p).cast(dtype) for p in sorted(periods)]) if periods else F.array().cast(f"array<{dtype.simpleString()}>")
+    every = F.array(*[F.lit(p).cast(dtype) for p in sorted(periods)]).cast(T.ArrayType(dtype))
     keep = F.lit(True) if kept is None else F.coalesce(kept, F.lit(False))
     per_unit = cells.where(F.col(time).isNotNull()).groupBy(unit).agg(
         F.collect_set(time).alias("__seen"),

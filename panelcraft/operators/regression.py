@@ -351,7 +351,9 @@ def _group_means(rows: DataFrame, fits, names, value_cols: list[str]) -> DataFra
     """Per (fit, absorbed group): the (weighted) means of ``value_cols``, broadcast when
     the exact number of groups over all fits is small."""
     if any(fits[n].weight for n in names):
-        stats = [(F.sum(F.col("__w") * F.col(c)) / F.sum("__w")).alias(f"{c}_m") for c in value_cols]
+        stats = [
+            (F.sum(F.col("__w") * F.col(c)) / F.sum("__w")).alias(f"{c}_m") for c in value_cols
+        ]
     else:
         stats = [F.avg(c).alias(f"{c}_m") for c in value_cols]
     means = rows.groupBy("__fit", "__g").agg(*stats)
@@ -629,10 +631,11 @@ def fixed_effects_many(
         )
         for a, c in enumerate(cols)
     ]
-    hit = (lambda v: F.when(F.col(dummied) == F.lit(v), F.col("__w")).otherwise(F.lit(0.0))) if weighted else (
-        lambda v: (F.col(dummied) == F.lit(v)).cast("double")
-    )
-    group_stats += [F.max(hit(v)).alias(f"__h{i}") for i, v in enumerate(levels)]
+    def has_level(v):
+        at = F.col(dummied) == F.lit(v)
+        return F.when(at, F.col("__w")).otherwise(F.lit(0.0)) if weighted else at.cast("double")
+
+    group_stats += [F.max(has_level(v)).alias(f"__h{i}") for i, v in enumerate(levels)]
     groups = stacked.groupBy("__model", absorbed).agg(*group_stats)
     flag = "CAST(__h{} > 0 AS DOUBLE)" if weighted else "__h{}"
     present = F.expr(" + ".join(flag.format(j) for j in range(L))) if L else F.lit(0.0)

@@ -177,19 +177,17 @@ def upsert_current_records(
         )
         # Each delivered record's partition: its stored home, or for a new
         # record the partition of its earliest delivered year.
+        stored_home = F.struct(F.lit(0).alias("s"), F.col("home_year"))
+        delivered_year = F.struct(F.lit(1).alias("s"), F.col("year").alias("home_year"))
         homes = (
-            holding.select("rec_id", "bucket", F.struct(F.lit(0).alias("s"), "home_year").alias("h"))
-            .unionByName(
-                incoming.select(
-                    "rec_id",
-                    "bucket",
-                    F.struct(F.lit(1).alias("s"), F.col("year").alias("home_year")).alias("h"),
-                )
-            )
+            holding.select("rec_id", "bucket", stored_home.alias("h"))
+            .unionByName(incoming.select("rec_id", "bucket", delivered_year.alias("h")))
             .groupBy("rec_id", "bucket")
             .agg(F.min("h").alias("h"))
         )
-        touched = homes.select(F.col("h.home_year").alias("home_year"), "bucket").distinct().collect()
+        touched = (
+            homes.select(F.col("h.home_year").alias("home_year"), "bucket").distinct().collect()
+        )
         existing = stored.where(_partition_filter([(r[0], r[1]) for r in touched]))
         kept = existing.select(
             *PERSON_COLUMNS,
