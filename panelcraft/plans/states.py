@@ -89,13 +89,18 @@ def convergence_band(spark: SparkSession, change: DataFrame, points: int = 80) -
     return trend_band(spark, convergence_points(change), "x", "y", points=points)
 
 
-def coverage_by_region_year(persons: DataFrame, state_codes: DataFrame) -> DataFrame:
-    """Percent insured per census region and year.
+def coverage_by_region_year(
+    persons: DataFrame, state_codes: DataFrame, years: list[int] | None = None
+) -> DataFrame:
+    """Percent insured per census region and year (only ``years`` when given;
+    that filter reaches the Parquet scan).
 
     Persons are counted per (statefip, year) first; only those cell counts
     meet the state lookup, in an inner join that leaves out NULL and unknown
     codes.
     """
+    if years is not None:
+        persons = persons.where(F.col("year").isin(*years))
     cells = persons.groupBy("statefip", "year").agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col("hcovany") == codes.INSURED).alias("n_insured"),
@@ -245,3 +250,28 @@ def state_program_overlap(persons: DataFrame) -> DataFrame:
         "n_both",
         (ratio(F.col("n_both"), F.col("n_insured")) * 100.0).alias("pct_both"),
     )
+
+
+def region_coverage_change(
+    persons: DataFrame,
+    state_codes: DataFrame,
+    start_year: int = codes.START_YEAR,
+    end_year: int = codes.END_YEAR,
+) -> DataFrame:
+    """One row per census region: percent insured in the start and end years
+    and the change between them (NULL when either year has no persons), the
+    regional counterpart of the state maps."""
+    by_year = coverage_by_region_year(persons, state_codes, [start_year, end_year])
+
+    def at(year):
+        return F.max(F.when(F.col("year") == year, F.col("pct_insured")))
+
+    agg = by_year.groupBy("census_region").agg(
+        at(start_year).alias("pct_start"), at(end_year).alias("pct_end")
+    )
+    return agg.select(
+        "census_region",
+        "pct_start",
+        "pct_end",
+        (F.col("pct_end") - F.col("pct_start")).alias("pct_diff"),
+    )

@@ -123,3 +123,14 @@ SELECT statefip AS fips, year, count(*) AS n_insured,
          AS pct_both
 FROM persons WHERE hcovany = 2 GROUP BY statefip, year
 """
+
+# Per census region: percent insured in 2008 and 2018 and the change.
+STATES_SQL["region_coverage_change"] = f"""
+WITH r AS ({COVERAGE_BY_REGION_YEAR})
+SELECT census_region,
+       max(pct_insured) FILTER (WHERE year = 2008) AS pct_start,
+       max(pct_insured) FILTER (WHERE year = 2018) AS pct_end,
+       max(pct_insured) FILTER (WHERE year = 2018) - max(pct_insured) FILTER (WHERE year = 2008)
+         AS pct_diff
+FROM r WHERE year IN (2008, 2018) GROUP BY census_region
+"""

@@ -154,6 +154,12 @@ def coverage_by_region_year(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def region_coverage_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    return states.region_coverage_change(
+        read_persons(spark, data_dir), read_state_codes(spark, data_dir)
+    )
+
+
 def unknown_state_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return states.unknown_state_codes(
         read_persons(spark, data_dir), read_state_codes(spark, data_dir)
