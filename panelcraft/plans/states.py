@@ -275,3 +275,30 @@ def region_coverage_change(
         "pct_end",
         (F.col("pct_end") - F.col("pct_start")).alias("pct_diff"),
     )
+
+
+def coverage_gap_by_race_state(persons: DataFrame) -> DataFrame:
+    """Per state and year: percent insured among persons coded white and
+    among persons with another race code, and the white-minus-other gap.
+    Persons with no race code are in neither group; a group with no persons
+    has a NULL percent and the gap is then NULL."""
+    white = F.col("race") == codes.WHITE
+    other = F.col("race") != codes.WHITE
+    insured = F.col("hcovany") == codes.INSURED
+    agg = persons.groupBy("statefip", "year").agg(
+        F.count_if(white).alias("n_white"),
+        F.count_if(white & insured).alias("n_white_insured"),
+        F.count_if(other).alias("n_other"),
+        F.count_if(other & insured).alias("n_other_insured"),
+    )
+    pct_white = ratio(F.col("n_white_insured"), F.col("n_white")) * 100.0
+    pct_other = ratio(F.col("n_other_insured"), F.col("n_other")) * 100.0
+    return agg.select(
+        F.col("statefip").alias("fips"),
+        "year",
+        "n_white",
+        "n_other",
+        pct_white.alias("pct_white_insured"),
+        pct_other.alias("pct_other_insured"),
+        (pct_white - pct_other).alias("gap"),
+    )

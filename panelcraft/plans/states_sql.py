@@ -134,3 +134,22 @@ SELECT census_region,
          AS pct_diff
 FROM r WHERE year IN (2008, 2018) GROUP BY census_region
 """
+
+# Per state and year: percent insured among persons coded white and among the
+# other race codes (NULL race in neither), and the gap.
+STATES_SQL["coverage_gap_by_race_state"] = """
+WITH g AS (
+  SELECT statefip AS fips, year,
+         count(*) FILTER (WHERE race = 1) AS n_white,
+         count(*) FILTER (WHERE race = 1 AND hcovany = 2) AS n_white_insured,
+         count(*) FILTER (WHERE race <> 1) AS n_other,
+         count(*) FILTER (WHERE race <> 1 AND hcovany = 2) AS n_other_insured
+  FROM persons GROUP BY statefip, year
+)
+SELECT fips, year, n_white, n_other,
+       CAST(n_white_insured AS DOUBLE) / nullif(n_white, 0) * 100 AS pct_white_insured,
+       CAST(n_other_insured AS DOUBLE) / nullif(n_other, 0) * 100 AS pct_other_insured,
+       CAST(n_white_insured AS DOUBLE) / nullif(n_white, 0) * 100
+         - CAST(n_other_insured AS DOUBLE) / nullif(n_other, 0) * 100 AS gap
+FROM g
+"""

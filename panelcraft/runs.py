@@ -160,6 +160,10 @@ def region_coverage_change(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def coverage_gap_by_race_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    return states.coverage_gap_by_race_state(read_persons(spark, data_dir))
+
+
 def unknown_state_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return states.unknown_state_codes(
         read_persons(spark, data_dir), read_state_codes(spark, data_dir)
