@@ -32,7 +32,8 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -110,6 +111,58 @@ def grouped_trend(df: DataFrame, by: Sequence[str], x: str, y: str) -> DataFrame
     )
 
 
+@F.pandas_udf(T.DoubleType())
+def _t_quantiles(p: pd.Series, dof: pd.Series) -> pd.Series:
+    """Student t quantiles, element by element (NaN where dof < 1)."""
+    return pd.Series(
+        [t_quantile(a, b) if b >= 1 else math.nan for a, b in zip(p, dof)], dtype="float64"
+    )
+
+
+def grouped_trend_band(
+    df: DataFrame, by: Sequence[str], x: str, y: str, level: float = 0.95
+) -> DataFrame:
+    """Per row with both x and y: its group's OLS line at x (``fit``) and the
+    confidence band for the mean there (``lower``, ``upper``).
+
+    The line's sums are window aggregates over each group, so this suits a
+    table of a few rows per group (one per period, say); ``fit`` is NULL
+    without two distinct x values, the band without three points.  The t
+    quantile of each group's degrees of freedom is the only Python step,
+    applied in Arrow batches to those final numbers.
+    """
+    w = Window.partitionBy(*by)
+    xs, ys = F.col(x).cast("double"), F.col(y).cast("double")
+    rows = df.where(xs.isNotNull() & ys.isNotNull())
+    stats = rows.select(
+        *by,
+        F.col(x),
+        F.col(y),
+        F.regr_count(ys, xs).over(w).alias("__n"),
+        F.regr_slope(ys, xs).over(w).alias("__slope"),
+        F.regr_intercept(ys, xs).over(w).alias("__icept"),
+        F.regr_avgx(ys, xs).over(w).alias("__avgx"),
+        F.regr_sxx(ys, xs).over(w).alias("__sxx"),
+        F.regr_syy(ys, xs).over(w).alias("__syy"),
+        F.regr_sxy(ys, xs).over(w).alias("__sxy"),
+    )
+    n, sxx = F.col("__n"), F.col("__sxx")
+    fit = F.col("__icept") + F.col("__slope") * xs
+    rss = F.greatest(F.col("__syy") - F.col("__sxy") * F.col("__sxy") / sxx, F.lit(0.0))
+    q = _t_quantiles(F.lit(0.5 + level / 2.0), (n - 2).cast("double"))
+    half = q * F.sqrt(rss / (n - 2)) * F.sqrt(1.0 / n + F.pow(xs - F.col("__avgx"), 2) / sxx)
+    line = (n >= 2) & (sxx > 0)
+    band = line & (n >= 3)
+    return stats.select(
+        *by,
+        F.col(x),
+        F.col(y),
+        F.when(line, fit).alias("fit"),
+        F.when(band, fit - half).alias("lower"),
+        F.when(band, fit + half).alias("upper"),
+    )
+
+
 BAND_SCHEMA = T.StructType(
     [
         T.StructField("point", T.IntegerType()),

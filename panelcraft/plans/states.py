@@ -12,7 +12,12 @@ from pyspark.sql import functions as F
 
 from panelcraft.functions import ratio
 from panelcraft.operators.joins import sized_join
-from panelcraft.operators.regression import grouped_trend, linear_trend, trend_band
+from panelcraft.operators.regression import (
+    grouped_trend,
+    grouped_trend_band,
+    linear_trend,
+    trend_band,
+)
 from panelcraft.plans import codes
 
 
@@ -198,15 +203,10 @@ def coverage_by_state_age_band(persons: DataFrame) -> DataFrame:
     )
 
 
-def state_coverage_trend(persons: DataFrame) -> DataFrame:
-    """Per state: the least-squares yearly trend of percent insured over every
-    survey year with an insured person, in percentage points per year, with
-    its standard error, the number of years and the first and last year.
-
-    Where the maps compare two years, the trend uses them all.  The persons
-    are reduced to one row per (state, year) before the per-state fit.
-    """
-    cells = (
+def _state_year_percent(persons: DataFrame) -> DataFrame:
+    """``fips, year, pct_tot``: percent insured per state and year, for the
+    cells with an insured person."""
+    return (
         persons.groupBy("statefip", "year")
         .agg(
             F.count(F.lit(1)).alias("tot_n"),
@@ -219,7 +219,17 @@ def state_coverage_trend(persons: DataFrame) -> DataFrame:
             (ratio(F.col("sub_n"), F.col("tot_n")) * 100.0).alias("pct_tot"),
         )
     )
-    trend = grouped_trend(cells, ["fips"], "year", "pct_tot")
+
+
+def state_coverage_trend(persons: DataFrame) -> DataFrame:
+    """Per state: the least-squares yearly trend of percent insured over every
+    survey year with an insured person, in percentage points per year, with
+    its standard error, the number of years and the first and last year.
+
+    Where the maps compare two years, the trend uses them all.  The persons
+    are reduced to one row per (state, year) before the per-state fit.
+    """
+    trend = grouped_trend(_state_year_percent(persons), ["fips"], "year", "pct_tot")
     return trend.select(
         "fips",
         F.col("n").alias("n_years"),
@@ -302,3 +312,14 @@ def coverage_gap_by_race_state(persons: DataFrame) -> DataFrame:
         pct_other.alias("pct_other_insured"),
         (pct_white - pct_other).alias("gap"),
     )
+
+
+def state_trend_band(persons: DataFrame, level: float = 0.95) -> DataFrame:
+    """Per state and survey year with an insured person: percent insured,
+    the state's fitted yearly trend there and its confidence band for the
+    mean (95% by default), the per-state counterpart of the national
+    convergence band."""
+    band = grouped_trend_band(_state_year_percent(persons), ["fips"], "year", "pct_tot", level)
+    return band.select(
+        "fips", "year", "pct_tot", F.col("fit").alias("fitted"), "lower", "upper"
+    )

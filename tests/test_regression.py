@@ -346,3 +346,28 @@ def test_grouped_trend(spark):
     assert got["b"]["slope"] == pytest.approx(1.0) and got["b"]["slope_std_error"] is None
     assert got["c"]["n"] == 2 and got["c"]["slope"] is None
     assert got[None]["n"] == 3 and got[None]["slope"] is not None
+
+
+def test_grouped_trend_band(spark):
+    from panelcraft.operators.regression import grouped_trend_band
+
+    rows = [("a", float(x), 2.0 - 0.3 * x + (0.25 if x % 3 else -0.4)) for x in range(7)]
+    rows += [("b", 1.0, 1.0), ("b", 3.0, 2.0)]  # two points: line, no band
+    rows += [("c", 2.0, 1.0), ("c", 2.0, 4.0), ("c", 2.0, None)]  # no spread in x
+    df = spark.createDataFrame(rows, "g string, x double, y double")
+    out = grouped_trend_band(df, ["g"], "x", "y").collect()
+    assert len(out) == 11  # every row with both x and y
+    got = {(r["g"], r["x"]): r for r in out}
+    xa = np.arange(7.0)
+    ya = np.array([r[2] for r in rows[:7]])
+    slope, intercept = np.polyfit(xa, ya, 1)
+    s = math.sqrt(np.sum((ya - intercept - slope * xa) ** 2) / 5)
+    q = t_quantile(0.975, 5)
+    for xv in (0.0, 3.0, 6.0):
+        half = q * s * math.sqrt(1 / 7 + (xv - xa.mean()) ** 2 / np.sum((xa - xa.mean()) ** 2))
+        r = got[("a", xv)]
+        assert r["fit"] == pytest.approx(intercept + slope * xv)
+        assert r["lower"] == pytest.approx(intercept + slope * xv - half)
+        assert r["upper"] == pytest.approx(intercept + slope * xv + half)
+    assert got[("b", 3.0)]["fit"] == pytest.approx(2.0) and got[("b", 3.0)]["lower"] is None
+    assert got[("c", 2.0)]["fit"] is None
