@@ -120,10 +120,16 @@ def _t_quantiles(p: pd.Series, dof: pd.Series) -> pd.Series:
 
 
 def grouped_trend_band(
-    df: DataFrame, by: Sequence[str], x: str, y: str, level: float = 0.95
+    df: DataFrame,
+    by: Sequence[str],
+    x: str,
+    y: str,
+    level: float = 0.95,
+    prediction: bool = False,
 ) -> DataFrame:
     """Per row with both x and y: its group's OLS line at x (``fit``) and the
-    confidence band for the mean there (``lower``, ``upper``).
+    confidence band for the mean there (``lower``, ``upper``), or with
+    ``prediction`` the band for a single new observation.
 
     The line's sums are window aggregates over each group, so this suits a
     table of a few rows per group (one per period, say); ``fit`` is NULL
@@ -150,7 +156,8 @@ def grouped_trend_band(
     fit = F.col("__icept") + F.col("__slope") * xs
     rss = F.greatest(F.col("__syy") - F.col("__sxy") * F.col("__sxy") / sxx, F.lit(0.0))
     q = _t_quantiles(F.lit(0.5 + level / 2.0), (n - 2).cast("double"))
-    half = q * F.sqrt(rss / (n - 2)) * F.sqrt(1.0 / n + F.pow(xs - F.col("__avgx"), 2) / sxx)
+    spread = F.lit(1.0 if prediction else 0.0) + 1.0 / n + F.pow(xs - F.col("__avgx"), 2) / sxx
+    half = q * F.sqrt(rss / (n - 2)) * F.sqrt(spread)
     line = (n >= 2) & (sxx > 0)
     band = line & (n >= 3)
     return stats.select(

@@ -323,3 +323,22 @@ def state_trend_band(persons: DataFrame, level: float = 0.95) -> DataFrame:
     return band.select(
         "fips", "year", "pct_tot", F.col("fit").alias("fitted"), "lower", "upper"
     )
+
+
+def state_trend_outliers(persons: DataFrame, level: float = 0.95) -> DataFrame:
+    """State-years whose percent insured lies outside their state's
+    prediction band around its own yearly trend (95% by default): cells
+    worth checking in the extract.  ``residual`` is percent minus trend."""
+    band = grouped_trend_band(
+        _state_year_percent(persons), ["fips"], "year", "pct_tot", level, prediction=True
+    )
+    outside = (F.col("pct_tot") < F.col("lower")) | (F.col("pct_tot") > F.col("upper"))
+    return band.where(outside).select(
+        "fips",
+        "year",
+        "pct_tot",
+        F.col("fit").alias("fitted"),
+        (F.col("pct_tot") - F.col("fit")).alias("residual"),
+        "lower",
+        "upper",
+    )

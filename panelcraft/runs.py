@@ -140,6 +140,10 @@ def state_trend_band(spark: SparkSession, data_dir: str) -> DataFrame:
     return states.state_trend_band(read_persons(spark, data_dir))
 
 
+def state_trend_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return states.state_trend_outliers(read_persons(spark, data_dir))
+
+
 def state_program_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return states.state_program_overlap(read_persons(spark, data_dir))
 

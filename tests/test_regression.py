@@ -371,3 +371,21 @@ def test_grouped_trend_band(spark):
         assert r["upper"] == pytest.approx(intercept + slope * xv + half)
     assert got[("b", 3.0)]["fit"] == pytest.approx(2.0) and got[("b", 3.0)]["lower"] is None
     assert got[("c", 2.0)]["fit"] is None
+
+
+def test_prediction_band_is_wider_by_one_observation(spark):
+    from panelcraft.operators.regression import grouped_trend_band
+
+    rows = [("a", float(x), 1.0 + 0.4 * x + (0.3 if x % 2 else -0.3)) for x in range(6)]
+    df = spark.createDataFrame(rows, "g string, x double, y double")
+    mean = {r["x"]: r for r in grouped_trend_band(df, ["g"], "x", "y").collect()}
+    new = {r["x"]: r for r in grouped_trend_band(df, ["g"], "x", "y", prediction=True).collect()}
+    xa = np.arange(6.0)
+    ya = np.array([r[2] for r in rows])
+    slope, intercept = np.polyfit(xa, ya, 1)
+    s = math.sqrt(np.sum((ya - intercept - slope * xa) ** 2) / 4)
+    q = t_quantile(0.975, 4)
+    for xv in (0.0, 2.0, 5.0):
+        extra = (xv - xa.mean()) ** 2 / np.sum((xa - xa.mean()) ** 2)
+        assert new[xv]["upper"] - new[xv]["fit"] == pytest.approx(q * s * math.sqrt(1 + 1 / 6 + extra))
+        assert mean[xv]["upper"] - mean[xv]["fit"] == pytest.approx(q * s * math.sqrt(1 / 6 + extra))
