@@ -6,10 +6,12 @@ page or query vector; ``data_dir`` holds the tables as ``<name>.parquet``.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcraft.llm import mixing, sharding
+from panelcraft.llm import mixing, near_copies, packing, sharding
 from panelcraft.llm.tables import read_table
 
 
@@ -33,3 +35,17 @@ def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place of every document's tokens in sequences of 2048 tokens.
+
+    The vocabulary file lies in the folder that TOKENIZER_DIR names.
+    """
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return packing.pack(read_table(spark, data_dir, "documents"), vocabulary, capacity=2048)
+
+
+def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group of every document under links of at least 80% shared five-word shingles."""
+    return near_copies.near_copies(read_table(spark, data_dir, "documents"))
