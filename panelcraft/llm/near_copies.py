@@ -2,8 +2,8 @@
 
 Two sets of Jaccard similarity t share one of the first few n-grams of each when
 both are sorted in the same order.  So only those first n-grams (the prefix) are
-exchanged.  The order puts n-grams that many documents share last, which keeps
-common passages out of the prefixes.
+exchanged.  The order puts n-grams of short words, and those that many documents
+share, last, which keeps chance matches and common passages out of the prefixes.
 
 All documents with a given n-gram in their prefix are sent to the smallest such
 document, their hub.  Any two similar documents meet at a hub at least once.
@@ -38,6 +38,11 @@ COMMON_BITS = 22
 MAX_COMMON = 200_000
 
 
+def common_place(grams: np.ndarray) -> np.ndarray:
+    """Place of each n-gram in the map of common ones."""
+    return (grams & np.uint64((1 << COMMON_BITS) - 1)).astype(np.int64)
+
+
 def _signed(grams: np.ndarray) -> np.ndarray:
     return grams.view(np.int64)
 
@@ -46,7 +51,7 @@ def common_grams(docs: DataFrame, width: int) -> np.ndarray:
     """A fixed-size map that marks the most common n-grams.
 
     N-grams repeated among a few thousand neighbouring documents are summed over
-    all of them; the most frequent are marked by their leading hash bits.  The
+    all of them; the most frequent are marked by some of their hash bits.  The
     map only sets the order of n-grams: any map gives the same similar pairs.
     """
 
@@ -54,10 +59,11 @@ def common_grams(docs: DataFrame, width: int) -> np.ndarray:
         for batch in batches:
             texts = batch["text"].tolist()
             sets = [s for at in range(0, len(texts), BATCH) for s in shingle_sets(texts[at : at + BATCH], width)]
-            grams, counts = np.unique(np.concatenate(sets), return_counts=True)
+            # Prefixes rarely reach beyond the first third of a set.
+            grams, counts = np.unique(np.concatenate([s[: len(s) // 3 + 1] for s in sets]), return_counts=True)
             often = counts >= 3
-            place = grams[often] >> np.uint64(64 - COMMON_BITS)
-            yield pd.DataFrame({"place": place.astype(np.int64), "n": counts[often]})
+            place = common_place(grams[often])
+            yield pd.DataFrame({"place": place, "n": counts[often]})
 
     places = stored(
         docs.select("text").mapInPandas(repeated, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")),
@@ -87,7 +93,7 @@ def prefixes(docs: DataFrame, common: np.ndarray, percent: int, width: int) -> D
                 sets = shingle_sets(part["text"].tolist(), width)
                 firsts = []
                 for grams in sets:
-                    late = is_common[grams >> np.uint64(64 - COMMON_BITS)]
+                    late = is_common[common_place(grams)]
                     kept = len(grams) - (-(-percent * len(grams) // 100)) + 1 if len(grams) else 0
                     firsts.append(_signed(np.concatenate([grams[~late], grams[late]])[:kept]))
                 yield pd.DataFrame(

@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from panelcraft.session import checkpoint_dir
 
 # Largest serialized size of a table that is sent to every executor.
-MAX_BROADCAST_BYTES = 32 * 1024 * 1024
+MAX_BROADCAST_BYTES = 8 * 1024 * 1024
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
