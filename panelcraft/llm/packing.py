@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -22,6 +23,8 @@ from panelcraft.llm.tables import stored
 
 # Pieces packed by one task.  A block leaves about one sequence unfilled.
 BLOCK_PIECES = 50_000
+# Texts tokenized at once.
+BATCH = 2000
 # Word beginnings whose tokens a worker remembers.
 CACHED_WORDS = 400_000
 # Ends of words that never share a token with the letters or digits before them.
@@ -101,6 +104,12 @@ class WordTokenizer:
         return out
 
 
+@lru_cache(maxsize=1)
+def word_tokenizer(path: str) -> WordTokenizer:
+    """The worker's tokenizer, which keeps its words from one task to the next."""
+    return WordTokenizer(path)
+
+
 def tokenized_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int = 0) -> DataFrame:
     """Cut every document's ids, followed by ``end_id``, into pieces of at most ``capacity``.
 
@@ -109,10 +118,10 @@ def tokenized_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id
     """
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer = WordTokenizer(tokenizer_path)
+        tokenizer = word_tokenizer(tokenizer_path)
         for batch in batches:
-            for at in range(0, len(batch), 500):
-                part = batch.iloc[at : at + 500]
+            for at in range(0, len(batch), BATCH):
+                part = batch.iloc[at : at + BATCH]
                 rows = []
                 for doc, ids in zip(part["doc_id"], tokenizer.encode(part["text"].tolist())):
                     ids = np.append(ids, end_id).astype("<u4")
