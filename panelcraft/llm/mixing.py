@@ -101,26 +101,31 @@ def hash_thresholds(rows: DataFrame, targets: DataFrame) -> DataFrame:
     )
 
 
+def _source_key() -> Column:
+    """The source, with a prefix that keeps NULL apart from all others and last in order."""
+    return F.coalesce(F.concat(F.lit("0"), "source"), F.lit("1"))
+
+
+def _hash() -> Column:
+    return F.shiftrightunsigned(F.xxhash64("doc_id"), 64 - LEVELS * BUCKET_BITS)
+
+
 def mix(docs: DataFrame, weights: DataFrame | None = None, max_repeats: int = MAX_REPEATS) -> DataFrame:
     """How often the mix takes each document.
 
-    ``docs``: ``doc_id``, ``text``, ``source``; further columns are ignored.
+    ``docs``: ``doc_id``, ``text``, ``source``; further columns are kept.
     ``weights``: ``source`` and a positive ``weight`` for every source.  Without
     it, the sources weigh 1, 2, 3, 1, 2, 3 ... in code-point order, the NULL
     source last.  The budget is the number of words in all documents.
 
-    Returns ``doc_id, source, size, source_size, target, copies``.  A NULL or
-    empty text has size 0.  Repeated rows share their id's hash and so their
-    fate.  An empty table gives an empty result.
+    Adds ``mix``, a struct of the source's size and target (``source_size``,
+    ``target``) and the number of times the document is taken (``copies``).  A
+    NULL or empty text has size 0.  Repeated rows share their id's hash and so
+    their fate.  An empty table gives an empty result.
     """
-    # The prefix keeps the NULL source apart from every other and last in order.
-    key = F.coalesce(F.concat(F.lit("0"), "source"), F.lit("1"))
     rows = stored(
         docs.select(
-            "doc_id",
-            key.alias("source"),
-            word_count(F.col("text")).alias("size"),
-            F.shiftrightunsigned(F.xxhash64("doc_id"), 64 - LEVELS * BUCKET_BITS).alias("hash"),
+            _source_key().alias("source"), word_count(F.col("text")).alias("size"), _hash().alias("hash")
         ),
         "mix-rows",
     )
@@ -129,14 +134,11 @@ def mix(docs: DataFrame, weights: DataFrame | None = None, max_repeats: int = MA
         rank = F.row_number().over(Window.orderBy("source")) - 1
         sources = sources.withColumn("weight", rank % 3 + 1)
     else:
-        sources = sources.join(weights.select(key.alias("source"), "weight"), "source")
+        sources = sources.join(weights.select(_source_key().alias("source"), "weight"), "source")
     cuts = hash_thresholds(rows, source_targets(sources, max_repeats))
-    once_more = F.col("hash") < F.col("threshold")
-    return join_small(rows, cuts, "source").select(
-        "doc_id",
-        F.when(F.col("source") != "1", F.expr("substring(source, 2)")).alias("source"),
-        "size",
-        "source_size",
-        "target",
-        (F.col("repeats") + once_more.cast("int")).alias("copies"),
+    plan = cuts.select(F.col("source").alias("__source"), F.struct(*cuts.columns[1:]).alias("__cut"))
+    copies = F.col("__cut.repeats") + (_hash() < F.col("__cut.threshold")).cast("int")
+    return join_small(docs.withColumn("__source", _source_key()), plan, "__source").select(
+        *docs.columns,
+        F.struct("__cut.source_size", "__cut.target", copies.alias("copies")).alias("mix"),
     )

@@ -11,15 +11,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcraft.llm import mixing, near_copies, packing, sharding
+from panelcraft.llm import mixing, near_copies, packing, personal_data, quality, sharding
 from panelcraft.llm.tables import read_table
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that a mix weighting the sources 1, 2, 3 in turn takes of each document."""
-    taken = mixing.mix(read_table(spark, data_dir, "documents"))
-    return taken.select(
-        "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken")
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "source")
+    size = mixing.word_count(F.col("text"))
+    return mixing.mix(docs).select(
+        "doc_id",
+        size.alias("size"),
+        "mix.source_size",
+        "mix.target",
+        (size * F.col("mix.copies")).alias("taken"),
     )
 
 
@@ -49,3 +54,18 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group of every document under links of at least 80% shared five-word shingles."""
     return near_copies.near_copies(read_table(spark, data_dir, "documents"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data found in every document."""
+    found = personal_data.find_personal_data(read_table(spark, data_dir, "documents"))
+    return found.select(
+        "doc_id", "n_email", "n_ip", "n_card", "n_phone", F.sha2("base_spans", 256).alias("base_sha256"), "spans"
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document and whether it is kept."""
+    return quality.score_quality(
+        read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    )
