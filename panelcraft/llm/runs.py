@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcraft.llm import mixing, near_copies, packing, personal_data, quality, sharding
+from panelcraft.llm import mixing, near_copies, packing, personal_data, quality, repeated_passages, sharding
 from panelcraft.llm.tables import read_table
 
 
@@ -69,3 +69,9 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.score_quality(
         read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
     )
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What remains of every document without the 400-byte passages that occur elsewhere."""
+    cut = repeated_passages.remove_repeats(read_table(spark, data_dir, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

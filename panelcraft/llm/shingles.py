@@ -58,6 +58,11 @@ def _long_first(hashes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return (step << np.uint64(60)) | (mixed(hashes) >> np.uint64(4))
 
 
+def _distinct(grams: np.ndarray) -> np.ndarray:
+    grams = np.sort(grams)
+    return grams[np.concatenate([[True], grams[1:] != grams[:-1]])]
+
+
 def shingle_sets(texts: list[str], width: int = WIDTH) -> list[np.ndarray]:
     """Sorted distinct shingle hashes of each text."""
     encoded = [t.encode() for t in texts]
@@ -74,7 +79,7 @@ def shingle_sets(texts: list[str], width: int = WIDTH) -> list[np.ndarray]:
     sets = []
     for begin, end in zip(limits[:-1], limits[1:]):
         if end - begin >= width:
-            sets.append(np.unique(grams[begin : end - width + 1]))
+            sets.append(_distinct(grams[begin : end - width + 1]))
         elif end > begin:
             whole = (words[begin:end] * _ORDER[: end - begin]).sum(dtype=np.uint64)
             whole = np.array([whole + np.uint64(end - begin)], dtype=np.uint64)
