@@ -6,11 +6,63 @@ before the next one reads it.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from panelcraft.llm.mixing import mix
+from panelcraft.llm.near_copies import near_copies
+from panelcraft.llm.packing import pack
+from panelcraft.llm.personal_data import redact
+from panelcraft.llm.quality import score_quality
+from panelcraft.llm.tables import join_small, read_table, stored
+
+SEQUENCE_TOKENS = 2048
+
+
+def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """Documents whose id is not among the dropped ones; a NULL id never is."""
+    return join_small(docs, stored(dropped, "dropped"), "doc_id", "left_anti")
+
+
+def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Drop the documents that the quality classifier rejects."""
+    scores = score_quality(docs, read_table(spark, data_dir, "labels"))
+    return _without(docs, scores.where("not keep").select("doc_id"))
+
+
+def keep_one_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Keep only the smallest id of each group of near copies."""
+    groups = near_copies(docs)
+    return _without(docs, groups.where("doc_id != component_id").select("doc_id"))
+
+
+def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Replace personal data in the texts by its kind."""
+    clean = redact(docs)
+    length = F.when(F.col("text").isNotNull(), F.length("text")).otherwise(F.col("n_chars"))
+    return clean.withColumn("n_chars", length.cast(docs.schema["n_chars"].dataType))
+
+
+def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Take each source's documents as often as its share of the mix demands."""
+    taken = mix(docs).where("mix.copies > 0")
+    return taken.withColumn("mix", F.explode(F.sequence(F.lit(1), F.col("mix.copies")))).select(docs.columns)
+
+
+def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Place the documents' tokens in sequences of SEQUENCE_TOKENS tokens."""
+    return pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), SEQUENCE_TOKENS)
 
-from panelcraft.llm.tables import read_table, stored
 
-STAGES = []
+STAGES = [
+    ("quality classifier", keep_good),
+    ("near copies", keep_one_copy),
+    ("personal data", redact_personal_data),
+    ("source mix", mix_sources),
+    ("sequence packing", pack_sequences),
+]
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
