@@ -5,8 +5,8 @@ both are sorted in the same order.  So only those first n-grams (the prefix) are
 exchanged.  The order puts n-grams of short words, and those that many documents
 share, last, which keeps chance matches and common passages out of the prefixes.
 
-All documents with a given n-gram in their prefix are sent to the smallest such
-document, their hub.  Any two similar documents meet at a hub at least once.
+Documents of similar size with a given n-gram in their prefix are sent to the
+smallest such document, their hub.  Any two similar documents meet at a hub at least once.
 There the sets are stored in a trie and the trie is walked once: documents that
 begin with the same n-grams share the overlaps counted so far, and a branch ends
 when the n-grams that remain can no longer make any pair similar.
@@ -15,6 +15,7 @@ when the n-grams that remain can no longer make any pair similar.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -222,12 +223,27 @@ def near_copies(docs: DataFrame, percent: int = MIN_PERCENT, width: int = WIDTH)
     grams = firsts.select("doc_id", "n_shingles", F.explode("prefix").alias("gram"))
     shared = stored(
         grams.groupBy("gram")
-        .agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last"))
-        .where("hub != last")
-        .select("gram", "hub"),
+        .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+        .where("first != last")
+        .select("gram"),
         "shared-grams",
     )
-    visits = stored(join_small(grams, shared, "gram").select("hub", "doc_id", "n_shingles").distinct(), "visits")
+    # Only documents of similar size can be near copies.  Each takes part in its
+    # own class of sizes and the next, so any two that can be are in one together.
+    size_class = F.floor(F.log("n_shingles") / F.lit(math.log(100 / percent)) + 1e-9)
+    near_size = stored(
+        join_small(grams, shared, "gram").select(
+            "gram", "doc_id", "n_shingles", F.explode(F.array(size_class, size_class + 1)).alias("size_class")
+        ),
+        "near-size",
+    )
+    hubs = near_size.groupBy("gram", "size_class").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last"))
+    visits = stored(
+        near_size.join(hubs.where("hub != last"), ["gram", "size_class"])
+        .select("hub", "doc_id", "n_shingles")
+        .distinct(),
+        "visits",
+    )
 
     loads = visits.groupBy("hub").agg(F.sum("n_shingles").alias("load"))
     blocks = loads.select("hub", F.ceil(F.col("load") * 2 / BLOCK_GRAMS).cast("int").alias("blocks"))
