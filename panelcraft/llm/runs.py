@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcraft.llm import mixing, near_copies, packing, personal_data, quality, repeated_passages, sharding
+from panelcraft.llm import mixing, near_copies, neighbours, packing, personal_data, quality, repeated_passages, sharding
 from panelcraft.llm.tables import read_table
 
 
@@ -75,3 +75,12 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What remains of every document without the 400-byte passages that occur elsewhere."""
     cut = repeated_passages.remove_repeats(read_table(spark, data_dir, "documents"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 5 nearest vectors, by cosine, of every vector whose id is divisible by 50."""
+    stored_vectors = read_table(spark, data_dir, "embeddings")
+    vectors = neighbours.prepared(stored_vectors.select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector")))
+    graph = neighbours.neighbour_graph(vectors)
+    found = neighbours.search(vectors, graph, vectors.where("id % 50 = 0"), k=5)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
