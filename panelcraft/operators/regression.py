@@ -114,9 +114,9 @@ def grouped_trend(df: DataFrame, by: Sequence[str], x: str, y: str) -> DataFrame
 @F.pandas_udf(T.DoubleType())
 def _t_quantiles(p: pd.Series, dof: pd.Series) -> pd.Series:
     """Student t quantiles, element by element (NaN where dof < 1)."""
-    return pd.Series(
-        [t_quantile(a, b) if b >= 1 else math.nan for a, b in zip(p, dof)], dtype="float64"
-    )
+    pairs = list(zip(p, dof))
+    known = {(a, b): t_quantile(a, b) if b >= 1 else math.nan for a, b in set(pairs)}
+    return pd.Series([known[pair] for pair in pairs], dtype="float64")
 
 
 def grouped_trend_band(
@@ -126,10 +126,13 @@ def grouped_trend_band(
     y: str,
     level: float = 0.95,
     prediction: bool = False,
+    leave_out: bool = False,
 ) -> DataFrame:
     """Per row with both x and y: its group's OLS line at x (``fit``) and the
     confidence band for the mean there (``lower``, ``upper``), or with
-    ``prediction`` the band for a single new observation.
+    ``prediction`` the band for a single new observation.  With ``leave_out``
+    line and band are those that the group's other rows predict for the row,
+    so an outlier does not widen its own band; that takes four points.
 
     The line's sums are window aggregates over each group, so this suits a
     table of a few rows per group (one per period, say); ``fit`` is NULL
@@ -160,6 +163,16 @@ def grouped_trend_band(
     half = q * F.sqrt(rss / (n - 2)) * F.sqrt(spread)
     line = (n >= 2) & (sxx > 0)
     band = line & (n >= 3)
+    if leave_out:
+        # Deleting a row moves the line by its residual times its leverage.
+        weight = 1.0 - 1.0 / n - F.pow(xs - F.col("__avgx"), 2) / sxx
+        residual = ys - fit
+        others = F.greatest(rss - residual * residual / weight, F.lit(0.0))
+        q = _t_quantiles(F.lit(0.5 + level / 2.0), (n - 3).cast("double"))
+        half = q * F.sqrt(others / (n - 3)) / F.sqrt(weight)
+        fit = ys - residual / weight
+        line = line & (n >= 3) & (weight > 1e-9)
+        band = line & (n >= 4)
     return stats.select(
         *by,
         F.col(x),

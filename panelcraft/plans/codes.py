@@ -34,6 +34,8 @@ WORKING_AGE_ABOVE = 25
 WORKING_AGE_BELOW = 65
 # Lower edges of the total-income bands after the first (which holds every
 # income below 20000, negatives included), and the bands' labels.
+# Code of persons who were not asked for an income.
+INCOME_NOT_APPLICABLE = 9999999
 INCOME_BAND_EDGES = [20000, 50000, 100000]
 INCOME_BAND_LABELS = ["under 20000", "20000 to 49999", "50000 to 99999", "100000 and over"]
 

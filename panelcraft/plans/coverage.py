@@ -243,10 +243,11 @@ def uninsured_by_age(
 ) -> DataFrame:
     """Uninsured rows per age in the end and start years, for ages having
     uninsured rows in both."""
-    unins = F.col("hcovany") == codes.UNINSURED
-    agg = cells.groupBy("age").agg(
-        _rows(unins & (F.col("year") == end_year)).alias(f"sum_no_care_{end_year}"),
-        _rows(unins & (F.col("year") == start_year)).alias(f"sum_no_care_{start_year}"),
+    # Both conditions are on keys of the cells, so they reach the scan.
+    chosen = F.col("year").isin(start_year, end_year) & (F.col("hcovany") == codes.UNINSURED)
+    agg = cells.where(chosen).groupBy("age").agg(
+        _rows(F.col("year") == end_year).alias(f"sum_no_care_{end_year}"),
+        _rows(F.col("year") == start_year).alias(f"sum_no_care_{start_year}"),
     )
     return agg.where(
         (F.col(f"sum_no_care_{end_year}") > 0) & (F.col(f"sum_no_care_{start_year}") > 0)
@@ -344,9 +345,12 @@ FIGURE_RESULTS = {
 
 
 def income_band() -> Column:
-    """Total-income band label; NULL income gives a NULL band."""
+    """Total-income band label; NULL income gives a NULL band, and persons
+    to whom the question does not apply (children) form a band of their own."""
     inc = F.col("inctot")
-    band = F.when(inc < codes.INCOME_BAND_EDGES[0], F.lit(codes.INCOME_BAND_LABELS[0]))
+    band = F.when(inc == codes.INCOME_NOT_APPLICABLE, F.lit("not applicable")).when(
+        inc < codes.INCOME_BAND_EDGES[0], F.lit(codes.INCOME_BAND_LABELS[0])
+    )
     for edge, label in zip(codes.INCOME_BAND_EDGES[1:], codes.INCOME_BAND_LABELS[1:-1]):
         band = band.when(inc < edge, F.lit(label))
     return band.when(inc.isNotNull(), F.lit(codes.INCOME_BAND_LABELS[-1]))

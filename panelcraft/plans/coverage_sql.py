@@ -206,12 +206,13 @@ COVERAGE_SQL = {
     "program_overlap_by_year": PROGRAM_OVERLAP_BY_YEAR,
 }
 
-# Percent insured per survey year and total-income band; NULL income is its
-# own band.
+# Percent insured per survey year and total-income band; NULL income and
+# persons not asked for it are bands of their own.
 COVERAGE_SQL["coverage_by_income_band"] = """
 WITH banded AS (
   SELECT year, hcovany,
-         CASE WHEN inctot < 20000 THEN 'under 20000'
+         CASE WHEN inctot = 9999999 THEN 'not applicable'
+              WHEN inctot < 20000 THEN 'under 20000'
               WHEN inctot < 50000 THEN '20000 to 49999'
               WHEN inctot < 100000 THEN '50000 to 99999'
               WHEN inctot IS NOT NULL THEN '100000 and over' END AS income_band

@@ -12,7 +12,7 @@ from __future__ import annotations
 import os
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcraft.plans import coverage, models, panel, states
@@ -219,8 +219,11 @@ def upsert_current_records(
 
 # ------------------------------------------------- incremental panel
 
-# Additive per-release statistics of a (statefip, year) cell; the panel's
-# counts and strict means are sums of these over releases.
+# Folders of the stored contributions, however many deliveries there are.
+CONTRIBUTION_BUCKETS = 16
+
+# Additive statistics per delivered part of a (statefip, year) cell; the panel's
+# counts and strict means are sums of these over parts.
 _CONTRIBUTION_COUNTS = [
     "n",
     "n_insured",
@@ -242,12 +245,12 @@ _CONTRIBUTION_SUMS = ["sum_perwt", "sum_inc"]
 
 
 def _contributions(delivery: DataFrame) -> DataFrame:
-    """Per (release_id, statefip, year): additive counts and sums."""
+    """Per (part_id, statefip, year): additive counts and sums."""
     from panelcraft.plans import codes
 
     age, ins = F.col("age"), F.col("hcovany") == codes.INSURED
     working = (age > codes.WORKING_AGE_ABOVE) & (age < codes.WORKING_AGE_BELOW)
-    return delivery.groupBy("release_id", "statefip", "year").agg(
+    return delivery.groupBy("part_id", "statefip", "year").agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(ins).alias("n_insured"),
         F.count_if(F.col("race") == codes.WHITE).alias("n_white"),
@@ -287,25 +290,45 @@ def _cells_from_contributions(contrib: DataFrame) -> DataFrame:
     )
 
 
-def refresh_panel(spark: SparkSession, delivery: DataFrame, folder: str) -> DataFrame:
-    """Apply a delivery of whole releases to the stored panel in ``folder``.
+def refresh_panel(
+    spark: SparkSession, delivery: DataFrame, folder: str, part: Column | str = "release_id"
+) -> DataFrame:
+    """Apply a delivery to the stored panel in ``folder``.
+
+    ``part`` names what always arrives whole: by default a release, or a
+    finer key if a release comes in several deliveries.
 
-    1. The delivery's per-release cell statistics replace any earlier
-       statistics of the same releases (so re-applying a delivery changes
+    1. The cell statistics of the delivered parts replace any earlier ones of
+       the same parts and add to all others (so re-applying a delivery changes
        nothing, and deliveries may come in any order or grouping).
-    2. Only states the delivery touches are recomputed, from the statistics
-       of all their releases; their lags need every year of the state.
+    2. Only states that the delivery touches, or an earlier version of its
+       parts did, are recomputed, from the statistics of all parts; their lags
+       need every year of the state.
     3. The stored table, partitioned by state, keeps every cell of a state
        (those without an insured row too), so each touched state has rows
        and its partition is always replaced: cells that stopped qualifying
        disappear from the panel.  Every other stored row stays as it was.
        The panel is the stored cells that have an insured row.
     """
-    contrib_path = os.path.join(folder, "panel_contributions")
+    contrib_path = os.path.join(folder, "panel_parts")
     panel_path = os.path.join(folder, "state_year_panel_incremental")
-    new = cut_lineage(_contributions(delivery))
-    overwrite_partitions(new, contrib_path, ["release_id"])
-    touched = new.select("statefip").distinct()
+    key = F.col(part) if isinstance(part, str) else part
+    named = delivery.withColumn("part_id", F.coalesce(key.cast("string"), F.lit("")))
+    new = cut_lineage(
+        _contributions(named).withColumn("bucket", _bucket("part_id", CONTRIBUTION_BUCKETS))
+    )
+    touched = new.select("statefip")
+    rows = new
+    if table_exists(spark, contrib_path):
+        buckets = [r[0] for r in new.select("bucket").distinct().collect()]
+        known = cut_lineage(
+            read_stored(spark, contrib_path, new.columns).where(F.col("bucket").isin(buckets))
+        )
+        parts = new.select("part_id").distinct()
+        touched = touched.union(known.join(parts, "part_id", "left_semi").select("statefip"))
+        rows = new.unionByName(known.join(parts, "part_id", "left_anti"))
+    touched = touched.distinct()
+    overwrite_partitions(rows, contrib_path, ["bucket"])
     all_contrib = read_stored(spark, contrib_path)
     affected = all_contrib.join(
         touched, all_contrib["statefip"].eqNullSafe(touched["statefip"]), "left_semi"

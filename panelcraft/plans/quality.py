@@ -91,14 +91,15 @@ def correction_audit(persons: DataFrame) -> DataFrame:
 def late_row_summary(persons: DataFrame, releases: DataFrame) -> DataFrame:
     """Per release year and kind: matched rows, rows loaded more than a year
     after publication, and the largest delay in days."""
-    rows = persons.select("release_id", "loaded_at")
+    # Rows of a release mostly share few load times: count them before the join.
+    rows = persons.groupBy("release_id", "loaded_at").agg(F.count(F.lit(1)).alias("c"))
     rel = releases.select("release_id", "year", "kind", "published_at")
     joined = sized_join(rows, rel, "release_id", "inner")
     delay_us = F.unix_micros("loaded_at") - F.unix_micros("published_at")
     late_us = LATE_AFTER_DAYS * SECONDS_PER_DAY * 1_000_000
     return joined.groupBy("year", "kind").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count_if(delay_us > F.lit(late_us)).alias("n_late"),
+        F.sum("c").alias("n"),
+        F.sum(F.when(delay_us > F.lit(late_us), F.col("c")).otherwise(0)).alias("n_late"),
         (F.max(delay_us).cast("double") / F.lit(SECONDS_PER_DAY * 1e6)).alias(
             "max_delay_days"
         ),

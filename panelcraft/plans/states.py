@@ -327,10 +327,11 @@ def state_trend_band(persons: DataFrame, level: float = 0.95) -> DataFrame:
 
 def state_trend_outliers(persons: DataFrame, level: float = 0.95) -> DataFrame:
     """State-years whose percent insured lies outside their state's
-    prediction band around its own yearly trend (95% by default): cells
-    worth checking in the extract.  ``residual`` is percent minus trend."""
+    prediction band (95% by default): cells worth checking in the extract.
+    The band comes from the trend of the state's other years, of which it
+    needs three.  ``residual`` is percent minus that trend."""
     band = grouped_trend_band(
-        _state_year_percent(persons), ["fips"], "year", "pct_tot", level, prediction=True
+        _state_year_percent(persons), ["fips"], "year", "pct_tot", level, leave_out=True
     )
     outside = (F.col("pct_tot") < F.col("lower")) | (F.col("pct_tot") > F.col("upper"))
     return band.where(outside).select(

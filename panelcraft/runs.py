@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from panelcraft.operators.panel_checks import describe_panel, profile_columns
 from panelcraft.plans import coverage, jobs, models, panel, quality, states
@@ -395,27 +396,16 @@ def state_change_maps_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def panel_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh the stored panel with the main releases, then with the
-    corrections, as they are delivered."""
+    """Refresh the stored panel in two deliveries: the rows loaded before the
+    last load year, then those loaded in it.  A release may have rows in both;
+    what arrives whole is a release's rows of one load month."""
     persons = read_persons(spark, data_dir)
-    releases = read_releases(spark, data_dir)
+    last = persons.agg(F.max(F.year("loaded_at"))).first()[0]
+    part = F.concat_ws("/", "release_id", F.date_format("loaded_at", "yyyy-MM"))
     folder = dataset_folder(spark, data_dir)
-    result = None
-    for kind_is_main in (True, False):
-        chosen = releases.where((releases["kind"] == "main") == kind_is_main)
-        delivery = persons.join(chosen.select("release_id"), "release_id", "left_semi")
-        result = jobs.refresh_panel(spark, delivery, folder)
-    orphans = persons.join(releases.select("release_id"), "release_id", "left_anti")
-    return jobs.refresh_panel(spark, orphans, folder) if result is None else _with_orphans(
-        spark, orphans, folder, result
-    )
-
-
-def _with_orphans(spark: SparkSession, orphans: DataFrame, folder: str, result: DataFrame):
-    # Rows whose release is not in the release table are still delivered rows.
-    if orphans.limit(1).count() == 0:
-        return result
-    return jobs.refresh_panel(spark, orphans, folder)
+    is_last = F.coalesce(F.year("loaded_at") == F.lit(last), F.lit(True))
+    jobs.refresh_panel(spark, persons.where(~is_last), folder, part)
+    return jobs.refresh_panel(spark, persons.where(is_last), folder, part)
 
 
 def ingest_person_extract(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,9 @@ afterwards.  The text ``NA`` and empty fields are missing values.
 
 from __future__ import annotations
 
+import re
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -66,21 +69,26 @@ def read_microdata(
     return cast_by_name(read_delimited_text(spark, path, sep), schema)
 
 
+def _plain_path(uri: str) -> str:
+    """A file's URI in one spelling, whatever the number of leading slashes."""
+    return re.sub(r"^(\w+):/+", r"\1:/", unquote(uri))
+
+
 def group_files_by_header(
     spark: SparkSession, paths: list[str], columns: list[str], sep: str = ","
 ) -> dict[tuple[str, ...], list[str]]:
     """Group extract files by their header line.
 
-    One Spark pass over the files keeps only lines whose fields are exactly
-    the expected column names (a header), with the file they came from.  The
-    result has one entry per file, so only file names reach the driver.
+    One Spark pass over the files keeps only lines that name every expected
+    column (a header, which may name further ones), with the file they came
+    from.  The result has one entry per file, so only file names reach the
+    driver.  A file without such a line raises, so none is left out unseen.
     """
-    wanted = sorted(columns)
     fields = F.split(F.col("value"), sep)
+    lines = spark.read.text(paths)
     headers = (
-        spark.read.text(paths)
-        .select(F.input_file_name().alias("file"), fields.alias("fields"))
-        .where(F.array_sort(F.col("fields")) == F.array(*[F.lit(c) for c in wanted]))
+        lines.select(F.input_file_name().alias("file"), fields.alias("fields"))
+        .where(F.size(F.array_except(F.array(*[F.lit(c) for c in columns]), "fields")) == 0)
         .select("file", F.array_join("fields", sep).alias("header"))
         .distinct()
         .collect()
@@ -88,6 +96,10 @@ def group_files_by_header(
     groups: dict[tuple[str, ...], list[str]] = {}
     for row in headers:
         groups.setdefault(tuple(row["header"].split(sep)), []).append(row["file"])
+    found = {_plain_path(row["file"]) for row in headers}
+    unread = sorted(f for f in lines.inputFiles() if _plain_path(f) not in found)
+    if unread:
+        raise ValueError(f"files without a header that names {columns}: {unread}")
     return groups
 
 

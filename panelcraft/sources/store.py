@@ -54,15 +54,24 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> N
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a table folder exists at ``path``.
+    """Whether the table at ``path`` holds any committed data file.
 
-    Tables written with dynamic partition overwrite carry no ``_SUCCESS``
-    marker at their root, so the folder itself is checked.
+    A write that was stopped before its commit leaves a folder with staging
+    files only; that is a table without rows, which the next write completes.
+    Names that begin with ``_`` or ``.`` are not data, as for Spark's readers.
     """
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hadoop_path))
+    if not fs.exists(hadoop_path):
+        return False
+    root = len(fs.getFileStatus(hadoop_path).getPath().toString())
+    files = fs.listFiles(hadoop_path, True)
+    while files.hasNext():
+        names = files.next().getPath().toString()[root:].strip("/").split("/")
+        if not any(name.startswith(("_", ".")) for name in names):
+            return True
+    return False
 
 
 def read_stored(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:

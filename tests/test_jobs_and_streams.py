@@ -205,3 +205,38 @@ def test_replayed_stream_batch_repeats_nothing(spark, persons, deliveries, tmp_p
         rows_of(stored, PERSON_COLUMNS), rows_of(expected, PERSON_COLUMNS), PERSON_COLUMNS
     )
     assert stored.schema == expected.select(*PERSON_COLUMNS).schema
+
+
+def test_release_delivered_in_two_parts_adds_up(spark, persons, tmp_path):
+    part = F.concat_ws("/", "release_id", F.pmod("rec_id", F.lit(2)))
+    halves = [persons.where(F.pmod("rec_id", F.lit(2)) == i) for i in (1, 0)]
+    for delivery in [*halves, halves[0]]:
+        result = jobs.refresh_panel(spark, delivery, str(tmp_path), part)
+    expected = rows_of(panel.state_year_panel(persons), panel.PANEL_COLUMNS)
+    assert_same_rows(rows_of(result, panel.PANEL_COLUMNS), expected, panel.PANEL_COLUMNS)
+    folders = [f for f in os.listdir(tmp_path / "panel_parts") if f.startswith("bucket=")]
+    assert len(folders) <= jobs.CONTRIBUTION_BUCKETS
+
+
+def test_write_stopped_before_its_commit_is_no_table(spark, persons, tmp_path):
+    from panelcraft.sources.store import table_exists
+
+    staging = tmp_path / "records" / ".spark-staging-1" / "home_year=2010"
+    staging.mkdir(parents=True)
+    (staging / "part-00000.parquet").write_bytes(b"unfinished")
+    assert not table_exists(spark, str(tmp_path / "records"))
+    some = persons.limit(20)
+    done = jobs.upsert_current_records(spark, some, str(tmp_path / "records"))
+    assert done.count() == some.select("rec_id").distinct().count()
+    assert table_exists(spark, str(tmp_path / "records"))
+
+
+def test_file_without_the_expected_header_raises(spark, tmp_path):
+    from panelcraft.sources.microdata import group_files_by_header
+
+    (tmp_path / "a.csv").write_text("b,extra,a\n1,2,3\n")
+    (tmp_path / "b.csv").write_text("a,c\n1,2\n")
+    good = group_files_by_header(spark, [str(tmp_path / "a.csv")], ["a", "b"])
+    assert list(good) == [("b", "extra", "a")]
+    with pytest.raises(ValueError, match="b.csv"):
+        group_files_by_header(spark, [str(tmp_path / "a.csv"), str(tmp_path / "b.csv")], ["a", "b"])

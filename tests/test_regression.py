@@ -389,3 +389,17 @@ def test_prediction_band_is_wider_by_one_observation(spark):
         extra = (xv - xa.mean()) ** 2 / np.sum((xa - xa.mean()) ** 2)
         assert new[xv]["upper"] - new[xv]["fit"] == pytest.approx(q * s * math.sqrt(1 + 1 / 6 + extra))
         assert mean[xv]["upper"] - mean[xv]["fit"] == pytest.approx(q * s * math.sqrt(1 / 6 + extra))
+
+
+def test_leave_out_band_flags_a_planted_outlier(spark):
+    from panelcraft.operators.regression import grouped_trend_band
+
+    noise = [0.1, -0.1, 0.05, -0.05, 0.1, -0.1]
+    rows = [("clean", x, 2.0 * x + e) for x, e in enumerate(noise)]
+    rows += [("odd", x, 2.0 * x + e + (3.0 if x == 2 else 0.0)) for x, e in enumerate(noise)]
+    df = spark.createDataFrame(rows, "g string, x int, y double")
+    out = grouped_trend_band(df, ["g"], "x", "y", leave_out=True).collect()
+    assert [(r["g"], r["x"]) for r in out if not r["lower"] <= r["y"] <= r["upper"]] == [("odd", 2)]
+    x, y = np.array([0, 1, 3, 4, 5]), np.array([r[2] for r in rows[6:] if r[1] != 2])
+    slope, start = np.polyfit(x, y, 1)
+    assert next(r for r in out if r["g"] == "odd" and r["x"] == 2)["fit"] == pytest.approx(start + 2 * slope)
