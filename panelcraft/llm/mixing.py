@@ -110,7 +110,9 @@ def _hash() -> Column:
     return F.shiftrightunsigned(F.xxhash64("doc_id"), 64 - LEVELS * BUCKET_BITS)
 
 
-def mix(docs: DataFrame, weights: DataFrame | None = None, max_repeats: int = MAX_REPEATS) -> DataFrame:
+def mix(
+    docs: DataFrame, weights: DataFrame | None = None, max_repeats: int = MAX_REPEATS, name: str = "mix"
+) -> DataFrame:
     """How often the mix takes each document.
 
     ``docs``: ``doc_id``, ``text``, ``source``; further columns are kept.
@@ -118,7 +120,7 @@ def mix(docs: DataFrame, weights: DataFrame | None = None, max_repeats: int = MA
     it, the sources weigh 1, 2, 3, 1, 2, 3 ... in code-point order, the NULL
     source last.  The budget is the number of words in all documents.
 
-    Adds ``mix``, a struct of the source's size and target (``source_size``,
+    Adds the column ``name``, a struct of the source's size and target (``source_size``,
     ``target``) and the number of times the document is taken (``copies``).  A
     NULL or empty text has size 0.  Repeated rows share their id's hash and so
     their fate.  An empty table gives an empty result.
@@ -137,8 +139,10 @@ def mix(docs: DataFrame, weights: DataFrame | None = None, max_repeats: int = MA
         sources = sources.join(weights.select(_source_key().alias("source"), "weight"), "source")
     cuts = hash_thresholds(rows, source_targets(sources, max_repeats))
     plan = cuts.select(F.col("source").alias("__source"), F.struct(*cuts.columns[1:]).alias("__cut"))
-    copies = F.col("__cut.repeats") + (_hash() < F.col("__cut.threshold")).cast("int")
+    once_more = (_hash() < F.col("__cut.threshold")).cast("int")
+    # A source at its limit has no threshold, but documents without words may lie below it.
+    copies = F.least(F.col("__cut.repeats") + once_more, F.lit(max_repeats))
     return join_small(docs.withColumn("__source", _source_key()), plan, "__source").select(
         *docs.columns,
-        F.struct("__cut.source_size", "__cut.target", copies.alias("copies")).alias("mix"),
+        F.struct("__cut.source_size", "__cut.target", copies.alias("copies")).alias(name),
     )

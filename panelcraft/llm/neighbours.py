@@ -86,6 +86,8 @@ def _compared(ids: np.ndarray, rows: np.ndarray, keep: int) -> pd.DataFrame:
 def first_edges(vectors: DataFrame, degree: int, seed: int) -> DataFrame:
     """Edges among vectors that lie on the same side of a few random planes."""
     count = vectors.count()
+    if not count:
+        return vectors.sparkSession.createDataFrame([], _EDGES)
     planes = max(0, int(np.ceil(np.log2(max(count, 1) / GROUP_ROWS))))
     size = len(vectors.first()["vector"])
     normals = np.random.default_rng(seed).normal(size=(TABLES, planes, size)).astype(np.float32)
@@ -145,8 +147,8 @@ def search(
         rows = queries.where(F.pmod(F.xxhash64("id"), F.lit(blocks)) == block).toPandas()
         if len(rows):
             found.append(_walk(vectors, both, rows, k, beam, steps))
-    out = found[0]
-    for more in found[1:]:
+    out = vectors.sparkSession.createDataFrame([], "query_id long, rank int, id long, score double")
+    for more in found:
         out = out.union(more)
     return out
 
