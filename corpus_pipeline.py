@@ -47,8 +47,8 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Take each source's documents as often as its share of the mix demands."""
-    taken = mix(docs).where("mix.copies > 0")
-    return taken.withColumn("mix", F.explode(F.sequence(F.lit(1), F.col("mix.copies")))).select(docs.columns)
+    taken = mix(docs, name="__mix").where("__mix.copies > 0")
+    return taken.withColumn("__mix", F.explode(F.sequence(F.lit(1), F.col("__mix.copies")))).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
