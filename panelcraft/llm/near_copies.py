@@ -7,9 +7,13 @@ share, last, which keeps chance matches and common passages out of the prefixes.
 
 Documents of similar size with a given n-gram in their prefix are sent to the
 smallest such document, their hub.  Any two similar documents meet at a hub at least once.
-There the sets are stored in a trie and the trie is walked once: documents that
-begin with the same n-grams share the overlaps counted so far, and a branch ends
-when the n-grams that remain can no longer make any pair similar.
+
+Most documents meet by chance.  So short bit sketches go to the hubs first, which
+prove for most documents that nothing there is similar to them, and only the texts
+of the others follow.  At the hub the sets are stored in a trie and the trie is
+walked once: documents that begin with the same n-grams share the overlaps counted
+so far, and a branch ends when the n-grams that remain can no longer make any pair
+similar.
 """
 
 from __future__ import annotations
@@ -20,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcraft.llm.components import connected_components
@@ -37,6 +41,8 @@ BLOCK_GRAMS = 4_000_000
 # Bits of the fixed-size map of common n-grams, and how many may be marked.
 COMMON_BITS = 22
 MAX_COMMON = 200_000
+# Numbers that one comparison of sketches holds in memory.
+SKETCH_CELLS = 1 << 21
 
 
 def common_place(grams: np.ndarray) -> np.ndarray:
@@ -60,8 +66,7 @@ def common_grams(docs: DataFrame, width: int) -> np.ndarray:
         for batch in batches:
             texts = batch["text"].tolist()
             sets = [s for at in range(0, len(texts), BATCH) for s in shingle_sets(texts[at : at + BATCH], width)]
-            # Prefixes rarely reach beyond the first third of a set.
-            grams, counts = np.unique(np.concatenate([s[: len(s) // 3 + 1] for s in sets]), return_counts=True)
+            grams, counts = np.unique(np.concatenate(sets), return_counts=True)
             often = counts >= 3
             place = common_place(grams[often])
             yield pd.DataFrame({"place": place, "n": counts[often]})
@@ -82,8 +87,47 @@ def common_grams(docs: DataFrame, width: int) -> np.ndarray:
     return np.packbits(out)
 
 
+def sketch(grams: np.ndarray) -> bytes:
+    """For each of about as many bits as there are n-grams, whether an odd number falls on it."""
+    bits = max(64, 1 << (len(grams) - 1).bit_length())
+    falls = np.bincount((grams & np.uint64(bits - 1)).astype(np.int64), minlength=bits)
+    return np.packbits(falls.astype(np.uint8) & 1).tobytes()
+
+
+def may_be_linked(sizes: np.ndarray, sketches: list[bytes], percent: int) -> np.ndarray:
+    """Mark the sets that may be similar to another one, going by their sketches.
+
+    Each n-gram that only one of two sets holds changes one bit, so the sets
+    differ in at least as many n-grams as their sketches do in bits.  A longer
+    sketch is folded to the length of the shorter one.
+    """
+    lengths = np.array([len(s) for s in sketches])
+    marked = np.zeros(len(sizes), dtype=bool)
+    for length in np.unique(lengths):
+        own = np.flatnonzero(lengths == length)
+        both = np.concatenate([own, np.flatnonzero(lengths > length)])
+        if len(both) < 2:
+            continue
+        bits = np.stack(
+            [np.bitwise_xor.reduce(np.frombuffer(sketches[i], np.uint64).reshape(-1, length // 8)) for i in both]
+        )
+        step = max(1, SKETCH_CELLS // bits.size)
+        for at in range(0, len(own), step):
+            part = own[at : at + step]
+            apart = np.bitwise_count(bits[at : at + len(part), None] ^ bits).sum(axis=2, dtype=np.int64)
+            near = (100 + percent) * apart <= (100 - percent) * (sizes[part][:, None] + sizes[both])
+            near[np.arange(len(part)), np.arange(at, at + len(part))] = False
+            marked[part] |= near.any(axis=1)
+            marked[both] |= near.any(axis=0)
+    return marked
+
+
 def prefixes(docs: DataFrame, common: np.ndarray, percent: int, width: int) -> DataFrame:
-    """Per document the size and digest of its n-gram set, and the set's prefix."""
+    """Per document the size, digest and sketch of its n-gram set, and the set's prefix.
+
+    The prefix comes in two parts, ``rare`` and ``often``, the latter with the
+    n-grams marked as common.
+    """
     marks = docs.sparkSession.sparkContext.broadcast(common)
 
     def first_grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -92,26 +136,93 @@ def prefixes(docs: DataFrame, common: np.ndarray, percent: int, width: int) -> D
             for at in range(0, len(batch), BATCH):
                 part = batch.iloc[at : at + BATCH]
                 sets = shingle_sets(part["text"].tolist(), width)
-                firsts = []
+                rare, often = [], []
                 for grams in sets:
                     late = is_common[common_place(grams)]
                     kept = len(grams) - (-(-percent * len(grams) // 100)) + 1 if len(grams) else 0
-                    firsts.append(_signed(np.concatenate([grams[~late], grams[late]])[:kept]))
+                    rare.append(_signed(grams[~late][:kept]))
+                    often.append(_signed(grams[late][: kept - len(rare[-1])]))
                 yield pd.DataFrame(
                     {
                         "doc_id": part["doc_id"].to_numpy(),
                         "n_shingles": [len(s) for s in sets],
                         "digest": [hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets],
-                        "prefix": firsts,
+                        "sketch": [sketch(s) if len(s) else b"" for s in sets],
+                        "rare": rare,
+                        "often": often,
                     }
                 )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.mapInPandas(
-        first_grams, f"doc_id {kind}, n_shingles long, digest binary, prefix array<long>"
+        first_grams,
+        f"doc_id {kind}, n_shingles long, digest binary, sketch binary, rare array<long>, often array<long>",
     )
 
 
+def visited_hubs(docs: DataFrame) -> DataFrame:
+    """The hubs at which each document meets others: ``hub, doc_id, size_class``.
+
+    ``docs``: ``doc_id, size_class, rare, often``.  Only documents of similar size
+    can be near copies.  Each takes part in its own class of sizes and the next,
+    so any two that can be are in one together.
+
+    Rare n-grams are shuffled once and the hub is read off their order.  An n-gram
+    marked as common may be held by a large part of all documents; its hub is
+    a minimum, combined before the shuffle and joined back.
+    """
+    classes = F.explode(F.array("size_class", F.col("size_class") + 1)).alias("class")
+
+    same = Window.partitionBy("gram").orderBy("doc_id")
+    rare = (
+        docs.select("doc_id", "size_class", F.explode("rare").alias("gram"))
+        .select("*", F.lag("doc_id").over(same).alias("before"), F.lead("doc_id").over(same).alias("after"))
+        .where("before is not null or after is not null")
+        .select("gram", "doc_id", "size_class", classes)
+        .withColumn("hub", F.first("doc_id").over(Window.partitionBy("gram", "class").orderBy("doc_id")))
+    )
+    often = docs.select("doc_id", "size_class", F.explode("often").alias("gram")).select(
+        "gram", "doc_id", "size_class", classes
+    )
+    lowest = often.groupBy("gram", "class").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last"))
+    often = join_small(often, stored(lowest.where("hub != last").drop("last"), "common-hubs"), ["gram", "class"])
+
+    columns = ["hub", "doc_id", "size_class"]
+    visits = stored(rare.select(columns).union(often.select(columns)).where("hub != doc_id").distinct(), "visits")
+    # A hub is of the class of its visitors, or one beside it.
+    hosts = visits.groupBy("hub").agg(F.max("size_class").alias("size_class"))
+    return visits.union(hosts.select("hub", F.col("hub").alias("doc_id"), "size_class"))
+
+
+def possible_links(members: DataFrame, percent: int) -> DataFrame:
+    """Keep the members of each group that may be similar to another one in it.
+
+    ``members``: ``group, doc_id, n_shingles, sketch``, with whole groups in one
+    partition and in order.  Returns ``group`` and ``doc_id``.
+    """
+
+    def filtered(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rest = None
+        for batch in batches:
+            rows = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
+            groups = rows["group"].to_numpy()
+            begins = np.flatnonzero(np.concatenate([[True], groups[1:] != groups[:-1]]))
+            # The last group may go on in the next batch.
+            rest = rows.iloc[begins[-1] :]
+            if len(begins) > 1:
+                yield marked(rows, begins)
+        if rest is not None:
+            yield marked(rest, np.array([0, len(rest)]))
+
+    def marked(rows: pd.DataFrame, begins: np.ndarray) -> pd.DataFrame:
+        sizes, sketches = rows["n_shingles"].to_numpy(), rows["sketch"].tolist()
+        keep = [may_be_linked(sizes[a:b], sketches[a:b], percent) for a, b in zip(begins[:-1], begins[1:])]
+        return rows[["group", "doc_id"]].iloc[: begins[-1]][np.concatenate(keep)]
+
+    kind = members.schema["doc_id"].dataType.simpleString()
+    return members.mapInPandas(filtered, f"group string, doc_id {kind}")
+
+
 def linked_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """For every set the lowest position among the sets it is connected to.
 
@@ -220,42 +331,30 @@ def near_copies(docs: DataFrame, percent: int = MIN_PERCENT, width: int = WIDTH)
         sets.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("first")), "classes"
     )
     firsts = sets.join(classes.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
-    grams = firsts.select("doc_id", "n_shingles", F.explode("prefix").alias("gram"))
-    shared = stored(
-        grams.groupBy("gram")
-        .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-        .where("first != last")
-        .select("gram"),
-        "shared-grams",
-    )
-    # Only documents of similar size can be near copies.  Each takes part in its
-    # own class of sizes and the next, so any two that can be are in one together.
-    size_class = F.floor(F.log("n_shingles") / F.lit(math.log(100 / percent)) + 1e-9)
-    near_size = stored(
-        join_small(grams, shared, "gram").select(
-            "gram", "doc_id", "n_shingles", F.explode(F.array(size_class, size_class + 1)).alias("size_class")
-        ),
-        "near-size",
+    growth = 100 / percent
+    size_class = F.floor(F.log("n_shingles") / F.lit(math.log(growth)) + 1e-9).cast("int")
+    visits = visited_hubs(firsts.select("doc_id", size_class.alias("size_class"), "rare", "often"))
+
+    load = F.sum(F.pow(F.lit(growth), F.col("size_class") + 1))
+    large = stored(
+        visits.groupBy("hub")
+        .agg(F.ceil(load * 2 / BLOCK_GRAMS).cast("int").alias("blocks"))
+        .where("blocks > 2"),
+        "large-hubs",
     )
-    hubs = near_size.groupBy("gram", "size_class").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last"))
-    visits = stored(
-        near_size.join(hubs.where("hub != last"), ["gram", "size_class"])
-        .select("hub", "doc_id", "n_shingles")
-        .distinct(),
-        "visits",
-    )
-
-    loads = visits.groupBy("hub").agg(F.sum("n_shingles").alias("load"))
-    blocks = loads.select("hub", F.ceil(F.col("load") * 2 / BLOCK_GRAMS).cast("int").alias("blocks"))
+    placed = join_small(visits, large, "hub", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
     own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    placed = visits.join(
-        blocks.withColumn("blocks", F.when(F.col("blocks") <= 2, 1).otherwise(F.col("blocks"))), "hub"
-    ).withColumn("own", own)
     each = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    rows = placed.select("doc_id", "hub", "own", each.alias("other")).select(
+    rows = placed.select("doc_id", "hub", own.alias("own"), each.alias("other")).select(
         "doc_id", F.concat_ws("-", "hub", F.least("own", "other"), F.greatest("own", "other")).alias("group")
     )
-    members = join_small(texts, stored(rows, "members"), "doc_id").repartition("group").sortWithinPartitions("group")
+    sketched = rows.join(firsts.select("doc_id", "n_shingles", "sketch"), "doc_id")
+    near = possible_links(
+        sketched.select("group", "doc_id", "n_shingles", "sketch").repartition("group").sortWithinPartitions("group"),
+        percent,
+    )
+    members = join_small(texts, stored(near.distinct(), "members"), "doc_id")
+    members = members.repartition("group").sortWithinPartitions("group")
     tied = connected_components(links_at_hubs(members.select("group", "doc_id", "text"), percent, width))
 
     found = (

@@ -65,6 +65,22 @@ def test_near_copies_match_all_pairs(spark, docs):
     assert got == {i: (len(sets[i]), lowest[i]) for i in sets}
 
 
+def test_sketches_never_hide_a_similar_set():
+    pick = np.random.default_rng(3)
+    for size in (1, 4, 63, 64, 65, 130, 1000):
+        base = pick.integers(0, 2**63, size * 2, dtype=np.uint64)
+        for changed in (0, size // 10, size // 5):
+            sets = [base[:size], base[: size - changed], base[changed : size + changed], base[size:]]
+            sizes = np.array([len(s) for s in sets])
+            marked = near_copies.may_be_linked(sizes, [near_copies.sketch(s) for s in sets], 80)
+            for i, one in enumerate(sets):
+                others = [set(s.tolist()) for k, s in enumerate(sets) if k != i]
+                mine = set(one.tolist())
+                assert marked[i] or not any(100 * len(mine & o) >= 80 * len(mine | o) for o in others)
+    far = pick.integers(0, 2**63, (2, 500), dtype=np.uint64)
+    assert not near_copies.may_be_linked(np.array([500, 500]), [near_copies.sketch(s) for s in far], 80).any()
+
+
 def test_repeated_bytes_match_all_windows(docs):
     size, texts = 400, {i: (t or "").encode() for i, t in corpus()}
     seen: dict[bytes, int] = {}
