@@ -330,7 +330,15 @@ def near_copies(docs: DataFrame, percent: int = MIN_PERCENT, width: int = WIDTH)
     classes = stored(
         sets.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("first")), "classes"
     )
-    firsts = sets.join(classes.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
+    copies = (
+        sets.select("doc_id", "digest").join(classes, "digest").where("doc_id != first").select("doc_id", "digest")
+    )
+    firsts = join_small(
+        sets.where("n_shingles > 0 and doc_id is not null"),
+        stored(copies.distinct(), "copies"),
+        ["doc_id", "digest"],
+        "left_anti",
+    )
     growth = 100 / percent
     size_class = F.floor(F.log("n_shingles") / F.lit(math.log(growth)) + 1e-9).cast("int")
     visits = visited_hubs(firsts.select("doc_id", size_class.alias("size_class"), "rare", "often"))
