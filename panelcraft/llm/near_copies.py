@@ -41,6 +41,8 @@ BLOCK_GRAMS = 4_000_000
 # Bits of the fixed-size map of common n-grams, and how many may be marked.
 COMMON_BITS = 22
 MAX_COMMON = 200_000
+# Neighbouring documents among which repeated n-grams are counted at once.
+NEIGHBOURS = 2_500
 # Numbers that one comparison of sketches holds in memory.
 SKETCH_CELLS = 1 << 21
 
@@ -64,12 +66,12 @@ def common_grams(docs: DataFrame, width: int) -> np.ndarray:
 
     def repeated(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            texts = batch["text"].tolist()
-            sets = [s for at in range(0, len(texts), BATCH) for s in shingle_sets(texts[at : at + BATCH], width)]
-            grams, counts = np.unique(np.concatenate(sets), return_counts=True)
-            often = counts >= 3
-            place = common_place(grams[often])
-            yield pd.DataFrame({"place": place, "n": counts[often]})
+            for first in range(0, len(batch), NEIGHBOURS):
+                texts = batch["text"].iloc[first : first + NEIGHBOURS].tolist()
+                sets = [s for at in range(0, len(texts), BATCH) for s in shingle_sets(texts[at : at + BATCH], width)]
+                grams, counts = np.unique(np.concatenate(sets), return_counts=True)
+                often = counts >= 3
+                yield pd.DataFrame({"place": common_place(grams[often]), "n": counts[often]})
 
     places = stored(
         docs.select("text").mapInPandas(repeated, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")),

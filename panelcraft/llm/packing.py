@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -24,7 +25,7 @@ from panelcraft.llm.tables import stored
 # Pieces packed by one task.  A block leaves about one sequence unfilled.
 BLOCK_PIECES = 50_000
 # Texts tokenized at once.
-BATCH = 2000
+BATCH = 500
 # Word beginnings whose tokens a worker remembers.
 CACHED_WORDS = 400_000
 # Ends of words that never share a token with the letters or digits before them.
@@ -55,8 +56,8 @@ class WordTokenizer:
 
     def forget(self) -> None:
         self.codes = {"": 0}
-        self.ids: list[int] = []
-        self.starts, self.lengths = [0], [0]
+        self.ids = array("I")
+        self.starts, self.lengths = array("q", [0]), array("q", [0])
 
     def word_ids(self, word: str) -> list[int]:
         if word.isalpha():
