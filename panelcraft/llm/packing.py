@@ -14,6 +14,7 @@ import zlib
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from unicodedata import is_normalized
 
 import numpy as np
 import pandas as pd
@@ -39,11 +40,11 @@ def _byte_letters() -> list[str]:
     return [chr(b) if b in plain else next(others) for b in range(256)]
 
 
-class WordTokenizer:
+class WordTokenizer(dict):
     """Token ids of whole texts, for a vocabulary whose tokens never span white space.
 
-    Each distinct word is tokenized once and remembered.  Trailing punctuation
-    is a token sequence of its own, so it is split off first.
+    Maps each word to its number; a new word is tokenized once and remembered.
+    Trailing punctuation is a token sequence of its own, so it is split off first.
     """
 
     def __init__(self, path: str):
@@ -51,56 +52,63 @@ class WordTokenizer:
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
-        self.letters = _byte_letters()
+        self.letters = "".join(_byte_letters())
         self.forget()
 
     def forget(self) -> None:
-        self.codes = {"": 0}
-        self.ids = array("I")
-        self.starts, self.lengths = array("q", [0]), array("q", [0])
-
-    def word_ids(self, word: str) -> list[int]:
+        self.clear()
+        self.ids, self.starts, self.lengths = array("I"), array("q"), array("q")
+        self.keep("", array("I"))
+
+    def keep(self, word: str, ids: array) -> int:
+        self[word] = number = len(self.starts)
+        self.starts.append(len(self.ids))
+        self.lengths.append(len(ids))
+        self.ids.extend(ids)
+        return number
+
+    def ids_of(self, word: str) -> array:
+        number = self[word]
+        return self.ids[self.starts[number] : self.starts[number] + self.lengths[number]]
+
+    def tokenized(self, word: str) -> array:
         if word.isalpha():
-            plain = self.tokenizer.normalizer.normalize_str(word)
+            plain = word
+            if not (word.islower() and is_normalized("NFC", word)):
+                plain = self.tokenizer.normalizer.normalize_str(word)
             if plain.isalpha():
-                letters = plain if plain.isascii() else "".join(self.letters[b] for b in plain.encode())
-                return [token.id for token in self.tokenizer.model.tokenize(letters)]
-        return self.tokenizer.encode(word, add_special_tokens=False).ids
-
-    def code(self, word: str) -> int:
-        word = word.lower() if word.isascii() and "<|" not in word else word
-        found = self.codes.get(word)
-        if found is None:
-            ids = self.word_ids(word)
-            found = self.codes[word] = len(self.starts)
-            self.starts.append(len(self.ids))
-            self.lengths.append(len(ids))
-            self.ids.extend(ids)
-        return found
+                letters = plain if plain.isascii() else plain.encode().decode("latin-1").translate(self.letters)
+                return array("I", [token.id for token in self.tokenizer.model.tokenize(letters)])
+        return array("I", self.tokenizer.encode(word, add_special_tokens=False).ids)
+
+    def __missing__(self, word: str) -> int:
+        if "<|" in word:
+            return self.keep(word, self.tokenized(word))
+        if word.isascii() and word != (lower := word.lower()):
+            self[word] = number = self[lower]
+            return number
+        stem = word.rstrip(_MARKS)
+        # A mark after any other character may belong to the same token.
+        if stem != word and stem and stem[-1].isalnum():
+            return self.keep(word, self.ids_of(stem) + self.ids_of(word[len(stem) :]))
+        return self.keep(word, self.tokenized(word))
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text."""
-        if len(self.codes) > CACHED_WORDS:
+        if len(self) > CACHED_WORDS:
             self.forget()
-        split = [t.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ") for t in texts]
-        numbers: dict[str, int] = {}
-        parts = []
-        for word in {w for words in split for w in words}:
-            stem = word.rstrip(_MARKS)
-            # A mark after any other character may belong to the same token.
-            if not stem or not stem[-1].isalnum() or "<|" in word:
-                stem = word
-            numbers[word] = len(parts)
-            parts.append((self.code(stem), self.code(word[len(stem) :])))
-        ids = np.array(self.ids, dtype=np.uint32)
-        starts, lengths = np.array(self.starts), np.array(self.lengths)
-        pairs = np.array(parts, dtype=np.int64).reshape(-1, 2)
+        numbers = []
+        for text in texts:
+            words = text.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ")
+            numbers.append(np.fromiter(map(self.__getitem__, words), np.int64, len(words)))
+        # Views of the arrays, which can't grow until these go at the end of the call.
+        ids = np.frombuffer(self.ids, np.uint32) if self.ids else np.empty(0, np.uint32)
+        starts, lengths = np.frombuffer(self.starts, np.int64), np.frombuffer(self.lengths, np.int64)
         out = []
-        for words in split:
-            codes = pairs[np.fromiter(map(numbers.__getitem__, words), np.int64, len(words))].ravel()
-            each = lengths[codes]
+        for words in numbers:
+            each = lengths[words]
             ends = np.cumsum(each)
-            at = np.repeat(starts[codes] - ends + each, each) + np.arange(ends[-1])
+            at = np.repeat(starts[words] - ends + each, each) + np.arange(ends[-1])
             out.append(ids[at])
         return out
 
