@@ -26,8 +26,10 @@ ROUNDS = 2
 TABLES = 4
 GROUP_ROWS = 1500
 # Best vectors per query whose neighbours are scored next, and the most steps.
-BEAM = 150
-STEPS = 6
+BEAM = 50
+STEPS = 8
+# Most edges that one meeting adds to a vector.
+MET = 8
 # Queries walked together; their vectors go to every executor.
 QUERY_BLOCK = 20_000
 
@@ -52,6 +54,16 @@ def _matrix(vectors: pd.Series) -> np.ndarray:
     return (rows / np.linalg.norm(rows, axis=1, keepdims=True)).astype(np.float32)
 
 
+def _decoded(codes: pd.Series) -> np.ndarray:
+    """Rows of length 1 from vectors stored with one byte per component."""
+    rows = np.frombuffer(b"".join(codes), np.int8).reshape(len(codes), -1).astype(np.float32)
+    return rows / np.linalg.norm(rows, axis=1, keepdims=True)
+
+
+def _tasks(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _best(edges: DataFrame, degree: int) -> DataFrame:
     """The ``degree`` nearest ``b`` of each ``a``.
 
@@ -70,24 +82,42 @@ def _best(edges: DataFrame, degree: int) -> DataFrame:
     )
 
 
-def _compared(ids: np.ndarray, rows: np.ndarray, keep: int) -> pd.DataFrame:
-    """For each of the given vectors the ``keep`` nearest others among them."""
-    near = rows @ rows.T
-    np.fill_diagonal(near, -2)
+def _back(graph: DataFrame, degree: int) -> DataFrame:
+    """The nearest ``degree`` vectors that point to each one, as its own edges."""
+    return _best(graph.select(F.col("b").alias("a"), F.col("a").alias("b"), "near"), degree)
+
+
+def _compared(ids: np.ndarray, rows: np.ndarray, keep: int, floor: np.ndarray | float = -2) -> tuple:
+    """For each of the given vectors the ``keep`` nearest others among them, if as near as ``floor``.
+
+    ``ids`` ascend; of equally near ones the smaller id is preferred.
+    """
+    near = np.round(rows @ rows.T, 4)
+    np.fill_diagonal(near, -3)
     keep = min(keep, len(ids) - 1)
     if keep < 1:
-        return pd.DataFrame({"a": [], "b": [], "near": []})
-    top = np.argpartition(-near, keep - 1, axis=1)[:, :keep]
-    return pd.DataFrame(
-        {"a": np.repeat(ids, keep), "b": ids[top].ravel(), "near": np.take_along_axis(near, top, axis=1).ravel()}
-    )
+        return ids[:0], ids[:0], near[0, :0]
+    late = np.linspace(0, 9e-5, len(ids), dtype=np.float32)
+    top = np.argpartition(late - near, keep - 1, axis=1)[:, :keep]
+    best = np.take_along_axis(near, top, axis=1)
+    row, place = np.nonzero(best >= np.reshape(floor, (-1, 1)))
+    return ids[row], ids[top[row, place]], best[row, place]
+
 
+def _edge_rows(found: list[tuple]) -> pd.DataFrame:
+    return pd.DataFrame(dict(zip(("a", "b", "near"), map(np.concatenate, zip(*found)))))
 
-def first_edges(vectors: DataFrame, degree: int, seed: int) -> DataFrame:
-    """Edges among vectors that lie on the same side of a few random planes."""
+
+def first_edges(vectors: DataFrame, degree: int, seed: int) -> tuple[DataFrame, DataFrame]:
+    """Edges among vectors that lie on the same side of a few random planes.
+
+    Also returns the vectors as ``id, code`` with one byte per component, which
+    is enough to tell neighbours and small enough to move often.
+    """
     count = vectors.count()
     if not count:
-        return vectors.sparkSession.createDataFrame([], _EDGES)
+        spark = vectors.sparkSession
+        return spark.createDataFrame([], _EDGES), spark.createDataFrame([], "id long, code binary")
     planes = max(0, int(np.ceil(np.log2(max(count, 1) / GROUP_ROWS))))
     size = len(vectors.first()["vector"])
     normals = np.random.default_rng(seed).normal(size=(TABLES, planes, size)).astype(np.float32)
@@ -95,19 +125,46 @@ def first_edges(vectors: DataFrame, degree: int, seed: int) -> DataFrame:
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = _matrix(batch["vector"])
+            codes = np.round(rows * (127 / np.abs(rows).max(axis=1, keepdims=True))).astype(np.int8)
+            cells = np.empty((len(rows), TABLES), np.int64)
             for table in range(TABLES):
-                side = (rows @ normals[table].T > 0) @ (1 << np.arange(planes)) if planes else np.zeros(len(rows))
-                yield batch.assign(cell=side.astype(np.int64) * TABLES + table)
+                cells[:, table] = ((rows @ normals[table].T > 0) @ (1 << np.arange(planes))) * TABLES + table
+            yield pd.DataFrame({"id": batch["id"], "code": [c.tobytes() for c in codes], "cells": list(cells)})
 
-    placed = stored(vectors.mapInPandas(place, "id long, vector array<float>, cell long"), "cells")
-    # A cell that holds very many similar vectors is dealt into groups.
+    coded = stored(vectors.mapInPandas(place, "id long, code binary, cells array<long>"), "codes")
+    placed = coded.select("id", "code", F.explode("cells").alias("cell"))
+    # A cell that holds very many similar vectors is dealt into groups, differently for each set of planes.
     groups = placed.groupBy("cell").agg(F.ceil(F.count("*") / (2 * GROUP_ROWS)).alias("groups"))
-    dealt = placed.join(groups, "cell").withColumn("part", F.pmod(F.xxhash64("id"), "groups"))
+    dealt = placed.join(groups, "cell").withColumn("part", F.pmod(F.xxhash64("id", "cell"), "groups"))
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        return _compared(rows["id"].to_numpy(), _matrix(rows["vector"]), degree)
+        rows = rows.sort_values("id")
+        return _edge_rows([_compared(rows["id"].to_numpy(), _decoded(rows["code"]), degree)])
+
+    # Small rows but long work: a fixed number of tasks keeps them from being merged by size.
+    spread = dealt.repartition(_tasks(vectors), "cell", "part")
+    return spread.groupBy("cell", "part").applyInPandas(compare, _EDGES), coded.select("id", "code")
+
 
-    return dealt.groupBy("cell", "part").applyInPandas(compare, _EDGES)
+def _meet(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Compare the vectors around each ``a``; rows come sorted by ``a`` and ``id``."""
+    held = None
+    for batch in batches:
+        rows = batch if held is None else pd.concat([held, batch])
+        # The last group may go on in the next batch.
+        whole = int(np.searchsorted(rows["a"].to_numpy(), rows["a"].iloc[-1])) if len(rows) else 0
+        held = rows.iloc[whole:]
+        yield from _met(rows.iloc[:whole])
+    if held is not None:
+        yield from _met(held)
+
+
+def _met(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
+    if len(rows):
+        ids, floor, sides = rows["id"].to_numpy(), rows["floor"].to_numpy(), _decoded(rows["code"])
+        starts = np.flatnonzero(np.diff(rows["a"].to_numpy(), prepend=rows["a"].iloc[0] - 1))
+        ends = np.append(starts[1:], len(rows))
+        yield _edge_rows([_compared(ids[i:j], sides[i:j], MET, floor[i:j]) for i, j in zip(starts, ends)])
 
 
 def neighbour_graph(vectors: DataFrame, degree: int = DEGREE, rounds: int = ROUNDS, seed: int = 0) -> DataFrame:
@@ -115,16 +172,21 @@ def neighbour_graph(vectors: DataFrame, degree: int = DEGREE, rounds: int = ROUN
 
     ``vectors``: ``id`` and ``vector`` (array<float>).
     """
-    graph = stored(_best(first_edges(vectors, degree, seed), degree), "graph")
-
-    def meet(rows: pd.DataFrame) -> pd.DataFrame:
-        return _compared(rows["id"].to_numpy(), _matrix(rows["vector"]), 8)
-
+    edges, codes = first_edges(vectors, degree, seed)
+    graph = stored(_best(edges, degree), "graph")
     for _ in range(rounds):
         # Each vector meets the neighbours it points to and the nearest that point to it.
-        back = _best(graph.select(F.col("b").alias("a"), F.col("a").alias("b"), "near"), degree)
-        around = graph.union(back).select("a", F.col("b").alias("id")).distinct()
-        met = around.join(vectors, "id").groupBy("a").applyInPandas(meet, _EDGES)
+        around = graph.union(_back(graph, degree)).select("a", F.col("b").alias("id")).distinct()
+        # Only an edge as near as a vector's farthest neighbour can improve its list.
+        full = F.when(F.count("*") >= degree, F.min("near")).otherwise(F.lit(-2.0))
+        floors = graph.groupBy(F.col("a").alias("id")).agg(full.cast("float").alias("floor"))
+        met = (
+            around.join(codes.join(floors, "id"), "id")
+            .select("a", "id", "code", "floor")
+            .repartition(_tasks(vectors), "a")
+            .sortWithinPartitions("a", "id")
+            .mapInPandas(_meet, _EDGES)
+        )
         graph = stored(_best(graph.union(met), degree), "graph")
     return graph
 
@@ -138,9 +200,7 @@ def search(
     their own place in the graph.  Returns ``query_id, rank, id, score``, ties by
     smaller id; ``score`` is the cosine in double precision.
     """
-    both = stored(
-        graph.select("a", "b").union(graph.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct(), "links"
-    )
+    both = stored(graph.union(_back(graph, 2 * DEGREE)).select("a", "b").distinct(), "links")
     blocks = max(1, -(-queries.count() // QUERY_BLOCK))
     found = []
     for block in range(blocks):
@@ -164,22 +224,18 @@ def _walk(vectors: DataFrame, links: DataFrame, queries: pd.DataFrame, k: int, b
         ids, sides = shared.value
         order = np.argsort(ids)
         for batch in batches:
+            held, size = [], 0
             for node, vector, asked in zip(batch["id"], batch["vector"], batch["asked"]):
                 row = np.asarray(vector, dtype=np.float64)
-                row /= np.abs(row).max()
+                row = row / np.abs(row).max()
                 at = order[np.searchsorted(ids, asked, sorter=order)]
-                yield pd.DataFrame({"q": asked, "id": node, "score": sides[at] @ (row / np.linalg.norm(row))})
-
-    def merged(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held, size = [], 0
-        for rows in score(batches):
-            held.append(rows)
-            size += len(rows)
-            if size > 100_000:
-                yield pd.concat(held)
-                held, size = [], 0
-        if held:
-            yield pd.concat(held)
+                held.append((asked, np.full(len(asked), node), sides[at] @ (row / np.linalg.norm(row))))
+                size += len(asked)
+                if size > 100_000:
+                    yield pd.DataFrame(dict(zip(("q", "id", "score"), map(np.concatenate, zip(*held)))))
+                    held, size = [], 0
+            if held:
+                yield pd.DataFrame(dict(zip(("q", "id", "score"), map(np.concatenate, zip(*held)))))
 
     own = spark.createDataFrame([(int(i),) for i in queries["id"]], "q long")
     ahead = own.select("q", F.col("q").alias("id"))
@@ -193,7 +249,7 @@ def _walk(vectors: DataFrame, links: DataFrame, queries: pd.DataFrame, k: int, b
         if seen is not None:
             reached = reached.join(seen.select("q", "id"), ["q", "id"], "left_anti")
         asked = reached.groupBy("id").agg(F.collect_list("q").alias("asked"))
-        new = vectors.join(asked, "id").mapInPandas(merged, "q long, id long, score double")
+        new = vectors.join(asked, "id").mapInPandas(score, "q long, id long, score double")
         new = new.withColumn("fresh", F.lit(True))
         seen = stored(new if seen is None else seen.withColumn("fresh", F.lit(False)).union(new), "seen")
         best = stored(seen.withColumn("r", F.row_number().over(order)).where(F.col("r") <= beam), "best")
