@@ -21,15 +21,15 @@ from pyspark.sql import functions as F
 from panelcraft.llm.tables import join_small, stored
 
 DEGREE = 32
-ROUNDS = 2
+ROUNDS = 3
 # Sets of random planes, and vectors that one first group holds on average.
-TABLES = 4
+TABLES = 8
 GROUP_ROWS = 1500
 # Best vectors per query whose neighbours are scored next, and the most steps.
-BEAM = 50
+BEAM = 120
 STEPS = 8
 # Most edges that one meeting adds to a vector.
-MET = 8
+MET = 12
 # Queries walked together; their vectors go to every executor.
 QUERY_BLOCK = 20_000
 
