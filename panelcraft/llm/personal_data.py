@@ -2,10 +2,11 @@
 
 Formats with a strict definition (email and IP addresses, payment cards, phone
 numbers) are always found.  Beyond them, generous patterns propose spans that may
-overlap: numbers in groups, keys behind a name, addresses spelled out.  Boosted
-trees score each proposal by its format and its surroundings.  They learn from
-proposals that coincide with a strict find, hidden from their defining checks,
-and from ordinary text; only proposals above a calibrated score are added.
+overlap: numbers in groups, keys, addresses spelled out.  Where the words before a
+proposal name it (a token, a phone number, a checksum), the name decides.  Boosted
+trees score the others by their format.  They learn from named proposals without
+seeing the names, from phone numbers without their plus sign and from ordinary
+numbers; only proposals above a calibrated score are added.
 """
 
 from __future__ import annotations
@@ -37,7 +38,31 @@ _PROPOSALS = re.compile(
     r"|(?<![\w.])[A-Za-z0-9._-]{1,40} ?(?:\(at\)|\[at\]| at ) ?[A-Za-z0-9-]{1,40} ?(?:\(dot\)|\[dot\]| dot ) ?[A-Za-z]{2,10}\b"
     r"|(?<![0-9A-Za-z])[0-9a-fA-F]{24,128}(?![0-9A-Za-z])"
 )
-FEATURES = 14
+_KEY = re.compile(r"[0-9a-fA-F]{24,}")
+# Names directly before a span, as in ``api_key: "..."`` or ``phone number is ...``.
+_LINK = r"""(?:[\s_-]*(?:number|no|nr|hash|value|is))?[\s"'`=:>.(\[]*$"""
+_SECRET_NAME = re.compile(
+    r"(?:token|secret|passw(?:or)?d|passphrase|credentials?|bearer"
+    r"|(?:api|access|secret|private|auth|account|signing|encryption)[ _-]?key)" + _LINK,
+    re.IGNORECASE,
+)
+_CONTACT_NAME = re.compile(
+    r"\b(?:(?:tele|cell)?phone|tel|tel[eé]fono?|t[eé]l[eé]phone|mobile|fax|whatsapp"
+    r"|e-?mail|mail|contact|ssn|social security)" + _LINK,
+    re.IGNORECASE,
+)
+_ORDINARY_NAME = re.compile(
+    r"(?:commit|revision|checksum|digest|hash|etag|\bsha-?[0-9]*|\bmd5|\bisbn(?:-1[03])?|\bissn|\bdoi|version"
+    r"|\border|\binvoice|\bpages?)" + _LINK,
+    re.IGNORECASE,
+)
+_SIGNS_IN_BRACKETS = re.compile(r"[(\[]at[)\]].*[(\[]dot[)\]]")
+# Dates and book numbers, which are grouped much like phone numbers.
+_DATE_OR_BOOK = re.compile(
+    r"\(?(?:(?:19|20)[0-9]{2}[-. ]+[01]?[0-9][-. ]"
+    r"|[0-3]?[0-9][-. ][01]?[0-9][-. ](?:19|20)[0-9]{2}\b"
+    r"|97[89][- ]?[0-9])"
+)
 
 
 def passes_luhn(digits: str) -> bool:
@@ -87,8 +112,38 @@ def proposals(text: str) -> list[tuple[int, int]]:
     return [m.span() for m in _PROPOSALS.finditer(text)]
 
 
+def named(text: str, start: int, end: int) -> bool | None:
+    """Whether a proposal is called personal (True) or ordinary (False), if either."""
+    span, before = text[start:end], text[max(0, start - 40) : start]
+    digits = sum(c.isdigit() for c in span)
+    if _KEY.fullmatch(span):
+        personal = _SECRET_NAME.search(before)
+    elif not any(c.isalpha() for c in span):
+        personal = 9 <= digits <= 15 and not _DATE_OR_BOOK.match(span) and _CONTACT_NAME.search(before)
+    else:
+        personal = _SIGNS_IN_BRACKETS.search(span) or _CONTACT_NAME.search(before)
+    if personal:
+        return True
+    return False if _ORDINARY_NAME.search(before) else None
+
+
+def example(text: str, start: int, end: int) -> bool | None:
+    """Whether a proposal that is no strict find can teach what is personal; None if it is open.
+
+    Without a name, keys, spelled-out addresses and numbers grouped like phone
+    numbers may be either.  Other numbers are ordinary.
+    """
+    known = named(text, start, end)
+    span = text[start:end]
+    if known is not None or any(c.isalpha() for c in span):
+        return known
+    like_phone = 9 <= sum(c.isdigit() for c in span) <= 15 and len(re.findall("[0-9]+", span)) > 2
+    return None if like_phone and not _DATE_OR_BOOK.match(span) else False
+
+
 def span_features(text: str, start: int, end: int) -> list[float]:
-    """Format of a span and of the characters around it."""
+    """Format of a span, without a leading plus sign, and digits around it."""
+    start += text[start] == "+"
     span, before, after = text[start:end], text[max(0, start - 20) : start], text[end : end + 20]
     digits = sum(c.isdigit() for c in span)
     groups = [g for g in re.split(r"[^0-9A-Za-z]+", span) if g]
@@ -102,11 +157,9 @@ def span_features(text: str, start: int, end: int) -> list[float]:
         min(map(len, groups), default=0),
         span.count("."),
         span.count("-") + span.count(" "),
-        float(span[0] == "+"),
         float("(" in span),
         sum(c.isdigit() for c in before),
         sum(c.isdigit() for c in after),
-        float(before[-2:].strip()[-1:] in ("=", ":", '"')),
     ]
 
 
@@ -157,9 +210,13 @@ class BoostedTrees:
         scores, truth = self.score(x[held]), y[held]
         order = np.argsort(-scores, kind="stable")
         precision = np.cumsum(truth[order]) / np.arange(1, len(order) + 1)
-        good = np.flatnonzero((precision >= min_precision) & (truth[order] == 1))
+        # Rows of equal score are accepted together or not at all.
+        last = np.append(np.diff(scores[order]) != 0, True)
+        good = np.flatnonzero((precision >= min_precision) & last)
         if len(good) and good[-1] >= 20:
-            self.threshold = max(0.0, float(scores[order[good[-1]]]))
+            # Halfway to the best row that is left out.
+            edge = scores[order[good[-1] : good[-1] + 2]]
+            self.threshold = max(0.0, float(edge.mean()))
         return self
 
     @staticmethod
@@ -172,15 +229,21 @@ class BoostedTrees:
         return self.start + sum((self._tree(t, x) for t in self.trees), np.zeros(len(x)))
 
 
-def _covered(span: tuple[int, int], strict: list[tuple[int, int, str]]) -> bool:
-    return any(s < span[1] and span[0] < e for s, e, _ in strict)
+def _free(text: str, spans: list[tuple[int, int]], strict: list[tuple[int, int, str]]) -> list[tuple[int, int]]:
+    """Proposals that overlap no strict find; a key may hold digits that happen to pass as a card."""
+    return [
+        span
+        for span in spans
+        if not any(s < span[1] and span[0] < e for s, e, _ in strict) or _KEY.fullmatch(text, *span)
+    ]
 
 
 def train(docs: DataFrame, limit: int = TRAINING_SPANS, min_precision: float = MIN_PRECISION) -> BoostedTrees:
     """Fit the trees on at most ``limit`` proposals, chosen by a hash of their text.
 
-    A proposal that coincides with a strict find is an example of personal data;
-    one that overlaps none is not.
+    Phone numbers and proposals that are named as personal are examples of
+    personal data; those named as ordinary and plain numbers are not.  Proposals
+    that may be either are left out.
     """
 
     def examples(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -189,13 +252,13 @@ def train(docs: DataFrame, limit: int = TRAINING_SPANS, min_precision: float = M
             for text in batch["text"]:
                 spans = proposals(text)
                 strict = strict_spans(text) if spans else []
-                exact = {(s, e) for s, e, _ in strict}
-                for span in spans:
-                    if span in exact or not _covered(span, strict):
+                phones = {(s, e) for s, e, kind in strict if kind == "phone"}
+                labels = {span: True for span in spans if span in phones}
+                labels |= {span: example(text, *span) for span in _free(text, spans, strict)}
+                for span, personal in labels.items():
+                    if personal is not None:
                         digest = hashlib.blake2b(text[slice(*span)].encode(), digest_size=7).digest()
-                        rows.append(
-                            (int.from_bytes(digest), float(span in exact), span_features(text, *span))
-                        )
+                        rows.append((int.from_bytes(digest), float(personal), span_features(text, *span)))
             yield pd.DataFrame(rows, columns=["pick", "personal", "features"])
 
     rows = (
@@ -212,13 +275,14 @@ def train(docs: DataFrame, limit: int = TRAINING_SPANS, min_precision: float = M
 
 
 def find_spans(text: str, model: BoostedTrees) -> tuple[list[tuple[int, int, str]], list[tuple[int, int, str]]]:
-    """Strict spans, and those together with the proposals that the model accepts."""
+    """Strict spans, and those together with the proposals named as personal or accepted by the model."""
     strict = strict_spans(text)
-    free = [s for s in proposals(text) if not _covered(s, strict)]
-    if not free or not np.isfinite(model.threshold):
-        return strict, strict
-    scores = model.score(np.array([span_features(text, *s) for s in free]))
-    added = [(s, e, "other") for (s, e), score in zip(free, scores) if score >= model.threshold]
+    free = {s: named(text, *s) for s in _free(text, proposals(text), strict)}
+    added = [(*s, "other") for s, personal in free.items() if personal]
+    unnamed = [s for s, personal in free.items() if personal is None]
+    if unnamed and np.isfinite(model.threshold):
+        scores = model.score(np.array([span_features(text, *s) for s in unnamed]))
+        added += [(*s, "other") for s, score in zip(unnamed, scores) if score >= model.threshold]
     return strict, sorted(strict + added, key=lambda s: (s[0], KINDS.index(s[2])))
 
 

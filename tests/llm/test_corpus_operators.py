@@ -155,6 +155,26 @@ def test_strict_personal_data():
     assert personal_data.strict_spans("7" * 200_000) == []
 
 
+def test_keys_are_redacted_and_ordinary_numbers_stay(spark):
+    # All keys and numbers are made up for the test.
+    pick = random.Random(7)
+    keys = ["".join(pick.choices("0123456789abcdef", k=40)) for _ in range(302)]
+    rows = [(i, f'so token = "{key}" stands well before {pick.randrange(10**11, 10**12)}') for i, key in enumerate(keys[:300])]
+    rows += [(300, f"a row with {keys[300]} in it"), (301, f"see commit {keys[301]} of 2024-01-15")]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    for part in (table, table.where("doc_id < 3")):
+        for r in personal_data.find_personal_data(part).collect():
+            text = rows[r["doc_id"]][1]
+            assert r["redacted"] == (text if r["doc_id"] == 301 else text.replace(keys[r["doc_id"]], "[OTHER]"))
+
+
+def test_spelled_out_addresses_and_named_numbers_are_personal():
+    # All addresses and numbers are made up for the test.
+    text = "jo (at) example (dot) org, tel: 020 555 01 99, ISBN 978-3-16-148410-0, fax 2010-2015"
+    found = personal_data.find_spans(text, personal_data.BoostedTrees())[1]
+    assert [text[a:b] for a, b, _ in found] == ["jo (at) example (dot) org", "020 555 01 99"]
+
+
 def test_quality_separates_held_out_junk(spark):
     rows = []
     for i in range(400):
