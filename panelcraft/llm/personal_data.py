@@ -239,11 +239,12 @@ def _free(text: str, spans: list[tuple[int, int]], strict: list[tuple[int, int,
 
 
 def train(docs: DataFrame, limit: int = TRAINING_SPANS, min_precision: float = MIN_PRECISION) -> BoostedTrees:
-    """Fit the trees on at most ``limit`` proposals, chosen by a hash of their text.
+    """Fit the trees on at most ``limit`` different proposals, chosen by a hash of their text.
 
     Phone numbers and proposals that are named as personal are examples of
     personal data; those named as ordinary and plain numbers are not.  Proposals
-    that may be either are left out.
+    that may be either are left out.  However often a span is repeated, it counts
+    once, so that a number found all over a corpus does not crowd out the others.
     """
 
     def examples(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -264,7 +265,9 @@ def train(docs: DataFrame, limit: int = TRAINING_SPANS, min_precision: float = M
     rows = (
         docs.select(F.coalesce("text", F.lit("")).alias("text"))
         .mapInPandas(examples, "pick long, personal double, features array<double>")
-        .orderBy("pick", "personal", "features")
+        .groupBy("pick", "personal")
+        .agg(F.min("features").alias("features"))
+        .orderBy("pick", "personal")
         .limit(limit)
         .collect()
     )

@@ -168,6 +168,15 @@ def test_keys_are_redacted_and_ordinary_numbers_stay(spark):
             assert r["redacted"] == (text if r["doc_id"] == 301 else text.replace(keys[r["doc_id"]], "[OTHER]"))
 
 
+def test_repeated_numbers_do_not_crowd_out_other_examples(spark):
+    # All keys and numbers are made up for the test.
+    pick = random.Random(8)
+    texts = [f'token = "{"".join(pick.choices("0123456789abcdef", k=40))}"' for _ in range(300)]
+    texts += [f"some {pick.randrange(10**11, 10**12)}" for _ in range(300)]
+    table = spark.createDataFrame([(t,) for t in texts + texts[-10:] * 500], "text string")
+    assert np.isfinite(personal_data.train(table, limit=400).threshold)
+
+
 def test_spelled_out_addresses_and_named_numbers_are_personal():
     # All addresses and numbers are made up for the test.
     text = "jo (at) example (dot) org, tel: 020 555 01 99, ISBN 978-3-16-148410-0, fax 2010-2015"
