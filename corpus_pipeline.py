@@ -21,21 +21,43 @@ from panelcraft.llm.tables import join_small, read_table, stored
 SEQUENCE_TOKENS = 2048
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """Documents whose id is not among the dropped ones; a NULL id never is."""
-    return join_small(docs, stored(dropped, "dropped"), "doc_id", "left_anti")
+def _numbered(docs: DataFrame) -> DataFrame:
+    """Documents read from files, with a number of its own for each row in ``__row``.
+
+    It tells rows apart whose id is repeated or NULL, and is the same in every read.
+    """
+    placed = docs.select("*", F.col("_metadata.file_path").alias("__file"), F.col("_metadata.row_index").alias("__row"))
+    files = sorted(r[0] for r in placed.select("__file").distinct().collect())
+    starts = docs.sparkSession.createDataFrame(
+        [(file, i << 40) for i, file in enumerate(files)], "__file string, __start long"
+    )
+    numbered = placed.join(F.broadcast(starts), "__file")
+    return numbered.select(*docs.columns, (F.col("__start") + F.col("__row")).alias("__row"))
+
+
+def _without(numbered: DataFrame, dropped: DataFrame) -> DataFrame:
+    """Documents whose row number is not among the dropped ones."""
+    return join_small(numbered, stored(dropped, "dropped"), "__row", "left_anti").drop("__row")
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
-    scores = score_quality(docs, read_table(spark, data_dir, "labels"))
-    return _without(docs, scores.where("not keep").select("doc_id"))
+    numbered = _numbered(docs)
+    scores = score_quality(numbered, read_table(spark, data_dir, "labels"), carried=("__row",))
+    return _without(numbered, scores.where("not keep").select("__row"))
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep only the smallest id of each group of near copies."""
-    groups = near_copies(docs)
-    return _without(docs, groups.where("doc_id != component_id").select("doc_id"))
+    """Keep one row of each group of near copies, the one with the smallest id."""
+    numbered = _numbered(docs)
+    groups = near_copies(numbered.select(F.col("__row").alias("doc_id"), "text"))
+    members = stored(
+        groups.select(F.col("doc_id").alias("__row"), "component_id").join(numbered.select("__row", "doc_id"), "__row"),
+        "members",
+    )
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "__row"))
+    kept = members.groupBy("component_id").agg(first.alias("first")).select("first.__row")
+    return _without(numbered, members.join(kept, "__row", "left_anti").select("__row"))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

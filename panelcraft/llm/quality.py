@@ -67,18 +67,19 @@ def metadata_features() -> list[Column]:
     return [*known, *hashed, length / 10, length * length / 100]
 
 
-def document_views(docs: DataFrame) -> DataFrame:
-    """``doc_id`` with the features of both views, ``content`` and ``meta``."""
+def document_views(docs: DataFrame, *carried: str) -> DataFrame:
+    """``doc_id`` and carried columns with the features of both views, ``content`` and ``meta``."""
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             content = [text_features(t) for t in batch["text"]]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "meta": batch["meta"], "content": content})
+            yield batch.drop(columns="text").assign(content=content)
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
+    names = ["doc_id", *carried]
+    kinds = ", ".join(f"{name} {docs.schema[name].dataType.simpleString()}" for name in names)
     return docs.select(
-        "doc_id", F.coalesce("text", F.lit("")).alias("text"), F.array(*metadata_features()).alias("meta")
-    ).mapInPandas(describe, f"doc_id {kind}, meta array<double>, content array<double>")
+        *names, F.coalesce("text", F.lit("")).alias("text"), F.array(*metadata_features()).alias("meta")
+    ).mapInPandas(describe, f"{kinds}, meta array<double>, content array<double>")
 
 
 def fit_logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray | None = None, ridge: float = 1e-2) -> np.ndarray:
@@ -142,18 +143,20 @@ def co_train(views: list[np.ndarray], labels: np.ndarray, rounds: int = ROUNDS)
     return np.append(np.concatenate(parts), offset)
 
 
-def score_quality(docs: DataFrame, labels: DataFrame, max_training: int = TRAINING_DOCS) -> DataFrame:
+def score_quality(
+    docs: DataFrame, labels: DataFrame, max_training: int = TRAINING_DOCS, carried: tuple[str, ...] = ()
+) -> DataFrame:
     """Probability that each document is good.
 
     ``docs``: ``doc_id``, ``text``, ``lang``, ``source``, ``n_chars``; ``labels``:
     ``doc_id`` and ``quality`` (1 good, 0 bad).  Further columns are ignored.
-    Returns ``doc_id, score, keep``.  The classifiers are fitted on at most
+    Returns ``doc_id``, the ``carried`` columns of ``docs``, ``score`` and ``keep``.  The classifiers are fitted on at most
     ``max_training`` labelled and as many unlabelled documents, chosen by a hash
     of their ids; all documents are scored.  A document without words is scored
     like any other.  With fewer than 20 labels of either kind all are kept with a
     score of NULL.
     """
-    views = stored(document_views(docs), "views")
+    views = stored(document_views(docs, *carried), "views")
     known = labels.where("quality is not null").groupBy("doc_id").agg(F.max("quality").cast("double").alias("label"))
     ordered = views.join(known, "doc_id", "left").select(
         F.xxhash64("doc_id").alias("pick"), "label", "content", "meta"
@@ -165,10 +168,10 @@ def score_quality(docs: DataFrame, labels: DataFrame, max_training: int = TRAINI
     ]
     truth = np.array([np.nan if r["label"] is None else r["label"] for r in rows], dtype=float)
     if min((truth == 1).sum(), (truth == 0).sum()) < 20:
-        return views.select("doc_id", F.lit(None).cast("double").alias("score"), F.lit(True).alias("keep"))
+        return views.select("doc_id", *carried, F.lit(None).cast("double").alias("score"), F.lit(True).alias("keep"))
     beta = co_train([np.array([r[v] for r in rows]) for v in ("content", "meta")], truth)
     joined = F.concat("content", "meta")
     weighted = F.zip_with(joined, F.array(*[F.lit(float(b)) for b in beta[:-1]]), lambda a, b: a * b)
     total = F.aggregate(weighted, F.lit(float(beta[-1])), lambda a, b: a + b)
     score = 1 / (1 + F.exp(-total))
-    return views.select("doc_id", score.alias("score")).withColumn("keep", F.col("score") >= MIN_SCORE)
+    return views.select("doc_id", *carried, score.alias("score")).withColumn("keep", F.col("score") >= MIN_SCORE)

@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from panelcraft.llm import (
     mixing,
     near_copies,
@@ -196,6 +197,28 @@ def test_quality_separates_held_out_junk(spark):
     assert all(r["keep"] == (r["doc_id"] % 2 == 0) for r in got) and len(got) == 400
 
 
+def test_rows_with_repeated_or_missing_ids_are_dropped_one_by_one(spark, tmp_path):
+    def saved(rows, schema, name):
+        spark.createDataFrame(rows, schema).repartition(3).write.parquet(str(tmp_path / name))
+        return spark.read.parquet(str(tmp_path / name))
+
+    texts = [" ".join(words(i, 40)) for i in range(3)]
+    ids = [(1, 0), (1, 0), (None, 0), (None, 1), (None, 1), (5, 2), (4, 2)]
+    copies = saved([(i, texts[t], "en", "s", 9, "x", "y") for i, t in ids], SCHEMA, "copies.parquet")
+    kept = corpus_pipeline.keep_one_copy(spark, copies, str(tmp_path))
+    assert kept.columns == copies.columns
+    assert {(r["doc_id"], r["text"]) for r in kept.collect()} == {(1, texts[0]), (None, texts[1]), (4, texts[2])}
+    assert kept.count() == 3
+
+    rows = []
+    for i in range(300):
+        text = " ".join(w if i % 2 == 0 else w.upper() + "!!" for w in words(i, 40))
+        rows.append((i if i < 200 else None, text, "en", "s", len(text), "x", "y"))
+    saved([(i, 1 - i % 2) for i in range(200)], "doc_id long, quality int", "labels.parquet")
+    good = corpus_pipeline.keep_good(spark, saved(rows, SCHEMA, "mixed.parquet"), str(tmp_path))
+    assert good.count() == 150 and good.where("text like '%!!%'").count() == 0
+
+
 def test_fingerprints_estimate_similarity(spark):
     base = words(1, 1000)
     pairs = [(" ".join(base), " ".join(base[:500] + words(2, 500)), 1 / 3), ("", None, 1.0), ("a b", "", 0.0)]
