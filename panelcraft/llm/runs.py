@@ -11,7 +11,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcraft.llm import mixing, near_copies, neighbours, packing, personal_data, quality, repeated_passages, sharding
+from panelcraft.llm import (
+    alignment,
+    licenses,
+    mixing,
+    near_copies,
+    neighbours,
+    packing,
+    personal_data,
+    quality,
+    repeated_passages,
+    sharding,
+    source_divergence,
+)
 from panelcraft.llm.tables import read_table
 
 
@@ -84,3 +96,26 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     graph = neighbours.neighbour_graph(vectors)
     found = neighbours.search(vectors, graph, vectors.where("id % 50 = 0"), k=5)
     return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """License notices found in every document."""
+    return licenses.scan_licenses(read_table(spark, data_dir, "documents"))
+
+
+def aligned_tokenizers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-pair vocabulary and a piece model correspond in every document.
+
+    The vocabulary files lie in the folder that TOKENIZER_DIR names.
+    """
+    folder = os.environ["TOKENIZER_DIR"]
+    return alignment.align_tokenizers(
+        read_table(spark, data_dir, "documents"),
+        os.path.join(folder, "byte_bpe_50k.tiktoken"),
+        os.path.join(folder, "piece_bpe_32k.model"),
+    )
+
+
+def source_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much the sources of each language differ in their words, and by which words."""
+    return source_divergence.source_divergence(read_table(spark, data_dir, "documents"))
