@@ -83,15 +83,27 @@ def word_counts(docs: DataFrame) -> DataFrame:
     The empty word, with ``n = 0``, stands for each source of each language.
     """
     named = docs.select(*[F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "text", "source")])
-    # A text has at most one entry for each source, however often it is repeated.
-    texts = (
-        named.groupBy("lang", "text", "source")
+    named = named.withColumn("key", F.xxhash64("lang", "text"))
+    repeated = stored(named.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"), "repeated-texts")
+    entry = F.struct("source", F.lit(1).cast("long").alias("copies"))
+    once = join_small(named, repeated, "key", "left_anti").select("lang", "text", F.array(entry).alias("sources"))
+    # Texts that may be equal meet; each has at most one entry for each source.
+    many = (
+        join_small(named, repeated, "key", "left_semi")
+        .groupBy("lang", "text", "source")
         .agg(F.count("*").alias("copies"))
         .groupBy("lang", "text")
         .agg(F.collect_list(F.struct("source", "copies")).alias("sources"))
     )
-    found = texts.mapInPandas(_count_words, "lang string, source string, word string, n long, documents long")
-    return found.groupBy("lang", "source", "word").agg(F.sum("n").alias("n"), F.sum("documents").alias("documents"))
+    found = once.union(many).mapInPandas(
+        _count_words, "lang string, source string, word string, n long, documents long"
+    )
+    # All sources of a word stay together for the steps that follow.
+    return (
+        found.repartition("lang", "word")
+        .groupBy("lang", "source", "word")
+        .agg(F.sum("n").alias("n"), F.sum("documents").alias("documents"))
+    )
 
 
 def _share(n: Column, total: Column) -> Column:
@@ -125,6 +137,7 @@ def source_divergence(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, top:
         .withColumn("kept", (F.col("held") >= min_documents) & (F.col("word") != ""))
         .withColumn("all", F.sum("n").over(everywhere))
         .withColumn("first", F.col("source") == F.min("source").over(everywhere))
+        .where("kept or word = ''")
         .select("lang", "source", "word", "n", "kept", "all", "first"),
         "word-counts",
     )
@@ -138,6 +151,7 @@ def source_divergence(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, top:
     size = F.sum("new").over(lang)
     sources = stored(
         by_source.select(
+            F.monotonically_increasing_id().alias("id"),
             "lang",
             "source",
             "present",
@@ -149,6 +163,7 @@ def source_divergence(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, top:
     )
     words = stored(
         join_small(counts.where("kept"), sources, ["lang", "source"]).select(
+            "id",
             "lang",
             "source",
             "word",
@@ -159,38 +174,51 @@ def source_divergence(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, top:
         "word-shares",
     )
 
-    # Every two sources of a language, with what their absent words add.
-    one = sources.select("lang", "source", "present", "vocabulary", F.col("absent_share").alias("p0"))
+    # Every two sources of a language, with what the words add that both lack.
+    one = sources.select("lang", "id", "present", "vocabulary", F.col("absent_share").alias("p0"))
     other = sources.select(
-        "lang", F.col("source").alias("item"), F.col("present").alias("item_present"), F.col("absent_share").alias("q0")
+        "lang", F.col("id").alias("item"), F.col("present").alias("item_present"), F.col("absent_share").alias("q0")
     )
     absent = F.col("vocabulary") - F.col("present") - F.col("item_present")
-    pairs = one.join(other, "lang").where("source != item")
-    neither = pairs.select("lang", "source", "item", F.coalesce(absent * _distance("p0", "q0"), F.lit(0)).alias("value"))
+    pairs = one.join(other, "lang").where("id != item")
+    neither = pairs.select("id", "item", F.coalesce(absent * _distance("p0", "q0"), F.lit(0)).alias("value"))
     # Words of one source as if the other lacked them: equal shares are counted once.
-    shares = stored(words.groupBy("lang", "source", "p").agg(F.count("*").alias("n")), "shares")
+    shares = stored(words.groupBy("lang", "id", "p").agg(F.count("*").alias("n")), "shares")
     without = (
         join_small(shares, other, "lang")
-        .where("source != item")
-        .select("lang", "source", "item", (F.col("n") * _distance("p", "q0")).alias("value"))
+        .where("id != item")
+        .select("id", "item", (F.col("n") * _distance("p", "q0")).alias("value"))
     )
     within = (
-        join_small(shares.select("lang", F.col("source").alias("item"), F.col("p").alias("q"), "n"), one, "lang")
-        .where("source != item")
-        .select("lang", "source", "item", (F.col("n") * _distance("p0", "q")).alias("value"))
+        join_small(shares.select("lang", F.col("id").alias("item"), F.col("p").alias("q"), "n"), one, "lang")
+        .where("id != item")
+        .select("id", "item", (F.col("n") * _distance("p0", "q")).alias("value"))
     )
     # Words of both take the place of what the last two steps assumed.
-    theirs = words.select("lang", "word", F.col("source").alias("item"), F.col("p").alias("q"), F.col("p0").alias("q0"))
-    real = _distance("p", "q") - _distance("p", "q0") - _distance("p0", "q") + _distance("p0", "q0")
+    theirs = words.select("lang", "word", F.col("id").alias("item"), F.col("p").alias("q"), F.col("p0").alias("q0"))
     both = (
-        words.drop("q")
+        words.select("lang", "word", "id", "p", "p0")
         .join(theirs, ["lang", "word"])
-        .where("source != item")
-        .select("lang", "source", "item", real.alias("value"))
+        .where("id < item")
+        .groupBy("id", "item")
+        .agg(
+            F.sum(_distance("p", "q") - _distance("p", "q0") - _distance("p0", "q") + _distance("p0", "q0")).alias("there"),
+            F.sum(_distance("q", "p") - _distance("q", "p0") - _distance("q0", "p") + _distance("q0", "p0")).alias("back"),
+        )
     )
-    distances = (
-        neither.union(without).union(within).union(both).groupBy("lang", "source", "item").agg(F.sum("value").alias("value"))
+    back = both.select(F.col("item").alias("id"), F.col("id").alias("item"), F.col("back").alias("value"))
+    summed = (
+        neither.union(without)
+        .union(within)
+        .union(both.select("id", "item", "there"))
+        .union(back)
+        .groupBy("id", "item")
+        .agg(F.sum("value").alias("value"))
     )
+    names = sources.select("id", "lang", "source")
+    distances = join_small(
+        join_small(summed, names, "id"), names.select(F.col("id").alias("item"), F.col("source").alias("name")), "item"
+    ).select("lang", "source", F.col("name").alias("item"), "value")
 
     ranked = Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item")
     marks = words.where("p > q").select("lang", "source", F.col("word").alias("item"), _distance("p", "q").alias("value"))
