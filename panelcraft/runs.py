@@ -14,7 +14,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcraft.operators.panel_checks import describe_panel, profile_columns
-from panelcraft.plans import coverage, jobs, models, panel, quality, states
+from panelcraft.plans import (
+    completion,
+    coverage,
+    event_study,
+    expected,
+    households,
+    jobs,
+    models,
+    panel,
+    quality,
+    revisions,
+    states,
+)
 from panelcraft.sources import extract
 from panelcraft.sources.store import dataset_folder
 from panelcraft.sources.tables import (
@@ -358,6 +370,47 @@ def current_state_year_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.current_state_year_panel(read_persons(spark, data_dir))
 
 
+def coverage_vintages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return revisions.coverage_vintages(read_persons(spark, data_dir))
+
+
+def release_effect_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return revisions.release_effect_check(
+        read_persons(spark, data_dir), read_releases(spark, data_dir)
+    )
+
+
+def completed_person_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return completion.completed_person_records(
+        read_persons(spark, data_dir), read_state_codes(spark, data_dir)
+    )
+
+
+# ----------------------------------------------- models and decompositions
+
+
+def expected_coverage_after_2010(spark: SparkSession, data_dir: str) -> DataFrame:
+    return expected.expected_coverage_after_2010(
+        spark, read_persons(spark, data_dir), dataset_folder(spark, data_dir)
+    )
+
+
+def young_adult_event_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    return event_study.young_adult_event_study(read_persons(spark, data_dir))
+
+
+def household_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return households.household_coverage(read_persons(spark, data_dir))
+
+
+def state_change_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return households.state_change_significance(read_persons(spark, data_dir))
+
+
+def coverage_change_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
+    return households.coverage_change_decomposition(read_persons(spark, data_dir))
+
+
 # -------------------------------------------------------- stored results
 
 
