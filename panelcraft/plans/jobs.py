@@ -12,12 +12,12 @@ from __future__ import annotations
 import os
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelcraft.plans import coverage, models, panel, states
+from panelcraft.plans import codes, coverage, models, panel, states
 from panelcraft.operators.joins import sized_join
-from panelcraft.plans.quality import VERSION_ORDER
+from panelcraft.plans.quality import PANEL_INPUT_COLUMNS, VERSION_ORDER
 from panelcraft.session import cut_lineage
 from panelcraft.sources.store import (
     overwrite_partitions,
@@ -219,8 +219,10 @@ def upsert_current_records(
 
 # ------------------------------------------------- incremental panel
 
-# Folders of the stored contributions, however many deliveries there are.
-CONTRIBUTION_BUCKETS = 16
+# Columns that tell the rows of one delivery from those of another.
+_ROW_IDENTITY = ["rec_id", "release_id", "loaded_at", *PANEL_INPUT_COLUMNS]
+# A release's rows within one delivery: their number and two sums of row hashes.
+_PART = ["part_rows", "part_high", "part_low"]
 
 # Additive statistics per delivered part of a (statefip, year) cell; the panel's
 # counts and strict means are sums of these over parts.
@@ -245,12 +247,12 @@ _CONTRIBUTION_SUMS = ["sum_perwt", "sum_inc"]
 
 
 def _contributions(delivery: DataFrame) -> DataFrame:
-    """Per (part_id, statefip, year): additive counts and sums."""
-    from panelcraft.plans import codes
-
+    """Per release, state and year: additive counts and sums, and the release's part."""
     age, ins = F.col("age"), F.col("hcovany") == codes.INSURED
     working = (age > codes.WORKING_AGE_ABOVE) & (age < codes.WORKING_AGE_BELOW)
-    return delivery.groupBy("part_id", "statefip", "year").agg(
+    row_hash = F.xxhash64(*_ROW_IDENTITY)
+    release = F.coalesce(F.col("release_id").cast("string"), F.lit("")).alias("release")
+    cells = delivery.groupBy(release, "statefip", "year").agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(ins).alias("n_insured"),
         F.count_if(F.col("race") == codes.WHITE).alias("n_white"),
@@ -270,7 +272,29 @@ def _contributions(delivery: DataFrame) -> DataFrame:
         F.count("inctot").alias("n_inc"),
         F.sum("perwt").alias("sum_perwt"),
         F.sum(F.col("inctot").cast("double")).alias("sum_inc"),
+        F.sum(F.shiftright(row_hash, 32)).alias("high"),
+        F.sum(row_hash.bitwiseAND(0xFFFFFFFF)).alias("low"),
     )
+    whole = Window.partitionBy("release")
+    sums = [F.sum(c).over(whole).alias(name) for name, c in zip(_PART, ("n", "high", "low"))]
+    return cells.select("*", *sums).drop("high", "low")
+
+
+def _known_contributions(ledger: DataFrame) -> DataFrame:
+    """The ledger's rows with every part of a release counted once.
+
+    A part delivered again has the same rows and sums, and is one part.  A release that
+    came in parts and then whole has one part that is the sum of all others, which is
+    left out.
+    """
+    parts = ledger.select("release", *_PART).distinct()
+    release = Window.partitionBy("release")
+    others_too = F.count(F.lit(1)).over(release) > 2
+    for c in _PART:
+        others_too = others_too & (F.col(c) * 2 == F.sum(c).over(release))
+    whole = parts.withColumn("whole", others_too).where("whole").drop("whole")
+    rows = ledger.drop("delivery").dropDuplicates(["release", *_PART, "statefip", "year"])
+    return rows.join(whole, ["release", *_PART], "left_anti")
 
 
 def _cells_from_contributions(contrib: DataFrame) -> DataFrame:
@@ -290,56 +314,40 @@ def _cells_from_contributions(contrib: DataFrame) -> DataFrame:
     )
 
 
-def refresh_panel(
-    spark: SparkSession, delivery: DataFrame, folder: str, part: Column | str = "release_id"
-) -> DataFrame:
+def refresh_panel(spark: SparkSession, delivery: DataFrame, folder: str) -> DataFrame:
     """Apply a delivery to the stored panel in ``folder``.
 
-    ``part`` names what always arrives whole: by default a release, or a
-    finer key if a release comes in several deliveries.
-
-    1. The cell statistics of the delivered parts replace any earlier ones of
-       the same parts and add to all others (so re-applying a delivery changes
-       nothing, and deliveries may come in any order or grouping).
-    2. Only states that the delivery touches, or an earlier version of its
-       parts did, are recomputed, from the statistics of all parts; their lags
-       need every year of the state.
+    1. The delivery is reduced to the cell statistics of each release, in one pass, and
+       added to a ledger of deliveries.  It is named by its content, so a delivery that
+       comes again, or after a stop, replaces its own entry.  Rows of a release may come
+       in any number of deliveries, which add up.
+    2. Only states that the delivery touches are recomputed, from the whole ledger; their
+       lags need every year of the state.
     3. The stored table, partitioned by state, keeps every cell of a state
        (those without an insured row too), so each touched state has rows
        and its partition is always replaced: cells that stopped qualifying
        disappear from the panel.  Every other stored row stays as it was.
        The panel is the stored cells that have an insured row.
+
+    A repeat is recognised if each release's rows come as in an earlier delivery, or all
+    at once after they came in parts.  Copies of a row within a delivery count.
     """
-    contrib_path = os.path.join(folder, "panel_parts")
+    ledger_path = os.path.join(folder, "panel_deliveries")
     panel_path = os.path.join(folder, "state_year_panel_incremental")
-    key = F.col(part) if isinstance(part, str) else part
-    named = delivery.withColumn("part_id", F.coalesce(key.cast("string"), F.lit("")))
-    new = cut_lineage(
-        _contributions(named).withColumn("bucket", _bucket("part_id", CONTRIBUTION_BUCKETS))
-    )
-    touched = new.select("statefip")
-    rows = new
-    if table_exists(spark, contrib_path):
-        buckets = [r[0] for r in new.select("bucket").distinct().collect()]
-        known = cut_lineage(
-            read_stored(spark, contrib_path, new.columns).where(F.col("bucket").isin(buckets))
-        )
-        parts = new.select("part_id").distinct()
-        touched = touched.union(known.join(parts, "part_id", "left_semi").select("statefip"))
-        rows = new.unionByName(known.join(parts, "part_id", "left_anti"))
-    touched = touched.distinct()
-    overwrite_partitions(rows, contrib_path, ["bucket"])
-    all_contrib = read_stored(spark, contrib_path)
-    affected = all_contrib.join(
-        touched, all_contrib["statefip"].eqNullSafe(touched["statefip"]), "left_semi"
-    )
-    cells = _cells_from_contributions(affected)
-    # Built from the stored contributions only, never from the panel table it
-    # replaces, so it is written without a checkpoint in between.
-    rebuilt = panel.features_from_counts(cells).select(*panel.PANEL_COLUMNS)
-    if table_exists(spark, panel_path):
+    new = cut_lineage(_contributions(delivery))
+    parts = new.select("release", *_PART).distinct()
+    content = parts.agg(F.count(F.lit(1)), F.sum(F.xxhash64("release", *_PART).cast("decimal(38,0)"))).first()
+    if content[0]:
+        name = f"{content[0]}x{int(content[1]) % 2**64:016x}"
+        overwrite_partitions(new.withColumn("delivery", F.lit(name)), ledger_path, ["delivery"])
+        known = _known_contributions(read_stored(spark, ledger_path))
+        touched = new.select(F.col("statefip").alias("touched")).distinct()
+        affected = known.join(touched, F.col("statefip").eqNullSafe(F.col("touched")), "left_semi")
+        # Built from the ledger only, never from the panel table it replaces, so it is
+        # written without a checkpoint in between.
+        rebuilt = panel.features_from_counts(_cells_from_contributions(affected)).select(*panel.PANEL_COLUMNS)
         overwrite_partitions(rebuilt, panel_path, ["statefip"])
-    else:
-        write_table(rebuilt, panel_path, ["statefip"])
+    elif not table_exists(spark, panel_path):
+        return panel.state_year_panel(delivery)
     stored = read_stored(spark, panel_path, panel.PANEL_COLUMNS)
     return stored.where(F.col("pct_covered_any").isNotNull())

@@ -449,16 +449,14 @@ def state_change_maps_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def panel_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh the stored panel in two deliveries: the rows loaded before the
-    last load year, then those loaded in it.  A release may have rows in both;
-    what arrives whole is a release's rows of one load month."""
+    """Refresh the stored panel in two deliveries: the rows loaded before the last load
+    year, then those loaded in it."""
     persons = read_persons(spark, data_dir)
-    last = persons.agg(F.max(F.year("loaded_at"))).first()[0]
-    part = F.concat_ws("/", "release_id", F.date_format("loaded_at", "yyyy-MM"))
+    last = persons.agg(F.date_trunc("year", F.max("loaded_at"))).first()[0]
     folder = dataset_folder(spark, data_dir)
-    is_last = F.coalesce(F.year("loaded_at") == F.lit(last), F.lit(True))
-    jobs.refresh_panel(spark, persons.where(~is_last), folder, part)
-    return jobs.refresh_panel(spark, persons.where(is_last), folder, part)
+    is_last = F.coalesce(F.col("loaded_at") >= F.lit(last), F.lit(True))
+    jobs.refresh_panel(spark, persons.where(~is_last), folder)
+    return jobs.refresh_panel(spark, persons.where(is_last), folder)
 
 
 def ingest_person_extract(spark: SparkSession, data_dir: str) -> DataFrame:

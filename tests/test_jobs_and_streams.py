@@ -207,15 +207,41 @@ def test_replayed_stream_batch_repeats_nothing(spark, persons, deliveries, tmp_p
     assert stored.schema == expected.select(*PERSON_COLUMNS).schema
 
 
-def test_release_delivered_in_two_parts_adds_up(spark, persons, tmp_path):
-    part = F.concat_ws("/", "release_id", F.pmod("rec_id", F.lit(2)))
-    halves = [persons.where(F.pmod("rec_id", F.lit(2)) == i) for i in (1, 0)]
-    for delivery in [*halves, halves[0]]:
-        result = jobs.refresh_panel(spark, delivery, str(tmp_path), part)
+@pytest.mark.parametrize("seed", [1, 2])
+def test_any_split_of_the_rows_adds_up(spark, persons, tmp_path, seed):
+    expected = rows_of(panel.state_year_panel(persons), panel.PANEL_COLUMNS)
+    # Rows are dealt at random, so releases, records and copies come apart.
+    place = F.floor(F.rand(seed) * 3)
+    dealt = persons.coalesce(1).withColumn("place", place).checkpoint()
+    parts = [dealt.where(F.col("place") == i).drop("place") for i in range(3)]
+    for i in [2, 0, 2, 1, 0]:
+        result = jobs.refresh_panel(spark, parts[i], str(tmp_path))
+    assert_same_rows(rows_of(result, panel.PANEL_COLUMNS), expected, panel.PANEL_COLUMNS)
+    # All at once after it came in parts.
+    again = jobs.refresh_panel(spark, persons, str(tmp_path))
+    assert_same_rows(rows_of(again, panel.PANEL_COLUMNS), expected, panel.PANEL_COLUMNS)
+    nothing = jobs.refresh_panel(spark, persons.limit(0), str(tmp_path))
+    assert nothing.count() == len(expected)
+    assert jobs.refresh_panel(spark, persons.limit(0), str(tmp_path / "new")).count() == 0
+
+
+def test_refresh_after_a_stop_between_ledger_and_panel(spark, persons, deliveries, tmp_path, monkeypatch):
+    whole = jobs.overwrite_partitions
+
+    def stopped(df, path, keys):
+        if keys == ["statefip"]:
+            raise InterruptedError("stopped")
+        whole(df, path, keys)
+
+    rest = persons.join(deliveries[0].select("release_id").distinct(), "release_id", "left_anti").select(*PERSON_COLUMNS)
+    jobs.refresh_panel(spark, deliveries[0], str(tmp_path))
+    monkeypatch.setattr(jobs, "overwrite_partitions", stopped)
+    with pytest.raises(InterruptedError):
+        jobs.refresh_panel(spark, rest, str(tmp_path))
+    monkeypatch.undo()
+    result = jobs.refresh_panel(spark, rest, str(tmp_path))
     expected = rows_of(panel.state_year_panel(persons), panel.PANEL_COLUMNS)
     assert_same_rows(rows_of(result, panel.PANEL_COLUMNS), expected, panel.PANEL_COLUMNS)
-    folders = [f for f in os.listdir(tmp_path / "panel_parts") if f.startswith("bucket=")]
-    assert len(folders) <= jobs.CONTRIBUTION_BUCKETS
 
 
 def test_write_stopped_before_its_commit_is_no_table(spark, persons, tmp_path):
