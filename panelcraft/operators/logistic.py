@@ -1,17 +1,18 @@
 """Logistic regression with a ridge penalty, on rows counted by pattern.
 
 Rows with the same features and the same level are counted first, so each Newton
-step is one small aggregate: per level the gradient and the cross products of the
-features.  The driver gets one row per level and solves for the features alone;
-the levels' own effects follow from them, since no two levels share a row.
+step is one small job that sums the gradient and the cross products of the features
+by level.  The driver solves for the features alone; the levels' own effects follow
+from them, since no two levels share a row.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,7 +33,9 @@ class LogisticFit:
         """Add the predicted chance of a success."""
         effect = F.coalesce("__effect", F.lit(0.0))
         joined = rows.join(F.broadcast(self.effects.withColumnRenamed("effect", "__effect")), self.level, "left")
-        odds = _linear(self.intercept, self.slopes) + effect
+        odds = F.lit(self.intercept) + effect
+        for feature, slope in self.slopes.items():
+            odds = odds + F.col(feature) * F.lit(slope)
         return joined.withColumn(name, _chance(odds)).drop("__effect")
 
     def coefficients(self) -> DataFrame:
@@ -43,50 +46,47 @@ class LogisticFit:
         return named.union(self.effects.select(F.lit(self.level), self.level, "effect"))
 
 
-def _linear(intercept: float, slopes: dict[str, float]) -> Column:
-    total = F.lit(float(intercept))
-    for name, slope in slopes.items():
-        total = total + F.col(name) * F.lit(float(slope))
-    return total
-
-
 def _chance(odds: Column) -> Column:
     # Never raises e to a positive power, which could overflow.
     small = F.exp(-F.abs(odds))
     return F.when(odds >= 0, 1 / (1 + small)).otherwise(small / (1 + small))
 
 
-def _sums(counts: DataFrame, features: list[str], level: str, n: str, hits: str, slopes, effects) -> list:
-    """Per level: log-likelihood, gradient and cross products at the given coefficients."""
-    spark = counts.sparkSession
+def _sums(counts: DataFrame, features: list[str], level: str, slopes: np.ndarray, effects: dict) -> dict:
+    """Per level: log-likelihood, gradient and cross products at the given coefficients.
+
+    Each task adds up its own rows; the driver gets one row of sums per level and batch.
+    """
     kind = counts.schema[level].dataType.simpleString()
-    known = spark.createDataFrame([(k, float(v)) for k, v in effects.items()], f"{level} {kind}, __effect double")
-    odds = _linear(slopes[0], dict(zip(features, slopes[1:]))) + F.col("__effect")
-    rows = counts.join(F.broadcast(known), level).withColumn("__odds", odds).withColumn("__p", _chance(F.col("__odds")))
-    weight = F.col(n) * F.col("__p") * (1 - F.col("__p"))
-    rest = F.col(hits) - F.col(n) * F.col("__p")
-    log_sum = F.greatest("__odds", F.lit(0.0)) + F.log1p(F.exp(-F.abs("__odds")))
-    terms = [F.lit(1.0), *[F.col(f) for f in features]]
-    products = [weight * terms[i] * terms[j] for i in range(len(terms)) for j in range(i, len(terms))]
-    return rows.groupBy(level).agg(
-        F.sum(F.col(hits) * F.col("__odds") - F.col(n) * log_sum),
-        *[F.sum(rest * t) for t in terms],
-        *[F.sum(p) for p in products],
-    ).collect()
-
-
-def ridge_logistic(
-    counts: DataFrame, features: Sequence[str], level: str, n: str = "n", hits: str = "hits"
-) -> LogisticFit | None:
+    first, second = np.triu_indices(len(slopes))
+
+    def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            n, hits = rows["n"].to_numpy(float), rows["hits"].to_numpy(float)
+            x = np.column_stack([np.ones(len(rows)), rows[features].to_numpy(float)])
+            odds = x @ slopes + rows[level].map(effects).to_numpy(float)
+            chance = 1 / (1 + np.exp(-np.clip(odds, -700, 700)))
+            value = hits * odds - n * np.logaddexp(0, odds)
+            parts = [value[:, None], x * (hits - n * chance)[:, None], x[:, first] * x[:, second] * (n * chance * (1 - chance))[:, None]]
+            sums = pd.DataFrame(np.hstack(parts)).groupby(rows[level].to_numpy()).sum()
+            yield pd.DataFrame({level: sums.index, "sums": list(sums.to_numpy())})
+
+    found: dict = {}
+    for row in counts.mapInPandas(add_up, f"{level} {kind}, sums array<double>").collect():
+        found[row[0]] = found.get(row[0], 0) + np.array(row[1])
+    return found
+
+
+def ridge_logistic(counts: DataFrame, features: Sequence[str], level: str) -> LogisticFit | None:
     """Fit the log-odds of a hit on ``features`` and one effect per ``level``.
 
-    ``counts``: a row per pattern, with ``n`` trials and ``hits`` successes; feature
+    ``counts``: a stored table with a row per pattern, with ``n`` trials and ``hits`` successes; feature
     and level values are not NULL.  Maximises the log-likelihood minus half the sum
     of squared slopes and effects; the intercept is free.  Returns None unless there
     are both successes and failures.
     """
     features, k = list(features), len(features) + 1
-    totals = counts.groupBy(level).agg(F.sum(n), F.sum(hits)).collect()
+    totals = counts.groupBy(level).agg(F.sum("n"), F.sum("hits")).collect()
     trials, successes = sum(r[1] for r in totals), sum(r[2] for r in totals)
     if not 0 < successes < trials:
         return None
@@ -96,8 +96,8 @@ def ridge_logistic(
     upper = np.triu_indices(k)
     step, best = None, -np.inf
     for _ in range(MAX_STEPS):
-        found = {r[0]: r[1:] for r in _sums(counts, features, level, n, hits, slopes, dict(zip(levels, effects)))}
-        sums = np.array([found[v] for v in levels], dtype=float)
+        found = _sums(counts, features, level, slopes, dict(zip(levels, effects)))
+        sums = np.array([found[v] for v in levels])
         value = sums[:, 0].sum() - (slopes[1:] @ slopes[1:] + effects @ effects) / 2
         if step is not None and value < best - 1e-9 * abs(best):
             # Too far: go back half of the way.

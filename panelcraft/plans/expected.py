@@ -54,7 +54,8 @@ def expected_coverage_after_2010(spark: SparkSession, persons: DataFrame, folder
     patterns = cut_lineage(person_patterns(persons))
     traits = [c for c in patterns.columns if c not in ("statefip", "year", "n", "hits")]
     early = patterns.where(F.col("year") <= codes.REFORM_AFTER_YEAR)
-    fit = ridge_logistic(early.groupBy("statefip", *traits).agg(F.sum("n").alias("n"), F.sum("hits").alias("hits")), traits, "statefip")
+    counts = early.groupBy("statefip", *traits).agg(F.sum("n").alias("n"), F.sum("hits").alias("hits"))
+    fit = ridge_logistic(cut_lineage(counts), traits, "statefip")
     if fit is None:
         return spark.createDataFrame([], RESULT_SCHEMA)
     write_table(fit.coefficients().coalesce(1), os.path.join(folder, COEFFICIENTS))
