@@ -27,7 +27,7 @@ MIN_DOCUMENTS = 3
 TOP_WORDS = 200
 WHOLE = 1_000_000_000
 # Counters of a task are passed on when they hold so many words.
-HELD_WORDS = 400_000
+HELD_WORDS = 800_000
 
 # ASCII letters in lower case, other ASCII as a space, all further bytes unchanged.
 _LETTERS = bytes(
