@@ -24,6 +24,7 @@ from panelcraft.plans import (
     models,
     panel,
     quality,
+    report,
     revisions,
     states,
 )
@@ -448,6 +449,12 @@ def state_change_maps_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def study_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return report.study_report_job(
+        spark, read_persons(spark, data_dir), dataset_folder(spark, data_dir)
+    )
+
+
 def panel_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the stored panel in two deliveries: the rows loaded before the last load
     year, then those loaded in it."""

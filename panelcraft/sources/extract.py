@@ -16,11 +16,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from panelcraft.sources.microdata import read_microdata_files
 from panelcraft.sources.store import read_stored, table_exists, write_table
 from panelcraft.sources.tables import PERSON_COLUMNS, PERSONS_SCHEMA, conform
 
 FIRST_YEAR = 2008
 LAST_YEAR = 2018
+CHECKED_SCHEMA = T.StructType([*PERSONS_SCHEMA.fields, T.StructField("failed_check", T.StringType())])
 # Codes allowed in the coverage columns besides NULL.
 COVERAGE_CODES = (1, 2)
 
@@ -66,9 +68,25 @@ def first_failed_check() -> Column:
 
 
 def validate(extract: DataFrame) -> DataFrame:
-    """Typed person columns plus ``failed_check`` (NULL when valid)."""
-    typed = conform(extract, PERSONS_SCHEMA)
-    return typed.withColumn("failed_check", first_failed_check())
+    """Typed person columns plus ``failed_check`` (NULL when valid).
+
+    A row with an unreadable value fails with that value, whatever the other checks say.
+    """
+    failed = first_failed_check()
+    if "unreadable" in extract.columns:
+        failed = F.coalesce(F.concat(F.lit("unreadable: "), "unreadable"), failed)
+        return conform(extract.withColumn("failed_check", failed), CHECKED_SCHEMA)
+    return conform(extract, PERSONS_SCHEMA).withColumn("failed_check", failed)
+
+
+def read_extract_files(spark: SparkSession, paths: list[str], sep: str = ",") -> DataFrame:
+    """Headed extract files as typed rows, with what could not be read in ``unreadable``.
+
+    Columns are found by name in every file.  Empty fields and ``NA`` are NULL; other
+    text that does not parse as its column's type is NULL too, and the first such field
+    of a row is kept as ``column=text``.
+    """
+    return read_microdata_files(spark, paths, PERSONS_SCHEMA, sep, unreadable="unreadable")
 
 
 def ingest_person_extract(
@@ -76,6 +94,8 @@ def ingest_person_extract(
 ) -> DataFrame:
     """Validate the extract and store it in one pass; return the valid rows.
 
+    ``extract`` holds typed person rows, or those of ``read_extract_files``.
+
     Rows go to one table under ``<folder>/extract`` partitioned by
     ``(valid, year)``: ``valid=true`` is the person table, partitioned by
     year, and ``valid=false`` the quarantine with its ``failed_check``.  One
@@ -88,17 +108,16 @@ def ingest_person_extract(
 
 def read_persons_table(spark: SparkSession, folder: str) -> DataFrame:
     """The valid person rows stored by ``ingest_person_extract``."""
-    return read_stored(spark, os.path.join(folder, "extract", "valid=true"), PERSON_COLUMNS)
+    path = os.path.join(folder, "extract", "valid=true")
+    if not table_exists(spark, path):
+        return spark.createDataFrame([], PERSONS_SCHEMA)
+    return read_stored(spark, path, PERSON_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """The rows set aside by ``ingest_person_extract``, with the failed check;
     empty when every row passed."""
     path = os.path.join(folder, "extract", "valid=false")
-    columns = PERSON_COLUMNS + ["failed_check"]
     if not table_exists(spark, path):
-        schema = T.StructType(
-            PERSONS_SCHEMA.fields + [T.StructField("failed_check", T.StringType())]
-        )
-        return spark.createDataFrame([], schema)
-    return read_stored(spark, path, columns)
+        return spark.createDataFrame([], CHECKED_SCHEMA)
+    return read_stored(spark, path, CHECKED_SCHEMA.names)

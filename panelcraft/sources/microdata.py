@@ -43,30 +43,41 @@ def missing_to_null(column: str) -> F.Column:
     return F.when((c == "") | (c == MISSING_TEXT), F.lit(None)).otherwise(c)
 
 
-def cast_by_name(df: DataFrame, schema: T.StructType) -> DataFrame:
+def cast_by_name(df: DataFrame, schema: T.StructType, unreadable: str | None = None) -> DataFrame:
     """Cast text columns to the schema's types, matching columns by name.
 
     Values that do not parse as their type become NULL (``try_cast``), so a
-    typed column never fails the read; validation decides what to do with
-    such rows.  Missing columns raise.
+    typed column never fails the read.  ``unreadable`` names a further column for
+    the first such field of each row, as ``column=text``, so that validation can
+    set the row aside.  Missing columns raise.
     """
     present = set(df.columns)
     missing = [f.name for f in schema.fields if f.name not in present]
     if missing:
         raise ValueError(f"missing columns: {missing}")
-    return df.select(
-        *[
-            missing_to_null(f.name).try_cast(f.dataType).alias(f.name)
+    typed = [missing_to_null(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields]
+    if unreadable:
+        lost = [
+            F.when(
+                missing_to_null(f.name).isNotNull() & missing_to_null(f.name).try_cast(f.dataType).isNull(),
+                F.concat(F.lit(f"{f.name}="), F.col(f.name)),
+            )
             for f in schema.fields
+            if f.dataType != T.StringType()
         ]
-    )
+        typed.append(F.coalesce(*lost).alias(unreadable))
+    return df.select(*typed)
 
 
 def read_microdata(
-    spark: SparkSession, path: str | list[str], schema: T.StructType, sep: str = ","
+    spark: SparkSession,
+    path: str | list[str],
+    schema: T.StructType,
+    sep: str = ",",
+    unreadable: str | None = None,
 ) -> DataFrame:
     """Read headed extract files into typed columns found by name."""
-    return cast_by_name(read_delimited_text(spark, path, sep), schema)
+    return cast_by_name(read_delimited_text(spark, path, sep), schema, unreadable)
 
 
 def _plain_path(uri: str) -> str:
@@ -104,13 +115,17 @@ def group_files_by_header(
 
 
 def read_microdata_files(
-    spark: SparkSession, paths: list[str], schema: T.StructType, sep: str = ","
+    spark: SparkSession,
+    paths: list[str],
+    schema: T.StructType,
+    sep: str = ",",
+    unreadable: str | None = None,
 ) -> DataFrame:
     """Read extract files whose column order may differ from file to file."""
     groups = group_files_by_header(spark, paths, [f.name for f in schema.fields], sep)
     if not groups:
         raise ValueError("no file carries the expected header")
-    parts = [read_microdata(spark, files, schema, sep) for files in groups.values()]
+    parts = [read_microdata(spark, files, schema, sep, unreadable) for files in groups.values()]
     result = parts[0]
     for part in parts[1:]:
         result = result.unionByName(part)

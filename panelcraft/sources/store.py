@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -78,3 +79,42 @@ def read_stored(spark: SparkSession, path: str, columns: list[str] | None = None
     """Read a stored table, with its columns in the given order."""
     df = spark.read.parquet(path)
     return df.select(*columns) if columns else df
+
+
+# A version's folder holds this empty file once all its tables are written.
+PUBLISHED = "_published"
+
+
+def _published_versions(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the complete versions under ``folder``, oldest first."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    names = sorted(status.getPath().getName() for status in fs.listStatus(root) if status.isDirectory())
+    return [n for n in names if fs.exists(jvm.org.apache.hadoop.fs.Path(os.path.join(folder, n, PUBLISHED)))]
+
+
+def publish_together(spark: SparkSession, tables: dict[str, DataFrame], folder: str) -> None:
+    """Store several tables so that readers see all of them change at once.
+
+    Each run writes a new version beside the earlier ones.  Creating one empty file,
+    after all tables are complete, makes it the current version; a run that stops
+    before leaves the former tables in place.  Earlier versions are kept.
+    """
+    done = _published_versions(spark, folder)
+    number = int(done[-1].split("-")[0]) + 1 if done else 1
+    version = os.path.join(folder, f"{number:08d}-{uuid.uuid4().hex[:8]}")
+    for name, df in tables.items():
+        write_table(df, os.path.join(version, name))
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(os.path.join(version, PUBLISHED))
+    marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(marker, False).close()
+
+
+def read_published(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table of the current version under ``folder``."""
+    versions = _published_versions(spark, folder)
+    if not versions:
+        raise FileNotFoundError(f"nothing is published in {folder}")
+    return spark.read.parquet(os.path.join(folder, versions[-1], name))
