@@ -10,7 +10,8 @@ Rows of the sorted suffixes that differ early are told apart first: a boundary
 between rows that share n bytes gives, extended backwards by one byte, boundaries
 between rows that share n + 1.  The expansion goes breadth-first through all
 lengths and stops at ``min_bytes``; rows without a boundary by then share a
-passage of that length.
+passage of that length.  On its way it also tells which rows share ``short_bytes``:
+such passages, of about fifty words, are counted but stay in the text.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from panelcraft.llm.shingles import mixed
 from panelcraft.llm.tables import join_small, stored
 
 MIN_BYTES = 400
+SHORT_BYTES = 250
 # Bytes of an anchor; a power of two.
 ANCHOR = 32
 # Bytes of text in which anchors are sought at once, and that one transform holds.
@@ -106,15 +108,16 @@ def sorted_suffixes(symbols: np.ndarray, depth: int) -> tuple[np.ndarray, np.nda
         known *= 2
 
 
-def repeated_starts(places: list[bytes], min_bytes: int) -> tuple[np.ndarray, np.ndarray]:
-    """Positions whose next ``min_bytes`` bytes start elsewhere too.
+def repeated_starts(places: list[bytes], lengths: tuple[int, ...]) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each length, positions whose next bytes start elsewhere too.
 
     Positions count from the start of all places, with one byte between them.
     The second array numbers the distinct strings, in the order of the first.
+    ``lengths`` ascend from 7.
     """
     text = np.frombuffer(b"\0".join([*places, b""]), dtype=np.uint8).astype(np.uint16) + 1
     text[np.cumsum([len(p) + 1 for p in places]) - 1] = 0
-    rows, bound = sorted_suffixes(text, min_bytes)
+    rows, bound = sorted_suffixes(text, lengths[-1])
     bound = bound.copy()
     before = text[rows - 1]
     by_symbol = np.argsort(before, kind="stable")
@@ -124,10 +127,14 @@ def repeated_starts(places: list[bytes], min_bytes: int) -> tuple[np.ndarray, np
     same = before[by_symbol[1:]] == before[by_symbol[:-1]]
     previous[by_symbol[1:][same]] = by_symbol[:-1][same]
 
-    new = np.flatnonzero(bound)
-    for _ in range(7, min_bytes):
-        if not len(new):
-            break
+    new, found = np.flatnonzero(bound), []
+    for length in range(7, lengths[-1] + 1):
+        if length in lengths:
+            number = np.cumsum(bound)
+            shared = ~bound | np.append(~bound[1:], False)
+            found.append((rows[shared], number[shared]))
+        if not len(new) or length == lengths[-1]:
+            continue
         bounds = np.append(np.flatnonzero(bound), len(rows))
         sizes = bounds[np.searchsorted(bounds, new, side="right")] - new
         begin = np.repeat(new, sizes)
@@ -136,21 +143,22 @@ def repeated_starts(places: list[bytes], min_bytes: int) -> tuple[np.ndarray, np
         reached = extended[inside[previous[inside] < begin]]
         new = np.unique(reached[~bound[reached]])
         bound[new] = True
+    return found
 
-    number = np.cumsum(bound)
-    shared = ~bound | np.append(~bound[1:], False)
-    return rows[shared], number[shared]
 
-
-def covered(places: list[tuple[object, int, bytes]], min_bytes: int) -> list[tuple[object, int, int]]:
-    """Document, start and end of every repeated stretch in the given places.
+def covered(places: list[tuple[object, int, bytes]], lengths: tuple[int, ...]) -> list[tuple[object, int, int, int]]:
+    """Document, start, end and length of string of every repeated stretch in the given places.
 
     The same bytes of the same document may be given more than once; they do not
     count as a repeat of themselves.
     """
+    found = repeated_starts([p[2] for p in places], lengths)
+    return [row for length, (starts, strings) in zip(lengths, found) for row in _stretches(places, length, starts, strings)]
+
+
+def _stretches(places: list, min_bytes: int, starts: np.ndarray, strings: np.ndarray) -> list[tuple]:
     lengths = np.array([len(p[2]) + 1 for p in places])
     offsets = np.cumsum(lengths) - lengths
-    starts, strings = repeated_starts([p[2] for p in places], min_bytes)
     if not len(starts):
         return []
     place = np.searchsorted(offsets, starts, side="right") - 1
@@ -169,22 +177,26 @@ def covered(places: list[tuple[object, int, bytes]], min_bytes: int) -> list[tup
     for begin, end in zip(edges[0::2].tolist(), edges[1::2].tolist()):
         i = int(np.searchsorted(offsets, begin, side="right")) - 1
         doc, start, _ = places[i]
-        out.append((doc, start + begin - int(offsets[i]), start + end - int(offsets[i])))
+        out.append((doc, start + begin - int(offsets[i]), start + end - int(offsets[i]), min_bytes))
     return out
 
 
-def repeated_stretches(texts: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
-    """``doc_id, start, end`` of repeated stretches; they may overlap.
+def repeated_stretches(texts: DataFrame, min_bytes: int = MIN_BYTES, short_bytes: int = SHORT_BYTES) -> DataFrame:
+    """``doc_id, start, end, length`` of stretches of repeated strings; they may overlap.
+
+    ``length`` is that of the strings, ``short_bytes`` or ``min_bytes``.
 
     ``texts``: ``doc_id`` and ``data`` (bytes), no two of them equal.
     """
     kind = texts.schema["doc_id"].dataType.simpleString()
+    lengths = tuple(sorted({short_bytes, min_bytes}))
+    columns = ["doc_id", "start", "end", "length"]
 
     def anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             data, ids = [bytes(t) for t in batch["data"]], batch["doc_id"].to_numpy()
             for part in _in_portions(data):
-                owner, _, key = find_anchors(data[part], min_bytes)
+                owner, _, key = find_anchors(data[part], short_bytes)
                 found = pd.DataFrame({"doc_id": ids[part][owner], "anchor": key})
                 yield found.groupby(["doc_id", "anchor"]).size().reset_index(name="n")
 
@@ -206,7 +218,7 @@ def repeated_stretches(texts: DataFrame, min_bytes: int = MIN_BYTES) -> DataFram
             for doc, data, pairs in zip(batch["doc_id"], batch["data"], batch["meets"]):
                 data, hubs = bytes(data), {p["anchor"]: p["hub"] for p in pairs}
                 last: dict = {}
-                _, places, keys = find_anchors([data], min_bytes)
+                _, places, keys = find_anchors([data], short_bytes)
                 for place, key in zip(places.tolist(), keys.tolist()):
                     if key in hubs:
                         begin, end = max(0, place + ANCHOR - min_bytes), min(len(data), place + min_bytes)
@@ -225,62 +237,78 @@ def repeated_stretches(texts: DataFrame, min_bytes: int = MIN_BYTES) -> DataFram
         for batch in batches:
             for row in batch.itertuples(index=False):
                 if row.hub != hub and size > BLOCK_BYTES:
-                    yield pd.DataFrame(covered(places, min_bytes), columns=["doc_id", "start", "end"])
+                    yield pd.DataFrame(covered(places, lengths), columns=columns)
                     places, size = [], 0
                 hub = row.hub
                 places.append((row.doc_id, row.start, bytes(row.data)))
                 size += len(row.data)
         if places:
-            yield pd.DataFrame(covered(places, min_bytes), columns=["doc_id", "start", "end"])
+            yield pd.DataFrame(covered(places, lengths), columns=columns)
 
     places = join_small(texts, stored(meets, "meets"), "doc_id").mapInPandas(
         cut_places, f"hub {kind}, doc_id {kind}, start long, data binary"
     )
     return places.repartition("hub").sortWithinPartitions("hub").mapInPandas(
-        compare, f"doc_id {kind}, start long, end long"
+        compare, f"doc_id {kind}, start long, end long, length long"
     )
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
+def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, short_bytes: int = SHORT_BYTES) -> DataFrame:
     """Drop every byte covered by a string of ``min_bytes`` bytes that starts elsewhere too.
 
     ``docs``: ``doc_id`` (unique) and ``text``; further columns are ignored.  All
     strings are judged on the original texts, as UTF-8, within one document each.
-    Returns ``doc_id, n_bytes, n_removed, n_spans, kept``; ``kept`` holds the
-    remaining bytes, which may begin or end within a character.  A NULL text is
-    empty.  An empty table gives an empty result.
+    Returns ``doc_id, n_bytes, n_removed, n_spans, kept, n_repeated``; ``kept`` holds the
+    remaining bytes, which may begin or end within a character, and ``n_repeated`` counts
+    the bytes in strings of ``short_bytes``, at most ``min_bytes``, that start elsewhere
+    too.  A NULL text is empty.  An empty table gives an empty result.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("data"))
-    long = texts.where(F.octet_length("data") >= min_bytes)
+    long = texts.where(F.octet_length("data") >= short_bytes)
     # Equal texts repeat each other as a whole; one of them stands for all.
-    digests = long.select("doc_id", F.sha2("data", 256).alias("digest"))
+    digests = long.select("doc_id", F.octet_length("data").alias("size"), F.sha2("data", 256).alias("digest"))
     equal = digests.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
-    copies = stored(digests.join(equal, "digest").select("doc_id", (F.col("doc_id") == F.col("first")).alias("first")), "copies")
+    copies = stored(
+        digests.join(equal, "digest").select("doc_id", "size", (F.col("doc_id") == F.col("first")).alias("first")), "copies"
+    )
     distinct = join_small(long, copies.where("not first").select("doc_id"), "doc_id", "left_anti")
-    whole = copies.select("doc_id", F.lit(0).cast("long").alias("start"), F.lit(1 << 40).alias("end"))
+    whole = copies.select(
+        "doc_id",
+        F.lit(0).cast("long").alias("start"),
+        F.col("size").cast("long").alias("end"),
+        F.when(F.col("size") >= min_bytes, min_bytes).otherwise(short_bytes).cast("long").alias("length"),
+    )
     spans = stored(
-        stored(repeated_stretches(distinct, min_bytes), "stretches")
+        stored(repeated_stretches(distinct, min_bytes, short_bytes), "stretches")
         .union(whole)
         .groupBy("doc_id")
-        .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")),
+        .agg(F.sort_array(F.collect_list(F.struct("start", "end", "length"))).alias("spans")),
         "spans",
     )
 
+    def joined(spans: list) -> list[list[int]]:
+        """Maximal stretches of spans that are in order of their start."""
+        runs: list[list[int]] = []
+        for span in spans:
+            if runs and span["start"] <= runs[-1][1]:
+                runs[-1][1] = max(runs[-1][1], span["end"])
+            else:
+                runs.append([span["start"], span["end"]])
+        return runs
+
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for doc, data, spans in zip(batch["doc_id"], batch["data"], batch["spans"]):
-                data, kept, at, count = bytes(data), [], 0, 0
-                for span in [] if spans is None else spans:
-                    if span["start"] > at or not count:
-                        kept.append(data[at : span["start"]])
-                        count += 1
-                    at = max(at, min(span["end"], len(data)))
-                kept = b"".join([*kept, data[at:]])
-                rows.append((doc, len(data), len(data) - len(kept), count, kept))
-            yield pd.DataFrame(rows, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
+                data, spans = bytes(data), [] if spans is None else spans
+                runs = joined([s for s in spans if s["length"] >= min_bytes])
+                edges = [0, *[at for run in runs for at in run], len(data)]
+                kept = b"".join(data[a:b] for a, b in zip(edges[0::2], edges[1::2]))
+                repeated = sum(b - a for a, b in joined(spans))
+                rows.append((doc, len(data), len(data) - len(kept), len(runs), kept, repeated))
+            yield pd.DataFrame(rows, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept", "n_repeated"])
 
     return join_small(texts, spans, "doc_id", "left").mapInPandas(
-        cut, f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept binary"
+        cut, f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept binary, n_repeated long"
     )

@@ -86,7 +86,17 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What remains of every document without the 400-byte passages that occur elsewhere."""
     cut = repeated_passages.remove_repeats(read_table(spark, data_dir, "documents"))
-    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    # A passage may begin or end within a character, which the text then shows as U+FFFD.
+    text = F.make_valid_utf8(F.col("kept").cast("string"))
+    return cut.select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        "n_spans",
+        F.sha2("kept", 256).alias("kept_sha256"),
+        "n_repeated",
+        text.alias("kept_text"),
+    )
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

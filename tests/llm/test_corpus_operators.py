@@ -83,17 +83,29 @@ def test_sketches_never_hide_a_similar_set():
 
 
 def test_repeated_bytes_match_all_windows(docs):
-    size, texts = 400, {i: (t or "").encode() for i, t in corpus()}
-    seen: dict[bytes, int] = {}
-    for text in texts.values():
-        for at in range(len(text) - size + 1):
-            seen[text[at : at + size]] = seen.get(text[at : at + size], 0) + 1
-    for row in repeated_passages.remove_repeats(docs, size).collect():
-        text = texts[row["doc_id"]]
-        gone = np.zeros(len(text), bool)
-        for at in range(len(text) - size + 1):
-            if seen[text[at : at + size]] > 1:
-                gone[at : at + size] = True
+    more = [(101, " ".join(words(7, 45))), (102, "before " + " ".join(words(7, 45))), (103, "short " * 45), (104, "short " * 45)]
+    texts = {i: (t or "").encode() for i, t in corpus() + more}
+    table = docs.select("doc_id", "text").union(docs.sparkSession.createDataFrame(more, "doc_id long, text string"))
+
+    def repeated(size: int) -> dict[int, np.ndarray]:
+        seen: dict[bytes, int] = {}
+        for text in texts.values():
+            for at in range(len(text) - size + 1):
+                seen[text[at : at + size]] = seen.get(text[at : at + size], 0) + 1
+        found = {i: np.zeros(len(t), bool) for i, t in texts.items()}
+        for i, text in texts.items():
+            for at in range(len(text) - size + 1):
+                if seen[text[at : at + size]] > 1:
+                    found[i][at : at + size] = True
+        return found
+
+    long, short = repeated(400), repeated(250)
+    assert long[101].sum() == 0 < short[101].sum() and short[103].all()
+    rows = repeated_passages.remove_repeats(table, 400, 250).collect()
+    assert len(rows) == len(texts)
+    for row in rows:
+        text, gone = texts[row["doc_id"]], long[row["doc_id"]]
+        assert row["n_repeated"] == short[row["doc_id"]].sum()
         assert bytes(row["kept"]) == bytes(np.frombuffer(text, np.uint8)[~gone])
         assert row["n_spans"] == (np.diff(gone.astype(int), prepend=0) == 1).sum()
 
