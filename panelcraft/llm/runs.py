@@ -94,7 +94,6 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_removed",
         "n_spans",
         F.sha2("kept", 256).alias("kept_sha256"),
-        "n_repeated",
         text.alias("kept_text"),
     )
 
