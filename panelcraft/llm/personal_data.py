@@ -2,16 +2,18 @@
 
 Formats with a strict definition (email and IP addresses, payment cards, phone
 numbers) are always found.  Beyond them, generous patterns propose spans that may
-overlap: numbers in groups, keys, addresses spelled out.  Where the words before a
-proposal name it (a token, a phone number, a checksum), the name decides.  Boosted
-trees score the others by their format.  They learn from named proposals without
-seeing the names, from phone numbers without their plus sign and from ordinary
-numbers; only proposals above a calibrated score are added.
+overlap: numbers in groups, keys, addresses spelled out.  Boosted trees score every
+proposal by its format and by the words before it, which may name it (a token, a phone
+number, a checksum); only proposals above a calibrated score are added.  The trees learn
+from named proposals, from phone numbers without their plus sign and from ordinary
+numbers.  Half of these examples hide the names, so that the format counts too.  Some
+generated examples with names are always among them, since a corpus may hold few.
 """
 
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 from collections.abc import Iterator
 
@@ -25,6 +27,8 @@ KINDS = ("email", "ip", "card", "phone", "other")
 
 # Proposals that the trees are trained on, at most.
 TRAINING_SPANS = 20_000
+# Generated examples that are added to them.
+GENERATED_SPANS = 1_000
 # Share of proposals above the threshold that must be personal data, by held-out rows.
 MIN_PRECISION = 0.995
 
@@ -56,6 +60,10 @@ _ORDINARY_NAME = re.compile(
     r"|\border|\binvoice|\bpages?)" + _LINK,
     re.IGNORECASE,
 )
+# Names of generated examples: of keys that are secret, of contacts, and of ordinary values.
+SECRETS = ["token", "secret", "password", "api_key", "access key", "private key", "bearer"]
+CONTACTS = ["phone", "tel", "mobile number", "fax", "cell phone", "whatsapp", "contact"]
+ORDINARY = ["commit", "checksum", "sha256", "md5", "isbn", "order number", "invoice", "revision", "version", "page"]
 _SIGNS_IN_BRACKETS = re.compile(r"[(\[]at[)\]].*[(\[]dot[)\]]")
 # Dates and book numbers, which are grouped much like phone numbers.
 _DATE_OR_BOOK = re.compile(
@@ -141,8 +149,13 @@ def example(text: str, start: int, end: int) -> bool | None:
     return None if like_phone and not _DATE_OR_BOOK.match(span) else False
 
 
+# Features at the end that tell what the words before a span call it.
+NAME_FEATURES = 3
+
+
 def span_features(text: str, start: int, end: int) -> list[float]:
-    """Format of a span, without a leading plus sign, and digits around it."""
+    """Format of a span, without a leading plus sign, digits around it, and its names."""
+    name = text[max(0, start - 40) : start]
     start += text[start] == "+"
     span, before, after = text[start:end], text[max(0, start - 20) : start], text[end : end + 20]
     digits = sum(c.isdigit() for c in span)
@@ -160,9 +173,41 @@ def span_features(text: str, start: int, end: int) -> list[float]:
         float("(" in span),
         sum(c.isdigit() for c in before),
         sum(c.isdigit() for c in after),
+        float(_DATE_OR_BOOK.match(span) is not None),
+        float(_SIGNS_IN_BRACKETS.search(span) is not None),
+        *[float(p.search(name) is not None) for p in (_SECRET_NAME, _CONTACT_NAME, _ORDINARY_NAME)],
     ]
 
 
+def generated_examples(count: int = GENERATED_SPANS) -> tuple[list[list[float]], list[float]]:
+    """Features of random keys, numbers and spelled-out addresses after a name, and what they are."""
+    pick = random.Random(3)
+    features, personal = [], []
+    while len(personal) < count:
+        key = "".join(pick.choices("0123456789abcdef", k=pick.choice([32, 40, 64])))
+        digits = "".join(pick.choices("0123456789", k=pick.randint(6, 13)))
+        cuts = sorted(pick.sample(range(2, len(digits) - 2), pick.randint(0, min(3, len(digits) - 5))))
+        grouped = pick.choice(" -.").join(digits[a:b] for a, b in zip([0, *cuts], [*cuts, None]))
+        date = f"{pick.randint(1950, 2049)}-{pick.randint(1, 12):02d}-{pick.randint(1, 28):02d}"
+        address = f"{''.join(pick.choices('abcdefghij', k=5))} (at) {''.join(pick.choices('klmnop', k=6))} (dot) org"
+        name, span = pick.choice(
+            [
+                (pick.choice(SECRETS), key),
+                (pick.choice(CONTACTS), grouped),
+                (pick.choice(ORDINARY), key),
+                (pick.choice(ORDINARY), grouped),
+                (pick.choice(["", *CONTACTS]), date),
+                ("some", digits),
+                (pick.choice(["write to", *CONTACTS]), address),
+            ]
+        )
+        text = f"as {name}{pick.choice([' ', ': ', ' = '])}{span} shows"
+        start = text.index(span)
+        features.append(span_features(text, start, start + len(span)))
+        personal.append(float(bool(example(text, start, start + len(span)))))
+    return features, personal
+
+
 class BoostedTrees:
     """Gradient-boosted two-level trees for a yes-or-no answer, calibrated on held-out rows."""
 
@@ -259,7 +304,10 @@ def train(docs: DataFrame, limit: int = TRAINING_SPANS, min_precision: float = M
                 for span, personal in labels.items():
                     if personal is not None:
                         digest = hashlib.blake2b(text[slice(*span)].encode(), digest_size=7).digest()
-                        rows.append((int.from_bytes(digest), float(personal), span_features(text, *span)))
+                        features = span_features(text, *span)
+                        if digest[-1] % 2:
+                            features[-NAME_FEATURES:] = [0.0] * NAME_FEATURES
+                        rows.append((int.from_bytes(digest), float(personal), features))
             yield pd.DataFrame(rows, columns=["pick", "personal", "features"])
 
     rows = (
@@ -271,21 +319,19 @@ def train(docs: DataFrame, limit: int = TRAINING_SPANS, min_precision: float = M
         .limit(limit)
         .collect()
     )
-    if not rows:
-        return BoostedTrees()
-    x, y = np.array([r["features"] for r in rows]), np.array([r["personal"] for r in rows])
+    features, personal = generated_examples()
+    x = np.array([*features, *[r["features"] for r in rows]])
+    y = np.array([*personal, *[r["personal"] for r in rows]])
     return BoostedTrees().fit(x, y, min_precision)
 
 
 def find_spans(text: str, model: BoostedTrees) -> tuple[list[tuple[int, int, str]], list[tuple[int, int, str]]]:
-    """Strict spans, and those together with the proposals named as personal or accepted by the model."""
+    """Strict spans, and those together with the proposals that the model accepts."""
     strict = strict_spans(text)
-    free = {s: named(text, *s) for s in _free(text, proposals(text), strict)}
-    added = [(*s, "other") for s, personal in free.items() if personal]
-    unnamed = [s for s, personal in free.items() if personal is None]
-    if unnamed and np.isfinite(model.threshold):
-        scores = model.score(np.array([span_features(text, *s) for s in unnamed]))
-        added += [(*s, "other") for s, score in zip(unnamed, scores) if score >= model.threshold]
+    free, added = _free(text, proposals(text), strict), []
+    if free and np.isfinite(model.threshold):
+        scores = model.score(np.array([span_features(text, *s) for s in free]))
+        added = [(*s, "other") for s, score in zip(free, scores) if score >= model.threshold]
     return strict, sorted(strict + added, key=lambda s: (s[0], KINDS.index(s[2])))
 
 

@@ -72,7 +72,14 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data found in every document."""
     found = personal_data.find_personal_data(read_table(spark, data_dir, "documents"))
     return found.select(
-        "doc_id", "n_email", "n_ip", "n_card", "n_phone", F.sha2("base_spans", 256).alias("base_sha256"), "spans"
+        "doc_id",
+        "n_email",
+        "n_ip",
+        "n_card",
+        "n_phone",
+        F.sha2("base_spans", 256).alias("base_sha256"),
+        "spans",
+        "redacted",
     )
 
 

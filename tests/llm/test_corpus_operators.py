@@ -178,10 +178,13 @@ def test_repeated_numbers_do_not_crowd_out_other_examples(spark):
     assert np.isfinite(personal_data.train(table, limit=400).threshold)
 
 
-def test_spelled_out_addresses_and_named_numbers_are_personal():
+def test_spelled_out_addresses_and_named_numbers_are_personal(spark):
     # All addresses and numbers are made up for the test.
     text = "jo (at) example (dot) org, tel: 020 555 01 99, ISBN 978-3-16-148410-0, fax 2010-2015"
-    found = personal_data.find_spans(text, personal_data.BoostedTrees())[1]
+    model = personal_data.train(spark.createDataFrame([], "text string"))
+    found = personal_data.find_spans(text, model)[1]
+    # Only the trees decide: without them nothing is added.
+    assert personal_data.find_spans(text, personal_data.BoostedTrees())[1] == []
     assert [text[a:b] for a, b, _ in found] == ["jo (at) example (dot) org", "020 555 01 99"]
 
 
