@@ -22,6 +22,7 @@ _DIGITS = np.frombuffer(b"0123456789abcdef", dtype=np.uint8)
 _NONE = np.uint64(2**64 - 1)
 # For each bin, the rank of every bin as a source to copy from.
 _COPY_RANK = np.random.default_rng(11).permuted(np.tile(np.arange(BINS, dtype=np.int16), (BINS, 1)), axis=1)
+_BIN_SALT = np.random.default_rng(13).integers(1, 2**64, BINS, dtype=np.uint64)
 # Texts shingled at once.
 BATCH = 200
 
@@ -40,7 +41,8 @@ def fingerprint_texts(texts: list[str], width: int = WIDTH) -> list[str]:
             full, empty = np.flatnonzero(bins != _NONE), np.flatnonzero(bins == _NONE)
             if len(empty):
                 bins[empty] = bins[full[_COPY_RANK[np.ix_(empty, full)].argmin(axis=1)]]
-            out.append(_DIGITS[(bins & np.uint64(15)).astype(np.int64)].tobytes().decode())
+            # Bins that hold the same value still get digits that agree by chance independently.
+            out.append(_DIGITS[(mixed(bins ^ _BIN_SALT) & np.uint64(15)).astype(np.int64)].tobytes().decode())
     return out
 
 

@@ -89,7 +89,8 @@ class WordTokenizer(dict):
             return number
         stem = word.rstrip(_MARKS)
         # A mark after any other character may belong to the same token.
-        if stem != word and stem and stem[-1].isalnum():
+        last = stem[-1:] if stem.isascii() else self.tokenizer.normalizer.normalize_str(stem)[-1:]
+        if stem != word and last.isalnum():
             return self.keep(word, self.ids_of(stem) + self.ids_of(word[len(stem) :]))
         return self.keep(word, self.tokenized(word))
 
@@ -119,11 +120,11 @@ def word_tokenizer(path: str) -> WordTokenizer:
     return WordTokenizer(path)
 
 
-def tokenized_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int = 0) -> DataFrame:
+def tokenized_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int = 0, with_ids: bool = False) -> DataFrame:
     """Cut every document's ids, followed by ``end_id``, into pieces of at most ``capacity``.
 
-    Returns ``doc_id, piece, start, length, ids_crc32``; the checksum covers the
-    piece's ids as little-endian 32-bit numbers.
+    Returns ``doc_id, piece, start, length, ids_crc32, ids``; the checksum covers the
+    piece's ids as little-endian 32-bit numbers.  ``ids`` is NULL unless ``with_ids``.
     """
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -136,12 +137,12 @@ def tokenized_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id
                     ids = np.append(ids, end_id).astype("<u4")
                     for piece, start in enumerate(range(0, len(ids), capacity)):
                         held = ids[start : start + capacity]
-                        rows.append((doc, piece, start, len(held), zlib.crc32(held.tobytes())))
-                yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
+                        rows.append((doc, piece, start, len(held), zlib.crc32(held.tobytes()), held.astype("<i4") if with_ids else None))
+                yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32", "ids"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInPandas(
-        cut, f"doc_id {kind}, piece int, start long, length long, ids_crc32 long"
+        cut, f"doc_id {kind}, piece int, start long, length long, ids_crc32 long, ids array<int>"
     )
 
 
@@ -184,16 +185,21 @@ def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray,
     return sequence, offset
 
 
-def pack(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
+def pack(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, end_id: int = 0, with_ids: bool = False) -> DataFrame:
     """Place every document into sequences of at most ``capacity`` tokens.
 
     ``docs``: ``doc_id`` and ``text``; further columns are ignored.  Returns one
     row per piece: ``doc_id, piece, start, length, ids_crc32, sequence_id,
-    offset``.  Pieces of one sequence follow each other without gaps.  A NULL or
+    offset`` and, if asked for, the piece's ``ids``.  Pieces of one sequence follow each
+    other without gaps.  A NULL or
     empty text is a piece that holds only the end id.  Repeated rows are packed
     each for itself.  An empty table gives an empty result.
     """
-    pieces = stored(tokenized_pieces(docs, tokenizer_path, capacity, end_id), "pieces")
+    tokenized = tokenized_pieces(docs, tokenizer_path, capacity, end_id, with_ids)
+    tokenized = tokenized.withColumn("__piece", F.monotonically_increasing_id()) if with_ids else tokenized.drop("ids")
+    whole = stored(tokenized, "pieces")
+    # Only lengths are brought together to be placed.
+    pieces = whole.drop("ids")
     blocks = max(1, -(-pieces.count() // BLOCK_PIECES))
 
     def fill(rows: pd.DataFrame) -> pd.DataFrame:
@@ -203,8 +209,9 @@ def pack(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, end_id: int
 
     block = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(blocks))
     kinds = ", ".join(f"{c} {t}" for c, t in pieces.dtypes)
-    return (
+    placed = (
         pieces.withColumn("block", block)
         .groupBy("block")
         .applyInPandas(fill, f"{kinds}, sequence_id long, offset long")
     )
+    return placed.join(whole.select("__piece", "ids"), "__piece").drop("__piece") if with_ids else placed

@@ -1,10 +1,14 @@
 """Tell good documents from junk by co-training on two views.
 
 One classifier sees only the text's content, the other only its metadata.  Both
-start from the labelled documents.  In each round, each gives its most confident
-verdicts on unlabelled documents to the other as further training rows.  At the
-end both are calibrated on labelled documents that neither was trained on, and
-their combination scores every document.
+start from the labelled documents.  In each round, each gives its confident verdicts
+on all unlabelled documents to the other as further training rows.  At the end both are
+calibrated on labelled documents that neither was trained on, and their combination
+scores every document.
+
+Every step of a fit is one Spark job over the documents' features: each task adds up
+gradients and cross products, and the driver gets their sums, whatever the number of
+documents.
 """
 
 from __future__ import annotations
@@ -12,38 +16,47 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelcraft.llm.tables import stored
+from panelcraft.llm.tables import join_small, stored
 
-# Labelled and unlabelled documents used for training, at most.
-TRAINING_DOCS = 20_000
+# Labelled documents, kept out of training, that the views are calibrated on, at most.
+CALIBRATION_DOCS = 20_000
 ROUNDS = 3
-# Share of the unlabelled documents that a view passes on per round and class,
-# and how sure it must be.
-PASSED_ON = 0.05
+# Steps of a fit in one round, which begins where the last one ended.
+STEPS = 8
+# How sure a view must be of a verdict that it passes on, and how much such verdicts
+# count: less than labels each, and together no more than all labels.
 MIN_CONFIDENCE = 0.95
+PASSED_WEIGHT = 0.3
 # Documents less likely to be good than this are rejected.
 MIN_SCORE = 0.5
 
 TEXT_FEATURES = 10
+# Words are counted in so many groups, by a hash.
+WORD_GROUPS = 64
+VIEWS = ("content", "meta")
 LANGUAGES = ("en", "de", "fr", "es")
 _SYMBOLS = re.compile(r"[^\w\s.,;:'\"()-]")
 _UPPER = re.compile(r"[^\W\d_a-zß-öø-ÿ]")
 
 
 def text_features(text: str) -> list[float]:
-    """How the text is written, from its words, lines and characters."""
+    """How the text is written, from its words, lines and characters, and which words it uses."""
     words = text.split()
     if not words:
-        return [0.0] * TEXT_FEATURES
+        return [0.0] * (TEXT_FEATURES + WORD_GROUPS)
     lines = [line for line in text.split("\n") if line]
     symbols = len(_SYMBOLS.findall(text))
     counts = Counter(words)
+    groups = [0.0] * WORD_GROUPS
+    for word, n in counts.items():
+        groups[crc32(word.encode()) % WORD_GROUPS] += n / len(words)
     return [
         symbols / len(words),
         len(_UPPER.findall(text)) / len(text),
@@ -55,6 +68,7 @@ def text_features(text: str) -> list[float]:
         1 - len(set(lines)) / max(len(lines), 1),
         len(text) / len(words) / 10,
         np.log1p(len(words)) / 10,
+        *groups,
     ]
 
 
@@ -103,75 +117,111 @@ def _linear(x: np.ndarray, beta: np.ndarray) -> np.ndarray:
     return x @ beta[:-1] + beta[-1]
 
 
-def co_train(views: list[np.ndarray], labels: np.ndarray, rounds: int = ROUNDS) -> np.ndarray:
-    """Coefficients over the features of all views side by side, the intercept last.
+def _view_sums(table: DataFrame, betas: list[np.ndarray], teachers: list[np.ndarray] | None) -> dict:
+    """Rows, gradient and cross products of each view, over labels and over the other view's verdicts.
 
-    ``labels`` holds 1, 0 or NaN (unlabelled).  Every fifth labelled row is kept
-    for calibration.
+    Keys are the view and 0 for labelled rows, 1 and 2 for rows that the other view's
+    ``teachers`` coefficients call good and bad.
     """
-    known = np.flatnonzero(~np.isnan(labels))
-    held = known[4::5]
-    trained = np.setdiff1d(known, held)
-    free = np.flatnonzero(np.isnan(labels))
-    taught = [labels.copy() for _ in views]
-    for own in taught:
-        own[held] = np.nan
-    models: list[np.ndarray] = []
-    for turn in range(rounds + 1):
-        models = []
-        for x, own in zip(views, taught):
-            rows = np.flatnonzero(~np.isnan(own))
-            # Verdicts that a view was given count less than given labels.
-            models.append(fit_logistic(x[rows], own[rows], np.where(np.isin(rows, trained), 1.0, 0.3)))
-        if turn == rounds or not len(free):
-            break
-        for i, (x, beta) in enumerate(zip(views, models)):
-            scores = _linear(x[free], beta)
-            sure = np.log(MIN_CONFIDENCE / (1 - MIN_CONFIDENCE))
-            order = np.argsort(scores, kind="stable")
-            few = max(1, int(PASSED_ON * (turn + 1) * len(free)))
-            for picked, verdict in ((order[-few:], 1.0), (order[:few], 0.0)):
-                picked = picked[np.abs(scores[picked]) >= sure]
-                picked = picked[(scores[picked] > 0) == bool(verdict)]
-                for j, own in enumerate(taught):
-                    if j != i:
-                        own[free[picked]] = verdict
-    outputs = np.column_stack([_linear(x, beta) for x, beta in zip(views, models)])
-    final = fit_logistic(np.clip(outputs[held], -10, 10), labels[held], ridge=0.1)
-    parts = [final[i] * beta[:-1] for i, beta in enumerate(models)]
-    offset = final[-1] + sum(final[i] * beta[-1] for i, beta in enumerate(models))
-    return np.append(np.concatenate(parts), offset)
+    sure = np.log(MIN_CONFIDENCE / (1 - MIN_CONFIDENCE))
+
+    def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums: dict = {}
+        for batch in batches:
+            xs = [np.column_stack([np.stack(batch[v].to_numpy()), np.ones(len(batch))]) for v in VIEWS]
+            label = batch["label"].to_numpy(float)
+            free = np.isnan(label)
+            for i, x in enumerate(xs):
+                parts = [(~free & ~batch["held"].to_numpy(bool), label)]
+                if teachers:
+                    verdict = xs[1 - i] @ teachers[1 - i]
+                    parts += [(free & (verdict >= sure), 1.0), (free & (verdict <= -sure), 0.0)]
+                for part, (rows, truth) in enumerate(parts):
+                    own = x[rows]
+                    p = 1 / (1 + np.exp(-np.clip(own @ betas[i], -30, 30)))
+                    rest = (truth[rows] if part == 0 else truth) - p
+                    cross = (own * np.maximum(p * (1 - p), 1e-6)[:, None]).T @ own
+                    found = np.concatenate([[len(own)], rest @ own, cross[np.triu_indices(x.shape[1])]])
+                    sums[i, part] = sums.get((i, part), 0) + found
+        for (i, part), found in sums.items():
+            yield pd.DataFrame({"view": [i], "part": [part], "sums": [found]})
+
+    rows = (
+        table.select(*VIEWS, "label", "held")
+        .mapInPandas(add_up, "view int, part int, sums array<double>")
+        .select("view", "part", F.posexplode("sums").alias("place", "value"))
+        .groupBy("view", "part", "place")
+        .agg(F.sum("value").alias("value"))
+        .toPandas()
+    )
+    return {key: g.sort_values("place")["value"].to_numpy() for key, g in rows.groupby(["view", "part"])}
+
+
+def co_train(table: DataFrame, sizes: list[int], rounds: int = ROUNDS) -> list[np.ndarray]:
+    """Coefficients of each view's classifier, the intercept last.
+
+    ``table`` is stored and holds the features of the VIEWS, of the given ``sizes``,
+    ``label`` (1, 0 or NULL) and ``held``, which keeps a labelled row out of training.
+    """
+    betas, teachers = [np.zeros(n + 1) for n in sizes], None
+    for _ in range(rounds + 1):
+        for _ in range(STEPS):
+            sums, largest = _view_sums(table, betas, teachers), 0.0
+            for i, beta in enumerate(betas):
+                k = len(beta)
+                ridge = np.append(np.full(k - 1, 1e-2), 1e-6)
+                gradient, cross = -ridge * beta, np.diag(ridge)
+                labelled = sums[i, 0][0]
+                for part in range(3):
+                    if (i, part) in sums and sums[i, part][0]:
+                        found = sums[i, part]
+                        weight = 1.0 if part == 0 else PASSED_WEIGHT * min(1.0, labelled / found[0])
+                        upper = np.zeros((k, k))
+                        upper[np.triu_indices(k)] = found[1 + k :]
+                        cross += weight * (upper + np.triu(upper, 1).T)
+                        gradient += weight * found[1 : 1 + k]
+                step = np.clip(np.linalg.solve(cross, gradient), -20, 20)
+                beta += step
+                largest = max(largest, np.abs(step).max())
+            if largest < 0.01:
+                break
+        teachers = [beta.copy() for beta in betas]
+    return betas
 
 
 def score_quality(
-    docs: DataFrame, labels: DataFrame, max_training: int = TRAINING_DOCS, carried: tuple[str, ...] = ()
+    docs: DataFrame, labels: DataFrame, max_calibration: int = CALIBRATION_DOCS, carried: tuple[str, ...] = ()
 ) -> DataFrame:
     """Probability that each document is good.
 
     ``docs``: ``doc_id``, ``text``, ``lang``, ``source``, ``n_chars``; ``labels``:
     ``doc_id`` and ``quality`` (1 good, 0 bad).  Further columns are ignored.
-    Returns ``doc_id``, the ``carried`` columns of ``docs``, ``score`` and ``keep``.  The classifiers are fitted on at most
-    ``max_training`` labelled and as many unlabelled documents, chosen by a hash
-    of their ids; all documents are scored.  A document without words is scored
-    like any other.  With fewer than 20 labels of either kind all are kept with a
-    score of NULL.
+    Returns ``doc_id``, the ``carried`` columns of ``docs``, ``score`` and ``keep``.  All
+    documents take part in the training and are scored; about every fifth labelled one
+    is kept out of it, and at most ``max_calibration`` of these, chosen by a hash of
+    their ids, calibrate the result.  A document without words is scored like any
+    other.  With fewer than 20 labels of either kind, or none of a kind to calibrate
+    with, all are kept with a score of NULL.
     """
-    views = stored(document_views(docs, *carried), "views")
     known = labels.where("quality is not null").groupBy("doc_id").agg(F.max("quality").cast("double").alias("label"))
-    ordered = views.join(known, "doc_id", "left").select(
-        F.xxhash64("doc_id").alias("pick"), "label", "content", "meta"
+    pick = F.xxhash64("doc_id")
+    held = F.col("label").isNotNull() & (F.pmod(pick, F.lit(5)) == 0)
+    views = stored(
+        join_small(document_views(docs, *carried), stored(known, "labels"), "doc_id", "left").withColumn("held", held),
+        "views",
     )
-    rows = [
-        r
-        for part in ("label is not null", "label is null")
-        for r in ordered.where(part).orderBy("pick").limit(max_training).collect()
-    ]
-    truth = np.array([np.nan if r["label"] is None else r["label"] for r in rows], dtype=float)
-    if min((truth == 1).sum(), (truth == 0).sum()) < 20:
+    counts = views.agg(F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)).first()
+    calibration = views.where("held").orderBy(pick).limit(max_calibration).select("label", *VIEWS).collect()
+    truth = np.array([r["label"] for r in calibration])
+    if min(counts) < 20 or len(set(truth)) < 2:
         return views.select("doc_id", *carried, F.lit(None).cast("double").alias("score"), F.lit(True).alias("keep"))
-    beta = co_train([np.array([r[v] for r in rows]) for v in ("content", "meta")], truth)
-    joined = F.concat("content", "meta")
-    weighted = F.zip_with(joined, F.array(*[F.lit(float(b)) for b in beta[:-1]]), lambda a, b: a * b)
-    total = F.aggregate(weighted, F.lit(float(beta[-1])), lambda a, b: a + b)
+    betas = co_train(views, [len(calibration[0][v]) for v in VIEWS])
+    outputs = np.column_stack([_linear(np.array([r[v] for r in calibration]), b) for v, b in zip(VIEWS, betas)])
+    final = fit_logistic(np.clip(outputs, -10, 10), truth, ridge=0.1)
+    weights = np.concatenate([final[i] * beta[:-1] for i, beta in enumerate(betas)])
+    offset = float(final[-1] + sum(final[i] * beta[-1] for i, beta in enumerate(betas)))
+    joined = F.concat(*VIEWS)
+    weighted = F.zip_with(joined, F.array(*[F.lit(float(b)) for b in weights]), lambda a, b: a * b)
+    total = F.aggregate(weighted, F.lit(offset), lambda a, b: a + b)
     score = 1 / (1 + F.exp(-total))
     return views.select("doc_id", *carried, score.alias("score")).withColumn("keep", F.col("score") >= MIN_SCORE)

@@ -122,13 +122,14 @@ def test_packed_pieces_hold_the_tokenizers_ids(docs):
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     tokenizer = Tokenizer.from_file(path)
-    rows = packing.pack(docs, path, capacity=256).collect()
+    rows = packing.pack(docs, path, capacity=256, with_ids=True).collect()
     found = {(r["doc_id"], r["piece"]): r for r in rows}
     for i, text in corpus():
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 0], "<u4")
         for start in range(0, len(ids), 256):
             row = found.pop((i, start // 256))
             assert (row["start"], row["ids_crc32"]) == (start, zlib.crc32(ids[start : start + 256].tobytes()))
+            assert row["ids"] == ids[start : start + 256].tolist()
     assert not found
     ends: dict[int, int] = {}
     for r in sorted(rows, key=lambda r: (r["sequence_id"], r["offset"])):
@@ -140,7 +141,7 @@ def test_packed_pieces_hold_the_tokenizers_ids(docs):
 def test_word_tokenizer_agrees_on_unusual_words():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     mine = packing.WordTokenizer(path)
-    texts = ["don't, it's... 'sup", "ΣΑΣ ας İ", "a<|endoftext|>b", "x²y½ 12,345 a_b", "\x1c a\x1db", "日本。ab́c!"]
+    texts = ["don't, it's... 'sup", "ΣΑΣ ας İ", "a<|endoftext|>b", "x²y½ 12,345 a_b", "\x1c a\x1db", "日本。ab́c!", "BİTTİ. (İ) Σ."]
     for text, ids in zip(texts, mine.encode(texts)):
         assert ids.tolist() == mine.tokenizer.encode(text, add_special_tokens=False).ids
 
@@ -225,6 +226,8 @@ def test_rows_with_repeated_or_missing_ids_are_dropped_one_by_one(spark, tmp_pat
 def test_fingerprints_estimate_similarity(spark):
     base = words(1, 1000)
     pairs = [(" ".join(base), " ".join(base[:500] + words(2, 500)), 1 / 3), ("", None, 1.0), ("a b", "", 0.0)]
+    # Texts of a single shingle, all different.
+    pairs += [(f"one text {i}", f"another text {i}", 0.0) for i in range(200)]
     table = spark.createDataFrame(pairs, "a string, b string, expected double")
     for r in table.select("expected", likeness(fingerprint("a"), fingerprint("b")).alias("got")).collect():
         assert r["got"] == pytest.approx(r["expected"], abs=0.12)
