@@ -74,8 +74,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Place the documents' tokens in sequences of SEQUENCE_TOKENS tokens."""
-    return pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), SEQUENCE_TOKENS)
+    """Place the documents' tokens in sequences of SEQUENCE_TOKENS tokens.
+
+    The pieces of a sequence, joined in the order of their offsets, are its token ids.
+    """
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return pack(docs, path, SEQUENCE_TOKENS, with_ids=True)
 
 
 STAGES = [
