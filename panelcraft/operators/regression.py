@@ -21,6 +21,9 @@ Two-way fixed effects (Frisch-Waugh-Lovell, exact for unbalanced panels):
    disconnected panel is handled through the rank), then solve for the
    slopes on a unit-diagonal scaling.
 
+Where both dimensions have too many levels for that matrix, conjugate gradients take the
+effects out instead (``panelcraft.operators.absorption``).
+
 Products are taken of deviations from group means, never of raw values, so
 the sums stay well conditioned.
 """
@@ -37,15 +40,18 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from panelcraft.operators.absorption import linked_sets, two_key_effects
 from panelcraft.operators.distributions import (
     f_upper_tail,
     significance_stars,
     t_quantile,
     t_two_sided_p,
 )
+from panelcraft.session import cut_lineage
 
-# Largest number of indicator levels the exact estimator accepts for the
-# smaller panel dimension; the driver-side matrix has this many rows.
+# Largest number of indicator levels the direct estimator accepts for the
+# smaller panel dimension; the driver-side matrix has this many rows.  Panels
+# beyond it are solved iteratively.
 MAX_DUMMY_LEVELS = 4000
 # A regressor whose variation left after the effects and earlier regressors
 # is below this fraction of its own variation is treated as collinear.
@@ -672,7 +678,10 @@ def fixed_effects_many(
     if not unit_levels:
         raise ValueError("empty sample: every row has a NULL key, response or regressor")
     if min(len(unit_levels), len(time_levels)) > max_dummy_levels:
-        raise ValueError(f"both panel dimensions have more than {max_dummy_levels} levels")
+        return {
+            name: _fit_many_levels(stacked, i, y, list(specs[name]), unit, time, cols, weight)
+            for i, name in enumerate(names)
+        }
     if len(time_levels) <= len(unit_levels):
         absorbed, dummied, levels, absorbed_seen = unit, time, time_levels, len(unit_levels)
     else:
@@ -763,6 +772,23 @@ def fixed_effects_many(
     return fits
 
 
+def independent_columns(products: np.ndarray, raw: np.ndarray) -> list[int]:
+    """Positions of the regressors that neither the effects nor earlier regressors determine.
+
+    ``products``: their cross products with the effects taken out; ``raw``: each one's
+    variation before that.
+    """
+    chosen: list[int] = []
+    for j in range(len(products)):
+        left = products[j, j]
+        if chosen:
+            cross = products[chosen, j]
+            left = left - cross @ np.linalg.solve(products[np.ix_(chosen, chosen)], cross)
+        if left > COLLINEAR_TOLERANCE * max(raw[j], 0.0) and left > 0:
+            chosen.append(j)
+    return chosen
+
+
 def _solve(per_level, levels, own, m, *, y, xs, unit, time, absorbed, dummied, sample):
     """Solve one model from its per-level sums (driver side, small)."""
     n = int(sum(r["__c"] for r in per_level.values()))
@@ -776,7 +802,6 @@ def _solve(per_level, levels, own, m, *, y, xs, unit, time, absorbed, dummied, s
         n_units, n_periods = n_absorbed, n_dummied
     else:
         n_units, n_periods = n_dummied, n_absorbed
-    cols = [y if pos == len(own) - 1 else xs[pos] for pos in range(len(own))]
     mo, L = len(own), len(levels)
     # Total variation of each column around its mean: the yardstick for
     # deciding that a regressor has no variation left (collinearity).
@@ -810,23 +835,84 @@ def _solve(per_level, levels, own, m, *, y, xs, unit, time, absorbed, dummied, s
         s = zz - dz.T @ dd_pinv @ dz
     else:
         rank_d, dd_pinv, s = 0, np.zeros((0, 0)), zz
-    effects_rank = n_absorbed + rank_d
+    return _fitted(
+        s,
+        raw,
+        dd_pinv @ dz,
+        levels,
+        y=y,
+        xs=xs,
+        unit=unit,
+        time=time,
+        absorbed=absorbed,
+        dummied=dummied,
+        sample=sample,
+        n_obs=n,
+        n_units=n_units,
+        n_periods=n_periods,
+        effects_rank=n_absorbed + rank_d,
+    )
+
+
+def _fit_many_levels(stacked, index, y, xs, unit, time, cols, weight) -> FixedEffectsFit:
+    """Fit one model of a panel whose dimensions both have very many levels."""
+    own = [*xs, y]
+    sample = stacked.where(F.col("__model") == index).select(unit, time, *[F.col(c) for c in dict.fromkeys(own)], "__w")
+    rows = cut_lineage(sample)
+    products = [(a, b) for a in range(len(own)) for b in range(a, len(own))]
+    w = F.col("__w")
+    totals = rows.agg(
+        F.count(F.lit(1)),
+        F.count_distinct(unit),
+        F.count_distinct(time),
+        F.count_distinct(unit, time),
+        F.sum(w),
+        *[F.sum(w * F.col(c)) for c in own],
+        *[F.sum(w * F.col(c) * F.col(c)) for c in own],
+    ).first()
+    n, n_units, n_periods, n_keys, total_weight = totals[:5]
+    if n == 0:
+        raise ValueError("empty sample: every row has a NULL key, response or regressor")
+    if n_keys < n:
+        raise ValueError(f"repeated ({unit}, {time}) key in the regression sample")
+    sums, squares = np.array(totals[5 : 5 + len(own)]), np.array(totals[5 + len(own) :])
+    absorbed, dummied = (unit, time) if n_periods <= n_units else (time, unit)
+    found = two_key_effects(rows, dict.fromkeys(own), absorbed, dummied, "__w")
+    left = found.residuals(rows, list(dict.fromkeys(own)))
+    values = left.agg(*[F.sum(w * F.col(own[a]) * F.col(own[b])) for a, b in products]).first()
+    s = np.zeros((len(own), len(own)))
+    for (a, b), value in zip(products, values):
+        s[a, b] = s[b, a] = value
+    fit = _fitted(
+        s,
+        np.maximum(squares - sums**2 / total_weight, 0.0),
+        found.effects[own].to_numpy(),
+        list(found.effects.index),
+        y=y,
+        xs=xs,
+        unit=unit,
+        time=time,
+        absorbed=absorbed,
+        dummied=dummied,
+        sample=rows.drop("__w"),
+        n_obs=n,
+        n_units=n_units,
+        n_periods=n_periods,
+        effects_rank=n_units + n_periods - linked_sets(rows, absorbed, dummied),
+    )
+    fit.stacked, fit.model_index, fit.columns, fit.weight = stacked, index, cols, weight
+    return fit
+
 
+def _fitted(s, raw, effects, levels, *, xs, n_obs, effects_rank, **described) -> FixedEffectsFit:
+    """Solve for the slopes from ``s``, the cross products of regressors and response with
+    both effects taken out.  ``effects`` has each level's effect on each of them."""
     k_all = len(xs)
     sxx, sxy, syy = s[:k_all, :k_all], s[:k_all, k_all], float(s[k_all, k_all])
-    chosen: list[int] = []
-    for j in range(k_all):
-        left = sxx[j, j]
-        if chosen:
-            sub = sxx[np.ix_(chosen, chosen)]
-            cross = sxx[chosen, j]
-            left = left - cross @ np.linalg.solve(sub, cross)
-        scale = max(raw[j], 0.0)
-        if left > COLLINEAR_TOLERANCE * scale and left > 0:
-            chosen.append(j)
+    chosen = independent_columns(sxx, raw)
 
     k = len(chosen)
-    df_resid = n - effects_rank - k
+    df_resid = n_obs - effects_rank - k
     if df_resid <= 0:
         raise ValueError(f"no residual degrees of freedom (df = {df_resid})")
 
@@ -855,41 +941,27 @@ def _solve(per_level, levels, own, m, *, y, xs, unit, time, absorbed, dummied, s
             t_value[j] = t
             p_value[j] = _finite(t_two_sided_p(t, df_resid))
 
-    column_effects: dict = {}
-    level_effects: dict = {}
-    if L:
-        for pa, name in enumerate(cols):
-            g_col = dd_pinv @ dz[:, pa]
-            column_effects[name] = {levels[i]: float(g_col[i]) for i in range(L)}
-        full_beta = np.zeros(k_all)
-        for pos, j in enumerate(chosen):
-            full_beta[j] = beta[pos]
-        gamma = dd_pinv @ (dz[:, k_all] - dz[:, :k_all] @ full_beta)
-        level_effects = {levels[i]: float(gamma[i]) for i in range(L)}
-
+    full_beta = np.zeros(k_all)
+    full_beta[chosen] = beta
+    own_effects = effects[:, k_all] - effects[:, :k_all] @ full_beta
     return FixedEffectsFit(
-        y=y,
         xs=xs,
-        unit=unit,
-        time=time,
         estimate=estimate,
         std_error=std_error,
         t_value=t_value,
         p_value=p_value,
-        n_obs=n,
-        n_units=n_units,
-        n_periods=n_periods,
+        n_obs=n_obs,
         rss=rss,
         tss=max(syy, 0.0),
         df_model=k,
         df_resid=df_resid,
         effects_rank=effects_rank,
-        sample=sample,
-        absorbed=absorbed,
-        dummied=dummied,
-        level_effects=level_effects,
-        column_effects=column_effects,
+        level_effects=dict(zip(levels, own_effects.tolist())),
+        column_effects={
+            name: dict(zip(levels, effects[:, pos].tolist())) for pos, name in enumerate([*xs, described["y"]])
+        },
         xx_inverse=inv if k else None,
+        **described,
     )
 
 

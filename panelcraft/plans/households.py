@@ -4,14 +4,19 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from panelcraft.functions.logic import indicator
+from panelcraft.operators.absorption import two_key_effects
+from panelcraft.operators.regression import independent_columns
 from panelcraft.operators.versions import latest_by_key
 from panelcraft.plans import codes, states
 from panelcraft.plans.quality import VERSION_ORDER
+from panelcraft.session import cut_lineage
 
 
 def household_coverage(persons: DataFrame) -> DataFrame:
@@ -139,3 +144,63 @@ def coverage_change_decomposition(persons: DataFrame) -> DataFrame:
         ((share_last - share_first) * (first + last) / 2).alias("mix_effect"),
         ((last - first) * (share_first + share_last) / 2).alias("rate_effect"),
     )
+
+
+def within_household_coverage(persons: DataFrame) -> DataFrame:
+    """How sex, marriage, college and low income go with coverage among people living together.
+
+    Least squares on current records of 100 if insured, else 0, with one effect per
+    household and one per state and age, so only differences between members of a
+    household count; a person living alone adds to ``n`` only.  Standard errors are
+    clustered by household.  Returns four rows ``term, n, estimate, std_error``; both
+    figures are NULL for a term that the effects or earlier terms determine.
+    """
+    traits = {
+        "male": F.col("sex") == codes.MALE,
+        "married": F.col("marst") < codes.MARRIED_BELOW,
+        "college": F.col("educ") == codes.COLLEGE_FOUR_YEARS,
+        "low_income": F.col("inctot") < codes.LOW_INCOME_BELOW,
+    }
+    terms, used = list(traits), ["statefip", "age", "sex", "marst", "educ", "inctot"]
+    needed = persons.select("rec_id", *VERSION_ORDER, "year", "serial", "hcovany", *used)
+    known = latest_by_key(needed, "rec_id", VERSION_ORDER).dropna(subset=used)
+    rows = cut_lineage(
+        known.where(codes.insured() | codes.uninsured()).select(
+            F.struct("year", "serial").alias("household"),
+            F.concat_ws(":", "statefip", "age").alias("state_age"),
+            *[indicator(test).cast("double").alias(name) for name, test in traits.items()],
+            (100.0 * indicator(codes.insured())).alias("y"),
+        )
+    )
+    columns = [*terms, "y"]
+    products = [(a, b) for i, a in enumerate(columns) for b in columns[i:]]
+
+    def cross_products(table: DataFrame) -> tuple[int, np.ndarray]:
+        sums = table.agg(F.count(F.lit(1)), *[F.sum(F.col(a) * F.col(b)) for a, b in products]).first()
+        matrix = np.zeros((len(columns), len(columns)))
+        for (a, b), value in zip(products, sums[1:]):
+            i, j = columns.index(a), columns.index(b)
+            matrix[i, j] = matrix[j, i] = value or 0.0
+        return sums[0], matrix
+
+    n, before = cross_products(rows)
+    figures = {}
+    if n:
+        left = cut_lineage(two_key_effects(rows, columns, "household", "state_age").residuals(rows, columns))
+        matrix = cross_products(left)[1]
+        kept = independent_columns(matrix[:-1, :-1], np.diag(before)[:-1])
+        if kept:
+            inverse = np.linalg.inv(matrix[np.ix_(kept, kept)])
+            slopes = inverse @ matrix[kept, -1]
+            error = F.col("y") - sum(F.col(terms[j]) * F.lit(float(b)) for j, b in zip(kept, slopes))
+            # What a household adds to the error of each estimate.
+            parts = [
+                F.sum(error * sum(F.col(terms[j]) * F.lit(float(v)) for j, v in zip(kept, row))).alias(f"part{i}")
+                for i, row in enumerate(inverse)
+            ]
+            squares = left.groupBy("household").agg(*parts).agg(*[F.sum(F.col(f"part{i}") ** 2) for i in range(len(kept))])
+            figures = {j: (float(b), math.sqrt(v)) for j, b, v in zip(kept, slopes, squares.first())}
+    return persons.sparkSession.createDataFrame(
+        [(name, n, *figures.get(j, (None, None))) for j, name in enumerate(terms)],
+        "term string, n long, estimate double, std_error double",
+    )

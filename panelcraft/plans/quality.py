@@ -14,7 +14,7 @@ reduced before it is shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcraft.operators.joins import sized_join
@@ -205,3 +205,64 @@ def code_frequencies(persons: DataFrame, code_labels: DataFrame) -> DataFrame:
         "label",
         F.col("label").isNotNull().alias("in_codebook"),
     )
+
+
+def delivery_code_drift(persons: DataFrame) -> DataFrame:
+    """How far each delivery's mix of codes departs from the year's other deliveries.
+
+    One row per delivery (release and year) and coded column, over distinct rows; NULL is
+    a code of its own.  ``distance`` is the share of rows that would have to change their
+    code for both mixes to agree, ``chi_square`` with ``df`` tests whether they do, and
+    ``main_code`` is the code most over-represented in the delivery (the smallest of
+    equals).  The three are NULL for a year's only delivery.
+
+    Codes that a delivery lacks need no rows of their own: only their number of rows
+    counts, which is what the delivery's codes leave of the year.  Counts are compared as
+    whole numbers, so equal shares tie exactly.
+    """
+    columns = ["statefip", *codes.CODED_COLUMNS]
+    counts = (
+        distinct_rows(persons, ROW_IDENTITY)
+        .unpivot(["release_id", "year"], columns, "column_name", "code")
+        .groupBy("year", "column_name", "release_id", "code")
+        .agg(F.count(F.lit(1)).cast("decimal(19,0)").alias("c"))
+    )
+    # One row per delivery, column and code from here on.
+    of_year, of_delivery = ["year", "column_name"], ["year", "column_name", "release_id"]
+
+    def total(*keys):
+        return F.sum("c").over(Window.partitionBy(*keys)).cast("decimal(19,0)")
+
+    c, n, all_c, all_n = (F.col(name) for name in ("c", "n", "all_c", "all_n"))
+    compared = (
+        counts.withColumn("all_c", total(*of_year, "code"))
+        .withColumn("all_n", total(*of_year))
+        .withColumn("n", total(*of_delivery))
+        .withColumn("first", F.row_number().over(Window.partitionBy(*of_year, "code").orderBy("release_id")) == 1)
+        .withColumn("df", F.count_if("first").over(Window.partitionBy(*of_year)) - 1)
+        # The difference of both shares, times n * (all_n - n).
+        .withColumn("excess", c * all_n - all_c * n)
+    )
+    excess = F.col("excess")
+    drift = compared.groupBy("release_id", "year", "column_name").agg(
+        F.first("n").alias("n"),
+        F.first("all_n").alias("all_n"),
+        F.first("df").alias("df"),
+        (F.first("all_n") - F.sum("all_c")).cast("double").alias("lacking"),
+        F.sum(F.abs(excess)).cast("double").alias("gaps"),
+        F.sum(excess.cast("double") * excess.cast("double") / all_c.cast("double")).alias("squares"),
+        F.max(F.struct("excess", F.col("code").isNotNull().alias("known"), (-F.col("code")).alias("code"))).alias("main"),
+    )
+    own, rest = n.cast("double"), (all_n - n).cast("double")
+    has_rest, lacking = rest > 0, F.col("lacking")
+    return drift.select(
+        "release_id",
+        "year",
+        "column_name",
+        n.cast("long").alias("n"),
+        (all_n - n).cast("long").alias("n_rest"),
+        F.when(has_rest, F.try_divide(F.col("gaps") + own * lacking, 2 * own * rest)).alias("distance"),
+        F.when(has_rest, F.try_divide(F.col("squares") + own * own * lacking, own * rest)).alias("chi_square"),
+        "df",
+        F.when(has_rest, -F.col("main.code")).alias("main_code"),
+    )

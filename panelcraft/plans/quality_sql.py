@@ -131,7 +131,37 @@ FROM (SELECT DISTINCT rec_id, release_id, year, hcovany FROM persons)
 GROUP BY year, hcovany
 """
 
+DELIVERY_CODE_DRIFT = """
+WITH rows_of AS (SELECT DISTINCT * FROM persons),
+values_of AS (
+  SELECT release_id, year, unnest([
+    {'name': 'statefip', 'code': statefip}, {'name': 'sex', 'code': sex}, {'name': 'marst', 'code': marst},
+    {'name': 'race', 'code': race}, {'name': 'educ', 'code': educ}, {'name': 'hcovany', 'code': hcovany},
+    {'name': 'hinscaid', 'code': hinscaid}, {'name': 'hinscare', 'code': hinscare}]) AS v
+  FROM rows_of
+),
+counted AS (SELECT release_id, year, v.name AS column_name, v.code AS code, count(*) AS c FROM values_of GROUP BY ALL),
+of_year AS (SELECT year, column_name, code, sum(c) AS all_c FROM counted GROUP BY ALL),
+deliveries AS (SELECT release_id, year, column_name, sum(c) AS n FROM counted GROUP BY ALL),
+every AS (
+  SELECT d.release_id, d.year, d.column_name, y.code, d.n::DOUBLE AS n, coalesce(k.c, 0)::DOUBLE AS c,
+         y.all_c::DOUBLE AS all_c, (sum(y.all_c) OVER (PARTITION BY d.release_id, d.year, d.column_name))::DOUBLE AS all_n
+  FROM deliveries d JOIN of_year y USING (year, column_name)
+  LEFT JOIN counted k ON k.release_id = d.release_id AND k.year = d.year AND k.column_name = d.column_name
+    AND k.code IS NOT DISTINCT FROM y.code
+)
+SELECT release_id, year, column_name, any_value(n)::BIGINT AS n, any_value(all_n - n)::BIGINT AS n_rest,
+       CASE WHEN any_value(all_n - n) > 0 THEN sum(abs(c / n - (all_c - c) / nullif(all_n - n, 0))) / 2 END AS distance,
+       CASE WHEN any_value(all_n - n) > 0 THEN sum((c - n * all_c / all_n) ** 2 / (n * all_c / all_n)
+         + (all_c - c - (all_n - n) * all_c / all_n) ** 2 / nullif((all_n - n) * all_c / all_n, 0)) END AS chi_square,
+       count(*) - 1 AS df,
+       CASE WHEN any_value(all_n - n) > 0
+         THEN first(code ORDER BY c * all_n - all_c * n DESC, code ASC NULLS LAST) END AS main_code
+FROM every GROUP BY release_id, year, column_name
+"""
+
 QUALITY_SQL = {
+    "delivery_code_drift": DELIVERY_CODE_DRIFT,
     "distinct_person_rows": DISTINCT_PERSON_ROWS,
     "current_person_records": CURRENT_PERSON_RECORDS,
     "current_state_year_panel": CURRENT_STATE_YEAR_PANEL,

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from panelcraft.operators.panel_checks import describe_panel, profile_columns
 from panelcraft.plans import (
+    age_step,
     completion,
     coverage,
     event_study,
@@ -25,6 +26,7 @@ from panelcraft.plans import (
     panel,
     quality,
     report,
+    response,
     revisions,
     states,
 )
@@ -412,6 +414,22 @@ def coverage_change_decomposition(spark: SparkSession, data_dir: str) -> DataFra
     return households.coverage_change_decomposition(read_persons(spark, data_dir))
 
 
+def within_household_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return households.within_household_coverage(read_persons(spark, data_dir))
+
+
+def medicare_age_step(spark: SparkSession, data_dir: str) -> DataFrame:
+    return age_step.medicare_age_step(read_persons(spark, data_dir))
+
+
+def delivery_code_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.delivery_code_drift(read_persons(spark, data_dir))
+
+
+def response_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    return response.response_weights(read_persons(spark, data_dir))
+
+
 # -------------------------------------------------------- stored results
 
 
