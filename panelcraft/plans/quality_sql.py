@@ -160,7 +160,34 @@ SELECT release_id, year, column_name, any_value(n)::BIGINT AS n, any_value(all_n
 FROM every GROUP BY release_id, year, column_name
 """
 
+PUBLISH_CHECKED_DELIVERIES = """
+WITH arrived AS (
+  SELECT release_id, count(*) AS n_rows, list(DISTINCT year) AS years,
+         bool_or(NOT (year BETWEEN 2008 AND 2018 AND coalesce(age, 0) >= 0 AND coalesce(hcovany, 1) IN (1, 2)
+           AND coalesce(hinscaid, 1) IN (1, 2) AND coalesce(hinscare, 1) IN (1, 2))) AS invalid
+  FROM persons GROUP BY release_id
+),
+checked AS (
+  SELECT coalesce(a.release_id, r.release_id) AS release_id, coalesce(n_rows, 0) AS n_rows,
+         list_filter([
+           CASE WHEN r.release_id IS NULL THEN 'unknown release' END,
+           CASE WHEN r.declared_rows <> coalesce(n_rows, 0) THEN 'row count' END,
+           CASE WHEN r.release_id IS NOT NULL AND years <> [r.year] THEN 'wrong year' END,
+           CASE WHEN invalid THEN 'invalid row' END], lambda x: x IS NOT NULL) AS reasons
+  FROM arrived a FULL JOIN extract_releases r ON a.release_id = r.release_id
+),
+accepted AS (SELECT p.* FROM persons p JOIN checked c ON p.release_id = c.release_id AND len(c.reasons) = 0),
+current AS (
+  SELECT release_id FROM accepted
+  QUALIFY row_number() OVER (PARTITION BY rec_id ORDER BY loaded_at DESC, release_id DESC) = 1
+)
+SELECT release_id, CASE WHEN len(reasons) = 0 THEN 'published' ELSE 'held' END AS status, reasons, n_rows,
+       (SELECT count(*) FROM current k WHERE k.release_id = c.release_id) AS n_current
+FROM checked c
+"""
+
 QUALITY_SQL = {
+    "publish_checked_deliveries": PUBLISH_CHECKED_DELIVERIES,
     "delivery_code_drift": DELIVERY_CODE_DRIFT,
     "distinct_person_rows": DISTINCT_PERSON_ROWS,
     "current_person_records": CURRENT_PERSON_RECORDS,

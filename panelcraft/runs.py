@@ -24,6 +24,7 @@ from panelcraft.plans import (
     jobs,
     models,
     panel,
+    publication,
     quality,
     report,
     response,
@@ -473,6 +474,12 @@ def study_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def publish_checked_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return publication.publish_checked_deliveries(
+        spark, read_persons(spark, data_dir), read_releases(spark, data_dir), dataset_folder(spark, data_dir)
+    )
+
+
 def panel_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the stored panel in two deliveries: the rows loaded before the last load
     year, then those loaded in it."""

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import datetime
+
 import numpy as np
 import pandas as pd
 import pytest
 
 from panelcraft.operators.absorption import linked_sets
 from panelcraft.operators.regression import clustered_errors_many, fixed_effects
-from panelcraft.plans import age_step, households, response
+from panelcraft.plans import age_step, households, publication, response
 from panelcraft.plans.quality import latest_by_key, VERSION_ORDER
+from panelcraft.sources.store import read_published
 from panelcraft.sources.tables import PERSON_COLUMNS, PERSONS_SCHEMA, read_persons
 from tests.conftest import odd_dir
 
@@ -169,3 +172,46 @@ def test_repeated_key_in_a_large_panel_is_an_error(spark):
 def test_linked_sets_of_a_long_chain(spark):
     chain = [(i, i) for i in range(60)] + [(i, i + 1) for i in range(60)] + [(100, 200), (101, 201), (101, 202)]
     assert linked_sets(spark.createDataFrame(chain, "g long, l long"), "g", "l") == 3
+
+
+def test_held_delivery_is_published_once_it_passes(spark, tmp_path):
+    def loaded(day):
+        return datetime.datetime(2011, 1, day)
+
+    people = [
+        _person(rec_id=1, release_id=1, loaded_at=loaded(1)),
+        _person(rec_id=2, release_id=1, loaded_at=loaded(1)),
+        # A correction that came with a row less than declared.
+        _person(rec_id=1, release_id=2, loaded_at=loaded(2), hcovany=1),
+        # Both a wrong year and an invalid age.
+        _person(rec_id=3, release_id=3, year=2011, age=-1, loaded_at=loaded(1)),
+        _person(rec_id=4, release_id=4, loaded_at=loaded(1)),
+    ]
+    persons = spark.createDataFrame(people, PERSONS_SCHEMA)
+
+    def run(declared):
+        releases = spark.createDataFrame(
+            [(1, 2010, None), (2, 2010, declared), (3, 2010, 1), (5, 2010, None)],
+            "release_id long, year int, declared_rows long",
+        )
+        rows = publication.publish_checked_deliveries(spark, persons, releases, str(tmp_path)).collect()
+        return {r["release_id"]: (r["status"], r["reasons"], r["n_rows"], r["n_current"]) for r in rows}
+
+    def stored(name):
+        return read_published(spark, str(tmp_path / publication.FOLDER), name).collect()
+
+    first = run(2)
+    assert first == {
+        1: ("published", [], 2, 2),
+        2: ("held", ["row count"], 1, 0),
+        3: ("held", ["wrong year", "invalid row"], 1, 0),
+        4: ("held", ["unknown release"], 1, 0),
+        5: ("published", [], 0, 0),
+    }
+    # The older version stands while its correction is held.
+    assert {r["rec_id"]: r["hcovany"] for r in stored("current")} == {1: 2, 2: 2}
+    assert {r["release_id"]: r["reasons"] for r in stored("held")} == {k: first[k][1] for k in (2, 3, 4)}
+    assert run(2) == first
+    later = run(1)
+    assert later[1] == ("published", [], 2, 1) and later[2] == ("published", [], 1, 1)
+    assert {r["rec_id"]: r["hcovany"] for r in stored("current")} == {1: 1, 2: 2}
