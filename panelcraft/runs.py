@@ -29,6 +29,7 @@ from panelcraft.plans import (
     report,
     response,
     revisions,
+    sampling_error,
     states,
 )
 from panelcraft.sources import extract
@@ -431,6 +432,10 @@ def response_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return response.response_weights(read_persons(spark, data_dir))
 
 
+def study_sampling_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sampling_error.study_sampling_error(read_persons(spark, data_dir))
+
+
 # -------------------------------------------------------- stored results
 
 
