@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcraft.operators.joins import sized_join
@@ -23,6 +23,16 @@ RANGE_IDS = 1_000_000
 MAX_RANGES = 100_000
 
 
+# The nearest value before or after a row, in one pass over the window.  A frame that
+# runs on to the end of the window would be read anew for every row.
+def _previous(column: str) -> Column:
+    return F.expr(f"lag({column}) IGNORE NULLS")
+
+
+def _next(column: str) -> Column:
+    return F.expr(f"lead({column}) IGNORE NULLS")
+
+
 def nearest_donors(
     seekers: DataFrame,
     donors: DataFrame,
@@ -67,13 +77,12 @@ def nearest_donors(
         .agg(F.max("first").alias("first"), F.max("last").alias("last"), F.max("asked").alias("asked"))
     )
     ranges = Window.partitionBy(*group).orderBy("block")
-    before, after = ranges.rowsBetween(Window.unboundedPreceding, -1), ranges.rowsBetween(1, Window.unboundedFollowing)
     beyond = places.select(
         *group,
         "block",
         "asked",
-        F.last("last", ignorenulls=True).over(before).alias("before"),
-        F.first("first", ignorenulls=True).over(after).alias("after"),
+        _previous("last").over(ranges).alias("before"),
+        _next("first").over(ranges).alias("after"),
     ).where("asked")
 
     # Within a range: donors and seekers in the order of their ids.
@@ -86,8 +95,8 @@ def nearest_donors(
             "at",
             "block",
             "donor",
-            F.last("donor", ignorenulls=True).over(here.rowsBetween(Window.unboundedPreceding, -1)).alias("below"),
-            F.first("donor", ignorenulls=True).over(here.rowsBetween(1, Window.unboundedFollowing)).alias("above"),
+            _previous("donor").over(here).alias("below"),
+            _next("donor").over(here).alias("above"),
         )
         .where("donor IS NULL")
     )

@@ -141,6 +141,16 @@ def test_donors_beyond_the_range_of_ids(spark):
     assert {r["id"]: r["donor"]["id"] for r in found} == {1: 5, 60: 5, 64: 23, 99: 71}
 
 
+def test_donors_of_a_large_group_are_found_in_one_pass(spark):
+    ids = spark.range(60_000).select("id", F.lit(1).alias("g"), F.lit(2).alias("c"))
+    donors, seekers = ids.where("id % 3 > 0"), ids.where("id % 3 = 0")
+    found = nearest_donors(seekers, donors, "id", ["g"], ["c"], [])
+    # A frame open to the end of its window would be read again for every row.
+    assert "unboundedfollowing" not in found._jdf.queryExecution().toString().lower()
+    far = F.col("donor.id") != F.when(F.col("id") == 0, 1).otherwise(F.col("id") - 1)
+    assert found.count() == 20_000 and found.where(far).count() == 0
+
+
 def test_state_change_significance_equals_a_direct_computation(spark):
     persons = read_persons(spark, data_dir("sf0.01"))
     # Two states are made equal to test ties; one state keeps a single household in 2018.
