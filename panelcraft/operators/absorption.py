@@ -3,13 +3,15 @@
 Each value of a key (a household, a state-age pair) has an effect of its own.  Taking
 out one key is a matter of group means.  For two, the effects of the second key (the
 *levels*) solve a symmetric system with a row per level, which conjugate gradients solve
-without ever building it: a step needs its product with a vector, and that is one group
-mean and one sum on Spark.  Only vectors with an entry per level reach the driver.
+without ever bringing it to the driver: a step needs its product with a vector, and that is one
+group mean and one sum on Spark.  Where groups are small and many, like households, they
+are first summed into one row per two levels that they link, so that a step no longer
+grows with their number.  Only vectors with an entry per level reach the driver.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,6 +28,8 @@ MAX_LEVELS = 500_000
 MAX_STEPS = 1000
 #: A column is solved when what is left of its right-hand side is this small a part of it.
 TOLERANCE = 1e-9
+#: Groups are summed by pairs of levels if that makes at most so many pairs per row at first.
+MAX_PAIRS_PER_ROW = 16
 
 
 @dataclass
@@ -110,11 +114,62 @@ def two_key_effects(
     return TwoKeyEffects(effects, group, level, weight)
 
 
+def _linked_levels(links: DataFrame, group: str, level: str) -> DataFrame | None:
+    """``<level>, __other, __w``: how strongly groups link each two levels.
+
+    Persisted; None if that takes more rows than ``links`` has, as with groups of many levels.
+    """
+    levels = F.col("levels").cast("double")
+    sizes = links.groupBy(group).agg(F.count(F.lit(1)).alias("levels"))
+    rows, pairs = sizes.agg(F.sum(levels), F.sum(levels * levels)).first()
+    if pairs > MAX_PAIRS_PER_ROW * rows:
+        return None
+    share = F.col("__w") / F.sum("__w").over(Window.partitionBy(group))
+    others = links.select(group, F.col(level).alias("__other"), F.col("__w").alias("__other_w"))
+    met = links.withColumn("__share", share).join(others, group).where(F.col(level) != F.col("__other"))
+    linked = met.groupBy(level, "__other").agg(F.sum(F.col("__share") * F.col("__other_w")).alias("__w"))
+    # The checkpoint has as few partitions as its size asks for.
+    linked = cut_lineage(linked).persist(StorageLevel.MEMORY_AND_DISK)
+    if linked.count() <= rows:
+        return linked
+    linked.unpersist()
+    return None
+
+
+def _sums_of_differences(linked: DataFrame, vector: DataFrame, level: str, columns: list[str]) -> pd.DataFrame:
+    """What ``_sums_by_level`` gives for a column that depends on the level only."""
+    others = vector.toDF(*["__other" if c == level else f"__{c}" for c in vector.columns])
+    joined = linked.join(F.broadcast(vector), level).join(F.broadcast(others), "__other")
+    sums = joined.groupBy(level).agg(*[F.sum(F.col("__w") * (F.col(c) - F.col(f"__{c}"))).alias(c) for c in columns])
+    return sums.toArrow().to_pandas().set_index(level)
+
+
 def _solve(links: DataFrame, target: pd.DataFrame, group: str, level: str) -> np.ndarray:
+    """Solve for all columns at once; ``links`` has a row per group and level."""
+    linked = _linked_levels(links, group, level)
+    columns = [f"v{i}" for i in range(target.shape[1])]
+
+    def product(step: np.ndarray) -> np.ndarray:
+        vector = _table(links, level, pd.DataFrame(step, index=target.index, columns=columns))
+        if linked is None:
+            sums = _sums_by_level(links.join(F.broadcast(vector), level), group, level, columns)
+        else:
+            sums = _sums_of_differences(linked, vector, level, columns)
+        return sums.loc[target.index].to_numpy(float)
+
+    try:
+        return _conjugate_gradients(links, target, level, product)
+    finally:
+        if linked is not None:
+            linked.unpersist()
+
+
+def _conjugate_gradients(
+    links: DataFrame, target: pd.DataFrame, level: str, multiply: Callable[[np.ndarray], np.ndarray]
+) -> np.ndarray:
     """Conjugate gradients for all columns at once, scaled by each level's own weight."""
-    index, columns = target.index, [f"v{i}" for i in range(target.shape[1])]
     scale = links.groupBy(level).agg(F.sum("__w").alias("w")).toArrow().to_pandas().set_index(level)
-    scale = scale.loc[index].to_numpy(float)
+    scale = scale.loc[target.index].to_numpy(float)
     left = target.to_numpy(float)
     found = np.zeros_like(left)
     enough = TOLERANCE**2 * (left * left / scale).sum(axis=0)
@@ -124,9 +179,7 @@ def _solve(links: DataFrame, target: pd.DataFrame, group: str, level: str) -> np
         active = size > enough
         if not active.any():
             return found
-        vector = _table(links, level, pd.DataFrame(step, index=index, columns=columns))
-        product = _sums_by_level(links.join(F.broadcast(vector), level), group, level, columns)
-        product = product.loc[index].to_numpy(float)
+        product = multiply(step)
         curve = (step * product).sum(axis=0)
         active &= curve > 0
         length = np.where(active, size / np.where(active, curve, 1.0), 0.0)

@@ -8,6 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from panelcraft.operators import absorption
 from panelcraft.operators.absorption import linked_sets
 from panelcraft.operators.regression import clustered_errors_many, fixed_effects
 from panelcraft.plans import age_step, households, publication, response
@@ -215,3 +216,18 @@ def test_held_delivery_is_published_once_it_passes(spark, tmp_path):
     later = run(1)
     assert later[1] == ("published", [], 2, 1) and later[2] == ("published", [], 1, 1)
     assert {r["rec_id"]: r["hcovany"] for r in stored("current")} == {1: 1, 2: 2}
+
+
+def test_many_small_groups_are_summed_once(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    group = np.repeat(np.arange(2000), 2)
+    level = np.where(np.arange(4000) % 2 == 0, rng.integers(0, 6, 4000), rng.integers(5, 12, 4000))
+    frame = pd.DataFrame({"g": group, "l": level, "x": rng.normal(size=4000) + level})
+    rows, passes, whole = spark.createDataFrame(frame), [], absorption._sums_by_level
+    monkeypatch.setattr(absorption, "_sums_by_level", lambda *given: passes.append(1) or whole(*given))
+    left = absorption.two_key_effects(rows, ["x"], "g", "l").residuals(rows, ["x"]).toPandas()
+    # The solver's steps no longer pass over the groups.
+    assert len(passes) == 1
+    dummies = np.hstack([pd.get_dummies(frame[c]).to_numpy(float) for c in ("g", "l")])
+    want = frame["x"] - dummies @ np.linalg.lstsq(dummies, frame["x"], rcond=None)[0]
+    assert np.allclose(np.sort(left["x"]), np.sort(want), atol=1e-6)
