@@ -1,9 +1,10 @@
 """Record versions: exact repeats, latest version per key, and what changed.
 
-Every reduction here is a ``groupBy`` whose aggregates (``count``, ``max`` of a
-struct, ``min`` of a struct) combine map-side, so a key or a repeated file
-holding a large share of all rows is reduced inside each map task before
-anything is shuffled; no group is ever collected into one task whole.
+Every reduction here is a ``groupBy`` with aggregates (``count``, ``max`` of a
+struct, ``min`` of a struct) that pass over a group without collecting it.
+Reductions to whole rows shuffle first: Spark sorts rows with text columns to
+combine them, and before the shuffle it would sort all that a task has read,
+only to find that most keys come once.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ def distinct_rows(df: DataFrame, identity: Sequence[str] | None = None) -> DataF
     column.  Without it every column is compared, NULLs equal.
     """
     if identity:
-        return df.dropDuplicates(list(identity))
+        return df.repartition(*identity).dropDuplicates(list(identity))
     return df.distinct()
 
 
@@ -40,7 +41,7 @@ def latest_by_key(
     keys = [key] if isinstance(key, str) else list(key)
     rest = [c for c in df.columns if c not in keys and c not in order]
     packed = F.struct(*[F.col(c) for c in list(order) + rest]).alias("__v")
-    winners = df.groupBy(*keys).agg(F.max(packed).alias("__v"))
+    winners = df.repartition(*keys).groupBy(*keys).agg(F.max(packed).alias("__v"))
     return winners.select(*[F.col(k) for k in keys], "__v.*").select(*df.columns)
 
 

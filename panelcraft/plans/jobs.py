@@ -199,9 +199,10 @@ def upsert_current_records(
         candidates = kept.unionByName(candidates.select(*kept.columns))
     rest = [c for c in PERSON_COLUMNS if c not in VERSION_ORDER and c != "rec_id"]
     packed = F.struct(*[F.col(c) for c in VERSION_ORDER + rest])
-    # One reduction per rec_id, combined map-side: the winning version, and
-    # the stored home if the record has one (stored_first = 0 sorts first).
-    winners = candidates.groupBy("rec_id", "bucket").agg(
+    # One reduction per rec_id: the winning version, and the stored home if the
+    # record has one (stored_first = 0 sorts first).  Shuffled first, so that
+    # whole rows are sorted once and not before the shuffle too.
+    winners = candidates.repartition("rec_id", "bucket").groupBy("rec_id", "bucket").agg(
         F.max(packed).alias("__v"), F.min("__home").alias("__home")
     )
     merged = winners.select(

@@ -4,7 +4,8 @@ selection reaching the Parquet scan."""
 
 from __future__ import annotations
 
-from panelcraft.plans import coverage, panel, states
+from panelcraft.operators.versions import latest_by_key
+from panelcraft.plans import coverage, panel, quality, states
 from panelcraft.sources.tables import read_persons
 from tests.conftest import data_dir
 
@@ -33,3 +34,9 @@ def test_cell_table_reads_only_needed_columns(spark):
     scan = [line for line in _plan(cells).splitlines() if "FileScan parquet" in line][0]
     for column in ("rec_id", "source_file", "inctot", "perwt"):
         assert column not in scan
+
+
+def test_whole_rows_are_not_sorted_before_the_shuffle(spark):
+    persons = read_persons(spark, data_dir("sf0.01"))
+    latest = _plan(latest_by_key(persons, "rec_id", quality.VERSION_ORDER))
+    assert "Exchange" in latest and "Sort" not in latest.split("Exchange")[-1]
