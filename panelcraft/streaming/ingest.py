@@ -23,6 +23,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcraft.operators.versions import distinct_rows
 from panelcraft.sources.store import overwrite_partitions, table_exists
 from panelcraft.sources.tables import PERSON_COLUMNS, PERSONS_SCHEMA, conform
 
@@ -62,7 +63,7 @@ def new_rows(batch: DataFrame, identities: str, batch_id: int) -> DataFrame:
     The releases of the batch are a short list; it becomes a partition
     filter, so only those releases' stored identities are read.
     """
-    fresh = batch.dropDuplicates(ROW_IDENTITY)
+    fresh = distinct_rows(batch, ROW_IDENTITY)
     spark = batch.sparkSession
     if not table_exists(spark, identities):
         return fresh

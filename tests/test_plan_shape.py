@@ -7,6 +7,7 @@ from __future__ import annotations
 from panelcraft.operators.versions import latest_by_key
 from panelcraft.plans import coverage, panel, quality, states
 from panelcraft.sources.tables import read_persons
+from panelcraft.streaming import ingest
 from tests.conftest import data_dir
 
 
@@ -40,3 +41,8 @@ def test_whole_rows_are_not_sorted_before_the_shuffle(spark):
     persons = read_persons(spark, data_dir("sf0.01"))
     latest = _plan(latest_by_key(persons, "rec_id", quality.VERSION_ORDER))
     assert "Exchange" in latest and "Sort" not in latest.split("Exchange")[-1]
+
+
+def test_a_batch_of_the_stream_is_not_sorted_before_the_shuffle(spark, tmp_path):
+    plan = _plan(ingest.new_rows(read_persons(spark, data_dir("sf0.01")), str(tmp_path / "none"), 0))
+    assert "Exchange" in plan and "Sort" not in plan.split("Exchange")[-1]
