@@ -133,7 +133,7 @@ def _count_new_rows(table: str):
     identities, parts = f"{table}_identities", f"{table}_batches"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = batch.select(*ROW_IDENTITY, "year", "hcovany").persist()
         try:
             rows = new_rows(batch, identities, batch_id).persist()
             tag = F.lit(batch_id).cast("long").alias("batch_id")

@@ -46,3 +46,10 @@ def test_whole_rows_are_not_sorted_before_the_shuffle(spark):
 def test_a_batch_of_the_stream_is_not_sorted_before_the_shuffle(spark, tmp_path):
     plan = _plan(ingest.new_rows(read_persons(spark, data_dir("sf0.01")), str(tmp_path / "none"), 0))
     assert "Exchange" in plan and "Sort" not in plan.split("Exchange")[-1]
+
+
+def test_running_counts_keep_only_the_columns_they_need(spark, tmp_path, monkeypatch):
+    seen, find = [], ingest.new_rows
+    monkeypatch.setattr(ingest, "new_rows", lambda batch, *given: seen.append(batch.columns) or find(batch, *given))
+    ingest._count_new_rows(str(tmp_path / "counts"))(read_persons(spark, data_dir("sf0.001")), 0)
+    assert seen == [["rec_id", "release_id", "year", "hcovany"]]
