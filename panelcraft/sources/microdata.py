@@ -55,18 +55,25 @@ def cast_by_name(df: DataFrame, schema: T.StructType, unreadable: str | None = N
     missing = [f.name for f in schema.fields if f.name not in present]
     if missing:
         raise ValueError(f"missing columns: {missing}")
-    typed = [missing_to_null(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields]
-    if unreadable:
-        lost = [
-            F.when(
-                missing_to_null(f.name).isNotNull() & missing_to_null(f.name).try_cast(f.dataType).isNull(),
-                F.concat(F.lit(f"{f.name}="), F.col(f.name)),
-            )
-            for f in schema.fields
-            if f.dataType != T.StringType()
-        ]
-        typed.append(F.coalesce(*lost).alias(unreadable))
-    return df.select(*typed)
+    typed = [missing_to_null(f.name).try_cast(f.dataType) for f in schema.fields]
+    if not unreadable:
+        return df.select(*[value.alias(f.name) for value, f in zip(typed, schema.fields)])
+    # Texts and values side by side, so that no text is parsed again to see if it was lost.
+    both = df.select(
+        *[F.col(f.name) for f in schema.fields],
+        *[value.alias(f"__{f.name}") for value, f in zip(typed, schema.fields)],
+    )
+    lost = [
+        F.when(
+            F.col(f"__{f.name}").isNull() & missing_to_null(f.name).isNotNull(),
+            F.concat(F.lit(f"{f.name}="), F.col(f.name)),
+        )
+        for f in schema.fields
+        if f.dataType != T.StringType()
+    ]
+    return both.select(
+        *[F.col(f"__{f.name}").alias(f.name) for f in schema.fields], F.coalesce(*lost).alias(unreadable)
+    )
 
 
 def read_microdata(
@@ -97,8 +104,10 @@ def group_files_by_header(
     """
     fields = F.split(F.col("value"), sep)
     lines = spark.read.text(paths)
+    # Almost all lines are data and lack the first name; only the others are split.
     headers = (
-        lines.select(F.input_file_name().alias("file"), fields.alias("fields"))
+        lines.where(F.col("value").contains(columns[0]))
+        .select(F.input_file_name().alias("file"), fields.alias("fields"))
         .where(F.size(F.array_except(F.array(*[F.lit(c) for c in columns]), "fields")) == 0)
         .select("file", F.array_join("fields", sep).alias("header"))
         .distinct()

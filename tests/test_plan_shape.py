@@ -4,8 +4,11 @@ selection reaching the Parquet scan."""
 
 from __future__ import annotations
 
+from pyspark.sql import types as T
+
 from panelcraft.operators.versions import latest_by_key
 from panelcraft.plans import coverage, panel, quality, states
+from panelcraft.sources.microdata import cast_by_name
 from panelcraft.sources.tables import read_persons
 from panelcraft.streaming import ingest
 from tests.conftest import data_dir
@@ -53,3 +56,11 @@ def test_running_counts_keep_only_the_columns_they_need(spark, tmp_path, monkeyp
     monkeypatch.setattr(ingest, "new_rows", lambda batch, *given: seen.append(batch.columns) or find(batch, *given))
     ingest._count_new_rows(str(tmp_path / "counts"))(read_persons(spark, data_dir("sf0.001")), 0)
     assert seen == [["rec_id", "release_id", "year", "hcovany"]]
+
+
+def test_texts_of_an_extract_are_parsed_once(spark):
+    texts = spark.createDataFrame([("7", "2009-09-24 13:52:37"), ("x", "")], "n string, at string").repartition(1)
+    schema = T.StructType([T.StructField("n", T.LongType()), T.StructField("at", T.TimestampType())])
+    read = cast_by_name(texts, schema, unreadable="unreadable")
+    assert read._jdf.queryExecution().optimizedPlan().toString().count("as timestamp") == 1
+    assert [r["unreadable"] for r in read.orderBy("n").collect()] == ["n=x", None]
