@@ -7,6 +7,8 @@ before the next one reads it.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +21,24 @@ from panelcraft.llm.quality import score_quality
 from panelcraft.llm.tables import join_small, read_table, stored
 
 SEQUENCE_TOKENS = 2048
+# Size of the batches in which rows go to Python and back.
+BATCH_BYTES = "4m"
+
+
+def _in_small_batches(stage: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """A stage whose texts go to Python in batches of limited size, however long they are.
+
+    By default a batch holds 10,000 rows; with long texts the copies of it on both sides
+    take much of an executor's memory.  The limit is a setting of the session, and stays
+    there since the stage's result is computed later.
+    """
+
+    @wraps(stage)
+    def limited(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+        return stage(spark, docs, data_dir)
+
+    return limited
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
@@ -40,6 +60,7 @@ def _without(numbered: DataFrame, dropped: DataFrame) -> DataFrame:
     return join_small(numbered, stored(dropped, "dropped"), "__row", "left_anti").drop("__row")
 
 
+@_in_small_batches
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
     numbered = _numbered(docs)
@@ -47,6 +68,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     return _without(numbered, scores.where("not keep").select("__row"))
 
 
+@_in_small_batches
 def keep_one_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one row of each group of near copies, the one with the smallest id."""
     numbered = _numbered(docs)
@@ -60,6 +82,7 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
     return _without(numbered, members.join(kept, "__row", "left_anti").select("__row"))
 
 
+@_in_small_batches
 def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace personal data in the texts by its kind."""
     clean = redact(docs)
@@ -73,6 +96,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
     return taken.withColumn("__mix", F.explode(F.sequence(F.lit(1), F.col("__mix.copies")))).select(docs.columns)
 
 
+@_in_small_batches
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Place the documents' tokens in sequences of SEQUENCE_TOKENS tokens.
 

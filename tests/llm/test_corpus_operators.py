@@ -223,6 +223,18 @@ def test_rows_with_repeated_or_missing_ids_are_dropped_one_by_one(spark, tmp_pat
     assert good.count() == 150 and good.where("text like '%!!%'").count() == 0
 
 
+def test_long_texts_go_to_python_in_small_batches(spark, monkeypatch):
+    def sizes(batches):
+        for batch in batches:
+            yield batch.assign(size=batch["text"].str.len().sum())[["size"]][:1]
+
+    monkeypatch.setenv("TOKENIZER_DIR", "unused")
+    monkeypatch.setattr(corpus_pipeline, "pack", lambda docs, *_, **__: docs.mapInPandas(sizes, "size long"))
+    long = spark.range(0, 600, 1, 1).select(F.expr("repeat('made up ', 5000)").alias("text"))
+    found = [r["size"] for r in corpus_pipeline.pack_sequences(spark, long, "").collect()]
+    assert sum(found) == 600 * 40_000 and max(found) < 5_000_000
+
+
 def test_fingerprints_estimate_similarity(spark):
     base = words(1, 1000)
     pairs = [(" ".join(base), " ".join(base[:500] + words(2, 500)), 1 / 3), ("", None, 1.0), ("a b", "", 0.0)]
