@@ -14,6 +14,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Whole rows that one task sorts, on average, at most.
+ROWS_PER_TASK = 500_000
+
+
+def shuffled_by_key(df: DataFrame, *keys: str) -> DataFrame:
+    """``df`` with the rows of a key together, in as many partitions as its size asks for.
+
+    Counts ``df`` first.  A number left to the session's settings would be the same for
+    every size, and adaptive execution joins partitions by their compressed size.
+    """
+    tasks = -(-df.count() // ROWS_PER_TASK)
+    return df.repartition(max(tasks, df.sparkSession.sparkContext.defaultParallelism), *keys)
+
 
 def distinct_rows(df: DataFrame, identity: Sequence[str] | None = None) -> DataFrame:
     """Remove exact repeated rows.
@@ -24,7 +37,7 @@ def distinct_rows(df: DataFrame, identity: Sequence[str] | None = None) -> DataF
     column.  Without it every column is compared, NULLs equal.
     """
     if identity:
-        return df.repartition(*identity).dropDuplicates(list(identity))
+        return shuffled_by_key(df, *identity).dropDuplicates(list(identity))
     return df.distinct()
 
 
@@ -41,7 +54,7 @@ def latest_by_key(
     keys = [key] if isinstance(key, str) else list(key)
     rest = [c for c in df.columns if c not in keys and c not in order]
     packed = F.struct(*[F.col(c) for c in list(order) + rest]).alias("__v")
-    winners = df.repartition(*keys).groupBy(*keys).agg(F.max(packed).alias("__v"))
+    winners = shuffled_by_key(df, *keys).groupBy(*keys).agg(F.max(packed).alias("__v"))
     return winners.select(*[F.col(k) for k in keys], "__v.*").select(*df.columns)
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from panelcraft.plans import codes, coverage, models, panel, states
 from panelcraft.operators.joins import sized_join
+from panelcraft.operators.versions import shuffled_by_key
 from panelcraft.plans.quality import PANEL_INPUT_COLUMNS, VERSION_ORDER
 from panelcraft.session import cut_lineage
 from panelcraft.sources.store import (
@@ -202,7 +203,7 @@ def upsert_current_records(
     # One reduction per rec_id: the winning version, and the stored home if the
     # record has one (stored_first = 0 sorts first).  Shuffled first, so that
     # whole rows are sorted once and not before the shuffle too.
-    winners = candidates.repartition("rec_id", "bucket").groupBy("rec_id", "bucket").agg(
+    winners = shuffled_by_key(candidates, "rec_id", "bucket").groupBy("rec_id", "bucket").agg(
         F.max(packed).alias("__v"), F.min("__home").alias("__home")
     )
     merged = winners.select(

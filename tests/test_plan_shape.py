@@ -6,6 +6,7 @@ from __future__ import annotations
 
 from pyspark.sql import types as T
 
+from panelcraft.operators import versions
 from panelcraft.operators.versions import latest_by_key
 from panelcraft.plans import coverage, panel, quality, states
 from panelcraft.sources.microdata import cast_by_name
@@ -64,3 +65,12 @@ def test_texts_of_an_extract_are_parsed_once(spark):
     read = cast_by_name(texts, schema, unreadable="unreadable")
     assert read._jdf.queryExecution().optimizedPlan().toString().count("as timestamp") == 1
     assert [r["unreadable"] for r in read.orderBy("n").collect()] == ["n=x", None]
+
+
+def test_large_tables_are_sorted_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(versions, "ROWS_PER_TASK", 100, raising=False)
+    rows = spark.range(3000).selectExpr("id % 2900 AS rec_id", "id AS release_id", "'text' AS source_file")
+    latest = latest_by_key(rows, "rec_id", ["release_id"])
+    assert latest.count() == 2900 and latest.rdd.getNumPartitions() == 30
+    distinct = versions.distinct_rows(rows, ["rec_id"])
+    assert distinct.count() == 2900 and distinct.rdd.getNumPartitions() == 30
