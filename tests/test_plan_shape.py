@@ -4,11 +4,12 @@ selection reaching the Parquet scan."""
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelcraft.operators import versions
 from panelcraft.operators.versions import latest_by_key
-from panelcraft.plans import coverage, panel, quality, states
+from panelcraft.plans import coverage, panel, publication, quality, states
 from panelcraft.sources.microdata import cast_by_name
 from panelcraft.sources.tables import read_persons
 from panelcraft.streaming import ingest
@@ -74,3 +75,19 @@ def test_large_tables_are_sorted_in_more_tasks(spark, monkeypatch):
     assert latest.count() == 2900 and latest.rdd.getNumPartitions() == 30
     distinct = versions.distinct_rows(rows, ["rec_id"])
     assert distinct.count() == 2900 and distinct.rdd.getNumPartitions() == 30
+
+
+def test_published_records_are_sorted_in_more_tasks(spark, tmp_path, monkeypatch):
+    tasks, latest = [], publication.latest_by_key
+
+    def counted(*given):
+        found = latest(*given)
+        tasks.append(found.rdd.getNumPartitions())
+        return found
+
+    monkeypatch.setattr(versions, "ROWS_PER_TASK", 10, raising=False)
+    monkeypatch.setattr(publication, "latest_by_key", counted)
+    persons = read_persons(spark, data_dir("sf0.001")).where("release_id IS NOT NULL").limit(300)
+    releases = persons.groupBy("release_id").agg(F.min("year").alias("year"), F.count("*").alias("declared_rows"))
+    publication.publish_checked_deliveries(spark, persons, releases, str(tmp_path))
+    assert tasks[0] > 4
