ingest_person_extract: read only the first line of each file to find its header

Symptom: Delivered CSV files were read from end to end just to find their header lines, before the pass that parses them.
Evidence: For 4.03 million rows 16.13 million rows were read: the source table, the header search, the parse and the returned table.
Fix: The header is the first line of a file that is not blank, and only that line is read. Files with spaces in their names can now be read, and files joined end to end with differing headers are no longer read twice.
Effect: at 1 GB of input CPU 1422 -> 1267 s, shuffle 2.54 -> 2.54 GB, spill 0.00 -> 0.00 GB, read 14.61 -> 8.32 GB, longest task 22 -> 18 s, peak JVM execution memory of a task 336 -> 302 MB; at 6 GB of input CPU 7177 -> 6415 s, shuffle 15.24 -> 15.24 GB, spill 0.00 -> 0.00 GB, read 89.51 -> 50.82 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 1331 -> 1314 s, shuffle 2.52 -> 2.52 GB, spill 0.00 -> 0.00 GB, read 14.61 -> 8.31 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 302 -> 336 MB.

@@ -8,7 +8,7 @@ afterwards.  The text ``NA`` and empty fields are missing values.
 
 from __future__ import annotations
 
-import re
+from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 MISSING_TEXT = "NA"
+# Files whose header lines are read side by side.
+FILES_AT_ONCE = 16
+# Longer than any file, so that its length need not be asked for.
+ANY_LENGTH = 2**62
 
 
 def read_delimited_text(
@@ -87,9 +91,24 @@ def read_microdata(
     return cast_by_name(read_delimited_text(spark, path, sep), schema, unreadable)
 
 
-def _plain_path(uri: str) -> str:
-    """A file's URI in one spelling, whatever the number of leading slashes."""
-    return re.sub(r"^(\w+):/+", r"\1:/", unquote(uri))
+def header_line(spark: SparkSession, file: str) -> str:
+    """The first line of a file that is not blank, without reading on.
+
+    Hadoop's line reader is the one below Spark's text and CSV sources: it decompresses
+    files and drops a byte order mark.
+    """
+    context = spark.sparkContext
+    hadoop = context._jvm.org.apache.hadoop
+    split = hadoop.mapred.FileSplit(hadoop.fs.Path(file), 0, ANY_LENGTH, context._gateway.new_array(context._jvm.String, 0))
+    lines = hadoop.mapred.LineRecordReader(context._jsc.hadoopConfiguration(), split)
+    try:
+        at, line = lines.createKey(), lines.createValue()
+        while lines.next(at, line):
+            if (text := line.toString()).strip():
+                return text
+        return ""
+    finally:
+        lines.close()
 
 
 def group_files_by_header(
@@ -97,29 +116,18 @@ def group_files_by_header(
 ) -> dict[tuple[str, ...], list[str]]:
     """Group extract files by their header line.
 
-    One Spark pass over the files keeps only lines that name every expected
-    column (a header, which may name further ones), with the file they came
-    from.  The result has one entry per file, so only file names reach the
-    driver.  A file without such a line raises, so none is left out unseen.
+    Only the first line of each file is read.  It must name every expected column and
+    may name further ones; a file without such a line raises, so none is left out unseen.
     """
-    fields = F.split(F.col("value"), sep)
-    lines = spark.read.text(paths)
-    # Almost all lines are data and lack the first name; only the others are split.
-    headers = (
-        lines.where(F.col("value").contains(columns[0]))
-        .select(F.input_file_name().alias("file"), fields.alias("fields"))
-        .where(F.size(F.array_except(F.array(*[F.lit(c) for c in columns]), "fields")) == 0)
-        .select("file", F.array_join("fields", sep).alias("header"))
-        .distinct()
-        .collect()
-    )
-    groups: dict[tuple[str, ...], list[str]] = {}
-    for row in headers:
-        groups.setdefault(tuple(row["header"].split(sep)), []).append(row["file"])
-    found = {_plain_path(row["file"]) for row in headers}
-    unread = sorted(f for f in lines.inputFiles() if _plain_path(f) not in found)
+    files = sorted(unquote(uri) for uri in spark.read.text(paths).inputFiles())
+    with ThreadPoolExecutor(FILES_AT_ONCE) as pool:
+        headers = [tuple(line.split(sep)) for line in pool.map(lambda file: header_line(spark, file), files)]
+    unread = [file for file, header in zip(files, headers) if not set(columns) <= set(header)]
     if unread:
         raise ValueError(f"files without a header that names {columns}: {unread}")
+    groups: dict[tuple[str, ...], list[str]] = {}
+    for file, header in zip(files, headers):
+        groups.setdefault(header, []).append(file)
     return groups
 
 

@@ -5,6 +5,7 @@ job changes nothing, and a restarted stream neither loses nor repeats rows."""
 from __future__ import annotations
 
 import datetime
+import gzip
 import os
 
 import pytest
@@ -266,3 +267,21 @@ def test_file_without_the_expected_header_raises(spark, tmp_path):
     assert list(good) == [("b", "extra", "a")]
     with pytest.raises(ValueError, match="b.csv"):
         group_files_by_header(spark, [str(tmp_path / "a.csv"), str(tmp_path / "b.csv")], ["a", "b"])
+
+
+def test_headers_are_found_without_a_pass_over_the_files(spark, tmp_path):
+    from panelcraft.sources.microdata import group_files_by_header
+
+    (tmp_path / "first part.csv").write_text("\n  \nb,a\n1,2\n")
+    # Made up for the test: two files joined end to end, so that a second header stands among the rows.
+    (tmp_path / "joined.csv").write_text("a,b\n1,2\nb,a\n3,4\n")
+    (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(b"\xef\xbb\xbfa,b\r\n5,6\r\n"))
+    spark.sparkContext.setJobGroup("headers", "header lines")
+    try:
+        groups = group_files_by_header(spark, [str(tmp_path)], ["a", "b"])
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("headers")
+    names = {header: [os.path.basename(file) for file in files] for header, files in groups.items()}
+    assert names == {("b", "a"): ["first part.csv"], ("a", "b"): ["joined.csv", "packed.csv.gz"]}
+    assert spark.read.option("header", True).csv(groups["b", "a"]).collect() == [("1", "2")]
