@@ -15,16 +15,20 @@ COVERAGE = ["hcovany", "hinscaid", "hinscare"]
 AMOUNTS = ["inctot", "perwt"]
 # Columns that may be filled, in the order in which they are listed.
 FILLED = ["statefip", *COVERAGE, *AMOUNTS]
+# Records without a known state up to which every task gets the list of their households.
+FEW_RECORDS = 200_000
 
 
 def household_states(records: DataFrame, state_codes: DataFrame) -> DataFrame:
     """``rec_id, state`` of records without a known state whose household has exactly one."""
     known = state_codes.select("statefip").distinct().withColumn("known", F.lit(True))
     placed = sized_join(records.select("rec_id", "year", "serial", "statefip"), known, "statefip", "left")
-    households = (
-        placed.where("known").groupBy("year", "serial").agg(F.min("statefip").alias("state"), F.max("statefip").alias("other"))
-    )
-    unknown = placed.where("known IS NULL").select("rec_id", "year", "serial")
+    unknown = cut_lineage(placed.where("known IS NULL").select("rec_id", "year", "serial"))
+    members = placed.where("known")
+    if unknown.count() <= FEW_RECORDS:
+        # Few households are asked for, so the others need not be brought together.
+        members = members.join(F.broadcast(unknown), ["year", "serial"], "left_semi")
+    households = members.groupBy("year", "serial").agg(F.min("statefip").alias("state"), F.max("statefip").alias("other"))
     return unknown.join(households.where("state = other"), ["year", "serial"]).select("rec_id", "state")
 
 

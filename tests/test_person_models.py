@@ -134,6 +134,25 @@ def test_completed_records_equal_a_direct_search(spark, persons):
     assert completion.completed_person_records(rows.limit(0), lookup).collect() == []
 
 
+def test_only_households_with_an_unknown_state_are_brought_together(spark, monkeypatch):
+    # Made-up members: NULL years and serials, a household in two states, one that is unknown
+    # throughout, and a record that comes twice.
+    rows = [
+        (1, 2010, 1, None), (2, 2010, 1, 6), (3, 2010, 1, 6), (4, 2010, 2, 99), (5, 2010, 2, 6), (6, 2010, 2, 8),
+        (7, 2010, 3, None), (8, None, 4, None), (9, None, 4, 6), (10, 2010, None, None), (11, 2010, None, 6),
+        (12, 2011, 1, 99), (13, 2011, 1, 8), (12, 2011, 1, 99), (14, 2012, 5, 6), (15, 2012, 6, 6),
+    ]
+    records = spark.createDataFrame(rows, "rec_id long, year int, serial long, statefip int")
+    lookup = spark.createDataFrame([(6,), (8,), (8,), (None,)], "statefip int")
+    few = completion.household_states(records, lookup)
+    assert "LeftSemi" in few._jdf.queryExecution().optimizedPlan().toString()
+    monkeypatch.setattr(completion, "FEW_RECORDS", 0)
+    many = completion.household_states(records, lookup)
+    assert "LeftSemi" not in many._jdf.queryExecution().optimizedPlan().toString()
+    for found in (few, many):
+        assert sorted(map(tuple, found.collect())) == [(1, 6), (12, 8), (12, 8)]
+
+
 def test_donors_beyond_the_range_of_ids(spark):
     donors = spark.createDataFrame([(5, None, 1), (23, None, 2), (71, None, 2), (98, 3, 1)], "id long, g int, c int")
     seekers = spark.createDataFrame([(1, None, None), (60, None, 1), (64, None, None), (99, None, 2), (50, 4, 1)], "id long, g int, c int")
