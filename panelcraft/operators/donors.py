@@ -54,7 +54,8 @@ def nearest_donors(
         low, high = donors.agg(F.min(id_column), F.max(id_column)).first()
         range_ids = max(RANGE_IDS, ((high or 0) - (low or 0)) // MAX_RANGES)
     block = F.floor(F.col(id_column) / range_ids).alias("block")
-    record = F.struct(id_column, *codes, *given)
+    # A donor's codes are those of its group, so they are not shuffled twice.
+    record = F.struct(id_column, *given)
     offered = donors.select(*group, F.col(id_column).alias("at"), record.alias("donor"), block)
 
     wanted = {c: f"__{c}" for c in group}
@@ -102,7 +103,12 @@ def nearest_donors(
     )
     keys = [F.col(f"n.{c}").eqNullSafe(F.col(f"b.{c}")) for c in [*group, "block"]]
     found = near.alias("n").join(beyond.alias("b"), keys, "left")
+
+    def whole(donor: Column) -> Column:
+        values = [donor[id_column].alias(id_column), *[F.col(f"n.{c}") for c in codes], *[donor[c].alias(c) for c in given]]
+        return F.when(donor.isNotNull(), F.struct(*values))
+
     best = found.groupBy(F.col("at").alias(id_column)).agg(
-        F.max(F.coalesce("below", "before")).alias("below"), F.min(F.coalesce("above", "after")).alias("above")
+        F.max(whole(F.coalesce("below", "before"))).alias("below"), F.min(whole(F.coalesce("above", "after"))).alias("above")
     )
     return best.select(id_column, F.coalesce("below", "above").alias("donor"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 
 import numpy as np
 import pytest
@@ -160,6 +161,20 @@ def test_donors_beyond_the_range_of_ids(spark):
     assert {r["id"]: r["donor"]["id"] for r in found} == {1: 5, 60: 5, 64: 23, 99: 71}
 
 
+def test_donors_carry_their_codes_once(spark):
+    columns = "id long, g int, c int, d int, x long"
+    donors = spark.createDataFrame([(1, 7, 1, 2, None), (4, 7, 2, 2, 40), (9, None, 1, 1, 90)], columns)
+    seekers = spark.createDataFrame([(2, 7, None, 2, None), (3, 7, 2, None, 5), (8, None, None, None, None), (6, 8, 1, 1, None)], columns)
+    found = nearest_donors(seekers, donors, "id", ["g"], ["c", "d"], ["x"])
+    assert {r["id"]: r["donor"].asDict() for r in found.collect()} == {
+        2: {"id": 1, "c": 1, "d": 2, "x": None}, 3: {"id": 4, "c": 2, "d": 2, "x": 40}, 8: {"id": 9, "c": 1, "d": 1, "x": 90},
+    }
+    # Rows that are searched have the codes as keys and not in the donor as well.
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    searched = [line for line in plan.splitlines() if "AS donor#" in line and "AS block#" in line and "struct(" in line]
+    assert searched and not any(re.search(r"struct\(id, id#\w+, c,", line) for line in searched)
+
+
 def test_donors_of_a_large_group_are_found_in_one_pass(spark):
     ids = spark.range(60_000).select("id", F.lit(1).alias("g"), F.lit(2).alias("c"))
     donors, seekers = ids.where("id % 3 > 0"), ids.where("id % 3 = 0")
