@@ -67,7 +67,8 @@ def new_rows(batch: DataFrame, identities: str, batch_id: int) -> DataFrame:
     spark = batch.sparkSession
     if not table_exists(spark, identities):
         return fresh
-    releases = [r[0] for r in fresh.select("release_id").distinct().collect()]
+    # The batch has the same releases as its rows without repeats, which are found only once, below.
+    releases = [r[0] for r in batch.select("release_id").distinct().collect()]
     if not releases:
         return fresh
     seen = (

@@ -208,6 +208,24 @@ def test_replayed_stream_batch_repeats_nothing(spark, persons, deliveries, tmp_p
     assert stored.schema == expected.select(*PERSON_COLUMNS).schema
 
 
+def test_releases_of_a_batch_are_listed_without_dropping_its_repeats(spark, tmp_path, monkeypatch):
+    # Made-up rows: repeats, an identity stored before, and NULL identities, which are never taken for stored.
+    schema = "rec_id long, release_id long"
+    table = str(tmp_path / "identities")
+    stored = spark.createDataFrame([(1, 7, 0), (2, 8, 0), (None, 7, 0), (3, None, 0)], f"{schema}, batch_id long")
+    stored.write.partitionBy("release_id", "batch_id").parquet(table)
+    batch = spark.createDataFrame([(1, 7), (4, 7), (4, 7), (None, 7), (None, 7), (3, None), (3, None), (2, 9)], schema)
+    found = streams.new_rows(batch, table, 1).collect()
+    assert sorted(map(tuple, found), key=str) == [(2, 9), (3, None), (4, 7), (None, 7)]
+    assert streams.new_rows(batch.limit(0), table, 1).collect() == []
+
+    def never_run(rows, identity):
+        return rows.withColumn("release_id", F.raise_error(F.lit("repeats were sought")).cast("long"))
+
+    monkeypatch.setattr(streams, "distinct_rows", never_run)
+    assert streams.new_rows(batch, table, 1).columns == ["rec_id", "release_id"]
+
+
 @pytest.mark.parametrize("seed", [1, 2])
 def test_any_split_of_the_rows_adds_up(spark, persons, tmp_path, seed):
     expected = rows_of(panel.state_year_panel(persons), panel.PANEL_COLUMNS)
